@@ -20,11 +20,13 @@ from farebox.schemas import ServiceSpec
 NANOSECOND_TIMESTAMP_MAX = "2262-04-11 23:47:16.854775"
 
 
-def clean_trips(raw: DataFrame, spec: ServiceSpec, repair_payment: bool = False) -> DataFrame:
+def clean_trips(raw: DataFrame, spec: ServiceSpec, repair_payment: bool = False,
+                keep: tuple[str, ...] = ()) -> DataFrame:
     """Renamed, typed trip rows of one service (``source_file`` dropped).
 
     With ``repair_payment`` a missing payment code becomes 6 (voided), as the
     database loads do: yellow files write it as 0, green files as NULL.
+    Columns named in ``keep`` pass through unchanged at the end.
     """
     cols = []
     for name, dtype in spec.columns:
@@ -32,7 +34,7 @@ def clean_trips(raw: DataFrame, spec: ServiceSpec, repair_payment: bool = False)
         if name in spec.whole_numbers:
             c = whole_number(c, text=isinstance(dtype, T.StringType))
         cols.append(c.alias(spec.clean_name(name)))
-    out = raw.select(*cols)
+    out = raw.select(*cols, *keep)
     if repair_payment and "payment_type" in out.columns:
         out = out.withColumn("payment_type", repaired_payment(F.col("payment_type"), spec))
     return out
