@@ -25,6 +25,8 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, decimal.Decimal):
         v = float(v)
     if isinstance(v, float):
