@@ -55,13 +55,14 @@ def api_normalizer(records: DataFrame, drop: tuple[str, ...] = ("page",)
     if len(set(names.values())) != len(names):
         raise ValueError("column names collide after normalising")
 
-    def rename(batch: DataFrame) -> DataFrame:
-        return batch.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()])
+    def rename(batch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        return batch.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()], *keep)
 
     found = timestamp_columns(rename(records))
 
-    def normalize(batch: DataFrame) -> DataFrame:
-        return parse_timestamps(rename(batch), found)
+    def normalize(batch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Normalised records; columns in ``keep`` pass through unchanged."""
+        return parse_timestamps(rename(batch, keep), found)
 
     return normalize
 

@@ -115,3 +115,29 @@ def recluster_partitions(spark: SparkSession, path: str, partition_col: str,
             fs.rename(live, old)
         fs.rename(f"{staging}/{folder}", live)
     fs.delete(staging)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str,
+                       only: list[str] | None = None) -> None:
+    """Replace the partitions of the table at ``path`` that ``df`` holds.
+
+    ``df`` is written partitioned to a staging folder next to the table,
+    then each written partition folder is swapped for the live one. With
+    ``only``, listed partitions that ``df`` no longer holds are removed.
+    Used on tables a job maintains itself.
+    """
+    spark = df.sparkSession
+    staging = f"{path}_staging_{uuid.uuid4().hex[:8]}"
+    (df.repartition(write_tasks(spark), partition_col)
+     .write.partitionBy(partition_col).parquet(staging))
+    fs = FileSystem(spark, path)
+    written = partition_folders(spark, staging, partition_col)
+    for value, folder in written.items():
+        live, old = f"{path}/{folder}", f"{staging}/_old_{folder}"
+        if fs.exists(live):
+            fs.rename(live, old)
+        fs.rename(f"{staging}/{folder}", live)
+    for value, folder in partition_folders(spark, path, partition_col).items():
+        if only is not None and value in only and value not in written:
+            fs.rename(f"{path}/{folder}", f"{staging}/_old_{folder}")
+    fs.delete(staging)

@@ -41,14 +41,11 @@ def _money(c) -> F.Column:
     return c.try_cast(MONEY)
 
 
-def staged_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
-    """Staging model for a taxi service (green or yellow).
+def staging_input(raw: DataFrame, spec: ServiceSpec) -> tuple[DataFrame, list[str]]:
+    """Cleaned rows with a vendor, and the columns that order duplicates.
 
-    Drops trips without a vendor, keeps one trip per (vendor, pickup): the
-    first when ordered by the remaining trip columns in file order, cleaned
-    values ascending, NULLs last. Adds ``trip_id``, types money as
-    decimal(38,9), turns a missing payment code into 0 and labels it.
-    Services without ``trip_type`` / ``ehail_fee`` get 1 and 0.
+    Whole numbers are parsed, pickup and drop-off renamed; the order is the
+    remaining trip columns in file order.
     """
     cleaned = {}
     for name, dtype in spec.columns:
@@ -65,8 +62,16 @@ def staged_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     order = [c for c in cleaned if c not in ("vendor_id", "pickup_datetime")]
     rows = (raw.select(*[c.alias(n) for n, c in cleaned.items()])
             .filter(F.col("vendor_id").isNotNull()))
-    rows = first_per_key(rows, ["vendor_id", "pickup_datetime"], order)
+    return rows, order
+
+
+def dedupe_staging(rows: DataFrame, order: list[str]) -> DataFrame:
+    """One row per (vendor, pickup): the first by ``order``, NULLs last."""
+    return first_per_key(rows, ["vendor_id", "pickup_datetime"], order)
 
+
+def project_staging(rows: DataFrame) -> DataFrame:
+    """Typed, labelled staging columns from deduplicated cleaned rows."""
     def num(name: str, default):
         return F.col(name) if name in rows.columns else default
 
@@ -89,6 +94,19 @@ def staged_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
     return out.select(*STAGING_COLUMNS)
 
 
+def staged_trips(raw: DataFrame, spec: ServiceSpec) -> DataFrame:
+    """Staging model for a taxi service (green or yellow).
+
+    Drops trips without a vendor, keeps one trip per (vendor, pickup): the
+    first when ordered by the remaining trip columns in file order, cleaned
+    values ascending, NULLs last. Adds ``trip_id``, types money as
+    decimal(38,9), turns a missing payment code into 0 and labels it.
+    Services without ``trip_type`` / ``ehail_fee`` get 1 and 0.
+    """
+    rows, order = staging_input(raw, spec)
+    return project_staging(dedupe_staging(rows, order))
+
+
 def dim_zones(zones: DataFrame) -> DataFrame:
     """Zone dimension: ``location_id`` and the 'Boro' service zone relabelled 'Green'."""
     return zones.select(

@@ -8,12 +8,13 @@ the session's work folder and return the table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import warehouse as wh
 from farebox.schemas import GREEN, YELLOW
 from farebox.session import fresh_dir
 from farebox.sources.tables import read_trips, read_zones
-from farebox.tables import write_parquet
+from farebox.tables import FileSystem, write_parquet
 
 
 def stg_green_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -53,3 +54,31 @@ def monthly_zone_revenue(spark: SparkSession, root: str, path: str | None = None
 def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Monthly trips and revenue between pickup and drop-off boroughs per service."""
     return wh.borough_flow_matrix(fact_trips_plan(spark, root))
+
+
+def materialize_incremental(df: DataFrame, path: str, key: str,
+                            full_refresh: bool = False) -> DataFrame:
+    """Incremental model: insert only rows whose ``key`` the table lacks.
+
+    Existing rows are never rewritten; all new rows sharing a new key are
+    inserted. ``full_refresh`` (or a missing table) rebuilds it from ``df``.
+    """
+    spark = df.sparkSession
+    if full_refresh or not FileSystem(spark, path).exists(path):
+        df.write.mode("overwrite").parquet(path)
+    else:
+        present = spark.read.parquet(path).select(key).distinct()
+        df.join(present, key, "left_anti").select(*df.columns) \
+            .write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incremental_fact_refresh(spark: SparkSession, root: str, path: str | None = None,
+                             full_refresh: bool = False) -> DataFrame:
+    """A first fact build over pickups before 2020, then an incremental run
+    that inserts the trips whose id the table does not hold yet."""
+    path = path or f"{fresh_dir(spark, 'incremental_fact')}/fact_trips"
+    fact = fact_trips_plan(spark, root)
+    first = fact.filter(F.col("pickup_datetime") < F.lit("2020-01-01").cast("timestamp_ntz"))
+    materialize_incremental(first, path, "trip_id", full_refresh=True)
+    return materialize_incremental(fact, path, "trip_id", full_refresh)

@@ -118,3 +118,10 @@ SELECT CAST(date_trunc('month', pickup_datetime) AS TIMESTAMP) AS month, service
   CAST(sum(total_amount) AS {_MONEY}) AS total_amount,
   CAST(avg(trip_distance) AS DOUBLE) AS avg_trip_distance
 FROM fact GROUP BY 1, 2, 3, 4"""
+
+INCREMENTAL_FACT_REFRESH_SQL = f"""
+WITH fact AS ({FACT_TRIPS_SQL}),
+first_run AS (SELECT * FROM fact WHERE pickup_datetime < TIMESTAMP '2020-01-01')
+SELECT * FROM first_run
+UNION ALL
+SELECT * FROM fact WHERE trip_id NOT IN (SELECT trip_id FROM first_run)"""

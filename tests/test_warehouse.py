@@ -26,3 +26,14 @@ def test_mart_counts_equal_fact(spark, small):
     a = fact.agg(F.count("trip_id"), F.sum("fare_amount")).first()
     b = mart.agg(F.sum("total_monthly_trips"), F.sum("revenue_monthly_fare")).first()
     assert tuple(a) == tuple(b)
+
+
+def test_incremental_fact_refresh(spark, small, tmp_path):
+    path = str(tmp_path / "fact")
+    out = w.incremental_fact_refresh(spark, small, path)
+    assert_same(out, small, sql.INCREMENTAL_FACT_REFRESH_SQL)
+    n = out.count()
+    third = w.materialize_incremental(w.fact_trips_plan(spark, small), path, "trip_id")
+    assert third.count() == n
+    rebuilt = w.materialize_incremental(w.fact_trips_plan(spark, small), path, "trip_id", True)
+    assert rebuilt.count() == w.fact_trips_plan(spark, small).count()
