@@ -1,15 +1,16 @@
 """Keep one row per key.
 
 ``first_per_key`` picks, for every key, the row that sorts first by the
-given columns (ascending, NULLs last). It is a grouped ``min`` over a
-struct of the sort columns, so Spark combines rows map-side before the
-shuffle: a key that holds a third of all rows is reduced in every input
-task first and never gathered whole into one task.
+given columns (ascending, NULLs last), as ``row_number() = 1`` over a
+window. Spark plans that filter as a group limit on both sides of the
+shuffle: each input task keeps only its first row per key before
+exchanging, so a key holding a third of all rows is reduced in every task
+first and never shipped whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,11 +21,5 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     column order, so the choice is deterministic.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    fields = []
-    for i, c in enumerate(order + rest):
-        fields.append(F.col(c).isNull().alias(f"n{i}"))
-        fields.append(F.col(c).alias(f"v{i}"))
-    first = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("_first"))
-    picked = {c: F.col(f"_first.v{i}") for i, c in enumerate(order + rest)}
-    return first.select(*[F.col(c) if c in keys else picked[c].alias(c)
-                          for c in df.columns])
+    w = Window.partitionBy(*keys).orderBy(*[F.asc_nulls_last(c) for c in order + rest])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")

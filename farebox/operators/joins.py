@@ -17,10 +17,20 @@ from farebox.functions import location_label
 BROADCAST_MAX_ROWS = 200_000
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim``."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+def is_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``dim`` holds at most ``max_rows`` rows (reads at most one more)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      small: bool | None = None) -> DataFrame:
+    """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim``.
+
+    ``small`` passes a check already made on the frame ``dim`` derives from.
+    """
+    if small is None:
+        small = is_small(dim, max_rows)
+    return F.broadcast(dim) if small else dim
 
 
 def zone_side(zones: DataFrame, prefix: str, id_col: str = "locationid") -> DataFrame:
@@ -39,8 +49,9 @@ def label_both_ends(trips: DataFrame, zones: DataFrame, pu_id: str, do_id: str,
     ``how='inner'`` keeps trips whose both ids are listed (NULL never
     matches); ``'left'`` keeps every trip with NULL labels where unmatched.
     """
-    pu = bounded_broadcast(zone_side(zones, "pickup"))
-    do = bounded_broadcast(zone_side(zones, "dropoff"))
+    small = is_small(zones)
+    pu = bounded_broadcast(zone_side(zones, "pickup"), small=small)
+    do = bounded_broadcast(zone_side(zones, "dropoff"), small=small)
     out = trips.join(pu, F.col(pu_id) == F.col("pickup_zone_id"), how)
     out = out.join(do, F.col(do_id) == F.col("dropoff_zone_id"), how)
     return out.drop("pickup_zone_id", "dropoff_zone_id")

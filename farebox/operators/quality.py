@@ -50,8 +50,8 @@ def freshness(trips: DataFrame, source: str, ts_col: str, as_of: str,
     agg = trips.agg(
         F.max(F.when(F.col(ts_col) <= now, F.col(ts_col))).alias("newest_pickup"),
         F.count_if(F.col(ts_col) > now).alias("future_rows"))
-    age = (F.unix_micros(now.cast("timestamp")) -
-           F.unix_micros(F.col("newest_pickup").cast("timestamp"))) / F.lit(3_600_000_000.0)
+    # Zone-less difference: no session time zone (or its DST jumps) involved.
+    age = F.timestamp_diff("MICROSECOND", F.col("newest_pickup"), now) / F.lit(3_600_000_000.0)
     return agg.select(
         F.lit(source).alias("source"), "newest_pickup", "future_rows",
         age.alias("age_hours"),

@@ -1,8 +1,9 @@
 """Star schema: staging models, zone dimension, trip fact and revenue mart.
 
 The whole chain is one lazy plan. Shuffles happen only where the
-semantics need them: the staging dedupe (grouped by vendor and pickup,
-combined map-side) and the mart aggregate (partial then final). The zone
+semantics need them: the staging dedupe (first row per vendor and pickup,
+limited map-side before the exchange) and the mart aggregate (partial then
+final). The zone
 dimension is broadcast after a size check, so the fact needs no shuffle.
 """
 
@@ -14,7 +15,7 @@ from pyspark.sql import types as T
 
 from farebox.functions import month_start, payment_description, trip_id, whole_number
 from farebox.operators.dedupe import first_per_key
-from farebox.operators.joins import bounded_broadcast
+from farebox.operators.joins import bounded_broadcast, is_small
 from farebox.schemas import AMOUNTS, MONEY, ServiceSpec
 
 STAGING_COLUMNS = (
@@ -126,12 +127,15 @@ def fact_trips(green: DataFrame, yellow: DataFrame, dim: DataFrame) -> DataFrame
     trips = (green.withColumn("service_type", F.lit("green"))
              .unionByName(yellow.withColumn("service_type", F.lit("yellow"))))
     known = dim.filter(~F.col("borough").eqNullSafe("Unknown"))
+    small = is_small(known)
     pu = bounded_broadcast(known.select(
         F.col("location_id").alias("pickup_location_id"),
-        F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone")))
+        F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone")),
+        small=small)
     do = bounded_broadcast(known.select(
         F.col("location_id").alias("dropoff_location_id"),
-        F.col("borough").alias("dropoff_borough"), F.col("zone").alias("dropoff_zone")))
+        F.col("borough").alias("dropoff_borough"), F.col("zone").alias("dropoff_zone")),
+        small=small)
     out = (trips
            .join(pu, F.col("pu_location_id") == F.col("pickup_location_id"))
            .join(do, F.col("do_location_id") == F.col("dropoff_location_id")))
