@@ -1,6 +1,7 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
 from farebox.functions.columns import (
+    assemble_timestamp,
     binary_fingerprint,
     location_label,
     minute_diff,
@@ -15,6 +16,7 @@ from farebox.functions.columns import (
 )
 
 __all__ = [
+    "assemble_timestamp",
     "binary_fingerprint",
     "location_label",
     "minute_diff",

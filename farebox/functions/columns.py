@@ -150,3 +150,15 @@ def snake_case(name: str) -> str:
     out = re.sub(r"[^0-9A-Za-z_]+", "_", out)
     out = re.sub(r"_+", "_", out).strip("_")
     return out.lower()
+
+
+def assemble_timestamp(date_part: ColumnOrName | None = None, time_part: ColumnOrName | None = None,
+                       unix_seconds: ColumnOrName | None = None) -> Column:
+    """One UTC timestamp from Unix seconds, or from separate date and time texts.
+
+    Date text is ``yyyy-MM-dd``, time text ``HH:mm:ss``; unreadable parts
+    give NULL.
+    """
+    if unix_seconds is not None:
+        return F.timestamp_seconds(_col(unix_seconds))
+    return utc_instant(F.concat_ws(" ", _col(date_part), _col(time_part)))

@@ -32,6 +32,24 @@ def zone_labeled_trips(spark: SparkSession, root: str) -> DataFrame:
                              YELLOW.pickup, YELLOW.dropoff)
 
 
+ZONE_LABELS_BY_WHERE = """
+SELECT t.tpep_pickup_datetime, t.tpep_dropoff_datetime, t.total_amount,
+  concat(coalesce(p.borough, ''), ' / ', coalesce(p.zone, '')) AS pickup_loc,
+  concat(coalesce(d.borough, ''), ' / ', coalesce(d.zone, '')) AS dropoff_loc
+FROM yellow_trips t, taxi_zones p, taxi_zones d
+WHERE try_cast(round(try_cast(trim(t.PULocationID) AS DOUBLE)) AS BIGINT) = p.locationid
+  AND try_cast(round(try_cast(trim(t.DOLocationID) AS DOUBLE)) AS BIGINT) = d.locationid
+"""
+
+
+def zone_labeled_trips_sql(spark: SparkSession, root: str) -> DataFrame:
+    """The same question in Spark SQL with the join keys in WHERE; Catalyst
+    turns the comma join into two broadcast inner joins."""
+    _yellow(spark, root).createOrReplaceTempView("yellow_trips")
+    read_zones(spark, root).createOrReplaceTempView("taxi_zones")
+    return spark.sql(ZONE_LABELS_BY_WHERE)
+
+
 def distance_band_counts(spark: SparkSession, root: str, month: str = "2019-10") -> DataFrame:
     """Green trips of one month in five distance bands."""
     return ops.distance_band_counts(_green(spark, root), GREEN.pickup, GREEN.dropoff, month)

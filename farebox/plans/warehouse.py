@@ -82,3 +82,17 @@ def incremental_fact_refresh(spark: SparkSession, root: str, path: str | None =
     first = fact.filter(F.col("pickup_datetime") < F.lit("2020-01-01").cast("timestamp_ntz"))
     materialize_incremental(first, path, "trip_id", full_refresh=True)
     return materialize_incremental(fact, path, "trip_id", full_refresh)
+
+
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+    """Materialise a model: ``view`` (temporary view), ``table`` (written
+    Parquet, read back and registered as a view) or ``ephemeral`` (the plan
+    itself, inlined wherever it is used)."""
+    if kind == "ephemeral":
+        return df
+    if kind == "table":
+        df = write_parquet(df, path or fresh_dir(df.sparkSession, name))
+    elif kind != "view":
+        raise ValueError(kind)
+    df.createOrReplaceTempView(name)
+    return df

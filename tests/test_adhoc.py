@@ -60,3 +60,12 @@ def test_mixed_type_columns_flags_vendor(spark, small):
     assert set(rows) == {"VendorID", "RatecodeID", "store_and_fwd_flag", "PULocationID",
                          "DOLocationID"}
     assert rows["VendorID"].mixed and rows["VendorID"].decimal_values > 0
+
+
+def test_join_keys_in_where_or_on_give_same_rows(spark, small):
+    from farebox.plans import adhoc
+    on = adhoc.zone_labeled_trips(spark, small)
+    where = adhoc.zone_labeled_trips_sql(spark, small)
+    assert on.exceptAll(where).count() == 0 and where.exceptAll(on).count() == 0
+    plan = where._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan

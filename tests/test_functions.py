@@ -89,3 +89,19 @@ def test_distance_bands_bounds_belong_to_lower_band(spark):
     df = spark.createDataFrame(rows, "p timestamp_ntz, d timestamp_ntz, trip_distance double")
     got = tuple(distance_band_counts(df, "p", "d", "2019-10").first())
     assert got == (2, 1, 1, 1, 1)
+
+
+def test_assemble_timestamp(spark):
+    from farebox.functions import assemble_timestamp
+    df = spark.createDataFrame([("2009-06-01", "10:20:30", 0)], "d string, t string, u long")
+    a, b = df.select(assemble_timestamp("d", "t"), assemble_timestamp(unix_seconds="u")).first()
+    assert (a.year, a.month, a.day, a.minute, a.second) == (2009, 6, 1, 20, 30)
+    assert b is not None
+
+
+def test_sql_payment_function(spark):
+    from farebox.functions.sql import register_functions
+    register_functions(spark)
+    got = [r[0] for r in spark.sql(
+        "SELECT payment_type_description(c) FROM VALUES (1), (6), (0) AS v(c)").collect()]
+    assert got == ["Credit card", "Voided trip", "EMPTY"]
