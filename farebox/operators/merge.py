@@ -10,10 +10,10 @@ the months one by one in ascending order produces.
 Scale notes: the target is partitioned by a time bucket of the pickup
 (month or day). The pickup is part of every fingerprint, so equal
 fingerprints always share a bucket; joins carry the bucket as a key and
-dynamic partition pruning reads only the target buckets the batch
-touches. The first file of each fingerprint comes from a grouped ``min``
-(combined map-side); the join back to the rows is on a unique key per
-fingerprint, so adaptive execution can split a hot fingerprint.
+only the target buckets the batch touches are read. The first file of
+each fingerprint comes from a grouped ``min`` (combined map-side); the
+join back to the rows is on a unique key per fingerprint, so adaptive
+execution can split a hot fingerprint.
 """
 
 from __future__ import annotations
@@ -64,10 +64,15 @@ def first_file_rows(stamped: DataFrame) -> DataFrame:
 
 
 def new_rows(batch: DataFrame, target: DataFrame | None) -> DataFrame:
-    """Batch rows whose fingerprint the target does not hold (insert-only merge)."""
+    """Batch rows whose fingerprint the target does not hold (insert-only merge).
+
+    Only the target buckets the batch touches are read: their values (one
+    per month or day, bounded by the calendar) become a partition filter.
+    """
     if target is None:
         return batch
-    keys = target.select("unique_row_id", BUCKET)
+    buckets = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+    keys = target.filter(F.col(BUCKET).isin(buckets)).select("unique_row_id", BUCKET)
     return batch.join(keys, ["unique_row_id", BUCKET], "left_anti")
 
 
