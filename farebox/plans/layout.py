@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,14 +53,19 @@ def partition_scheme_layout(spark: SparkSession, root: str, base: str | None = N
     schemes (one partitioned copy each); rows per partition of each copy."""
     base = base or fresh_dir(spark, "schemes")
     lake = export_to_lake(read_trips(spark, root, "yellow"), "yellow", f"{base}/lake")
-    counts = []
-    for scheme in SCHEMES:
-        path = f"{base}/by_{scheme}"
-        rows = lake.withColumn("partition_value", layout.scheme_value(scheme))
-        copy = layout.write_partitioned(rows, path, "partition_value")
-        counts.append(copy.groupBy(F.col("partition_value").cast("string").alias("partition_value"))
-                      .agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(scheme).alias("scheme"), "partition_value", "rows"))
+    copies = {s: lake.withColumn("partition_value", layout.scheme_value(s)) for s in SCHEMES}
+
+    def write(scheme: str) -> None:
+        tasks = layout.write_tasks(spark)
+        (copies[scheme].repartitionByRange(tasks, "partition_value")
+         .write.mode("overwrite").partitionBy("partition_value").parquet(f"{base}/by_{scheme}"))
+
+    # The copies are independent jobs; running them together overlaps their
+    # commits, which on fine schemes (one folder per hour) dominate.
+    with ThreadPoolExecutor(max_workers=len(SCHEMES)) as pool:
+        list(pool.map(write, SCHEMES))
+    counts = [copies[s].groupBy("partition_value").agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(s).alias("scheme"), "partition_value", "rows") for s in SCHEMES]
     return reduce(DataFrame.unionByName, counts)
 
 
