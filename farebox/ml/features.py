@@ -7,7 +7,9 @@ accuracy setting rather than by the row count.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer, CountVectorizer, QuantileDiscretizer
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import (Bucketizer, CountVectorizer, OneHotEncoder, QuantileDiscretizer,
+                                StringIndexer)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,14 +94,13 @@ def standardize(imputed: DataFrame) -> DataFrame:
 
 def one_hot(imputed: DataFrame, dummy: bool = False) -> DataFrame:
     """Category features with their one-hot (or dummy, one level dropped) vectors."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_index", handleInvalid="keep",
-                         stringOrderType="alphabetAsc") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=list(CATEGORICAL),
+                        outputCols=[f"{c}_index" for c in CATEGORICAL],
+                        handleInvalid="keep", stringOrderType="alphabetAsc")
     enc = OneHotEncoder(inputCols=[f"{c}_index" for c in CATEGORICAL],
                         outputCols=[f"{c}_onehot" for c in CATEGORICAL],
                         dropLast=dummy, handleInvalid="keep")
-    model = Pipeline(stages=[*idx, enc]).fit(imputed)
+    model = Pipeline(stages=[idx, enc]).fit(imputed)
     return model.transform(imputed).select(
         *CATEGORICAL, *[f"{c}_onehot" for c in CATEGORICAL])
 

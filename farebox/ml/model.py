@@ -38,8 +38,9 @@ def pipeline(reg_param: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
                       outputCols=[f"_{c}_imp" for c in NUMERIC])
     numbers = VectorAssembler(inputCols=[f"_{c}_imp" for c in NUMERIC], outputCol="_num")
     scaler = StandardScaler(inputCol="_num", outputCol="_num_std", withMean=True, withStd=True)
-    indexers = [StringIndexer(inputCol=f"_{c}_cat", outputCol=f"_{c}_idx", handleInvalid="keep",
-                              stringOrderType="alphabetAsc") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=[f"_{c}_cat" for c in CATEGORICAL],
+                            outputCols=[f"_{c}_idx" for c in CATEGORICAL],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
     encoder = OneHotEncoder(inputCols=[f"_{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"_{c}_vec" for c in CATEGORICAL],
                             dropLast=True, handleInvalid="keep")
@@ -48,7 +49,7 @@ def pipeline(reg_param: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
     lr = LinearRegression(featuresCol="_features", labelCol=LABEL, predictionCol=PREDICTION,
                           regParam=reg_param, elasticNetParam=elastic_net, maxIter=200,
                           standardization=False)
-    return Pipeline(stages=[prep, imputer, numbers, scaler, *indexers, encoder, features, lr])
+    return Pipeline(stages=[prep, imputer, numbers, scaler, indexer, encoder, features, lr])
 
 
 def training_rows(split: DataFrame) -> DataFrame:
@@ -84,11 +85,10 @@ def weights(model: PipelineModel) -> Weights:
     coef = lr.coefficients.toArray().tolist()
     numeric = dict(zip(NUMERIC, coef[:len(NUMERIC)]))
     cats, pos = {}, len(NUMERIC)
-    indexers = [s for s in model.stages if s.__class__.__name__ == "StringIndexerModel"]
+    indexer = next(s for s in model.stages if s.__class__.__name__ == "StringIndexerModel")
     encoder = next(s for s in model.stages if s.__class__.__name__ == "OneHotEncoderModel")
     slots = encoder.categorySizes
-    for c, idx, size in zip(CATEGORICAL, indexers, slots):
-        labels = idx.labels
+    for c, labels, size in zip(CATEGORICAL, indexer.labelsArray, slots):
         # Seen labels take the first slots; the trailing slot is for unseen
         # categories, which never occur in training and keep weight 0.
         cats[c] = dict(zip(labels, coef[pos:pos + len(labels)]))

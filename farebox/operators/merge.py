@@ -63,18 +63,26 @@ def first_file_rows(stamped: DataFrame) -> DataFrame:
     return stamped.join(firsts, ["unique_row_id", BUCKET, FILE_MONTH], "left_semi")
 
 
-def new_rows(batch: DataFrame, target: DataFrame | None) -> DataFrame:
+def new_rows(batch: DataFrame, target: DataFrame | None,
+             buckets: list[str] | None = None) -> DataFrame:
     """Batch rows whose fingerprint the target does not hold (insert-only merge).
 
     Only the target buckets the batch touches are read: their values (one
     per month or day, bounded by the calendar) become a partition filter.
+    ``buckets`` may pass a superset computed from a cheaper projection.
     """
     if target is None:
         return batch
-    buckets = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+    if buckets is None:
+        buckets = touched_buckets(batch)
     keys = target.filter(F.col(BUCKET).isin(buckets)).select("unique_row_id", BUCKET)
     return batch.join(keys, ["unique_row_id", BUCKET], "left_anti")
 
 
+def touched_buckets(rows: DataFrame) -> list[str]:
+    """Distinct pickup buckets of ``rows`` (only the bucket column is computed)."""
+    return [r[0] for r in rows.select(BUCKET).distinct().collect()]
+
+
 def output_columns(spec: ServiceSpec) -> list[str]:
     return ["unique_row_id", "filename", *spec.names]

@@ -129,7 +129,8 @@ def backfill(spark: SparkSession, trips: DataFrame, service: str, target: str,
     spec = SERVICES[service]
     stamped = merge.stamp(trips, spec, fields, binary, grain)
     candidates = merge.first_file_rows(stamped)
-    _append(merge.new_rows(candidates, _target(spark, stamped, target)), target,
+    buckets = merge.touched_buckets(stamped)
+    _append(merge.new_rows(candidates, _target(spark, stamped, target), buckets), target,
             uuid.uuid4().hex)
     return _loaded(spark, stamped, target, spec)
 
