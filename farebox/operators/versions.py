@@ -34,24 +34,44 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
             .select(*df.columns))
 
 
-def versions(df: DataFrame, key: str, at: str, valid_from: str = "valid_from") -> DataFrame:
+def versions(df: DataFrame, key: str, at: str, valid_from: str = "valid_from",
+             chunk: str = "day") -> DataFrame:
     """Collapse deliveries into versions with validity ranges.
 
     Per key, ordered by ``at``: a row starts a version unless all its other
     columns equal the previous row's (NULL equal to NULL, lists element by
     element), which equals comparing with the previous kept version.
-    Exact repeats are removed first by a grouped distinct (combined
-    map-side), so the per-key window sees each delivered version once.
+
+    Skew: exact repeats are dropped with a map-side combine, and windows run
+    per (key, ``chunk`` of ``at``) rather than per key, so a key with a huge
+    share of the rows is spread over many tasks. The rows on either side of
+    a chunk boundary are linked through per-chunk summaries (one row per key
+    and chunk).
     """
     values = [c for c in df.columns if c not in (key, at)]
-    rows = df.dropDuplicates([key, at])
-    w = Window.partitionBy(key).orderBy(at)
-    prev = F.lag(F.struct(*[F.col(c) for c in values])).over(w)
-    same = prev.eqNullSafe(F.struct(*[F.col(c) for c in values]))
-    kept = rows.withColumn("_same", F.coalesce(same, F.lit(False))).filter(~F.col("_same"))
-    return (kept.withColumn("valid_to", F.lead(at).over(w))
-            .select(key, *values, F.col(at).alias(valid_from), "valid_to",
-                    F.col("valid_to").isNull().alias("is_current")))
+    rows = (df.dropDuplicates([key, at])
+            .withColumn("_vh", F.md5(F.to_json(F.struct(*[F.col(c) for c in values]),
+                                               {"ignoreNullFields": "false"})))
+            .withColumn("_chunk", F.date_trunc(chunk, F.col(at))))
+    in_chunk = Window.partitionBy(key, "_chunk").orderBy(at)
+    rows = rows.withColumn("_prev_vh", F.lag("_vh").over(in_chunk))
+    chunks = (rows.groupBy(key, "_chunk")
+              .agg(F.max_by("_vh", at).alias("_last_vh"))
+              .withColumn("_before_vh", F.lag("_last_vh").over(
+                  Window.partitionBy(key).orderBy("_chunk")))
+              .drop("_last_vh"))
+    rows = rows.join(chunks, [key, "_chunk"])
+    prev = F.coalesce(F.col("_prev_vh"), F.col("_before_vh"))
+    kept = rows.filter(prev.isNull() | (prev != F.col("_vh")))
+    kept = kept.withColumn("_next_at", F.lead(at).over(in_chunk))
+    firsts = (kept.groupBy(key, "_chunk").agg(F.min(at).alias("_first_at"))
+              .withColumn("_following", F.lead("_first_at").over(
+                  Window.partitionBy(key).orderBy("_chunk")))
+              .drop("_first_at"))
+    kept = kept.join(firsts, [key, "_chunk"])
+    valid_to = F.coalesce(F.col("_next_at"), F.col("_following"))
+    return kept.select(key, *values, F.col(at).alias(valid_from), valid_to.alias("valid_to"),
+                       valid_to.isNull().alias("is_current"))
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, key: str, buckets: int,

@@ -95,3 +95,23 @@ def test_schema_evolution_widens_table(spark, small):
     out = A.rides_schema_evolution(spark, small)
     assert out.columns[:15] == A.api_rides_full_load(spark, small).columns
     assert out.filter(F.col("record_hash").isNotNull() & F.col("fare_amt").isNotNull()).count() == 0
+
+
+def test_versions_hot_key_across_chunks(spark):
+    import datetime as dt
+    from farebox.operators.versions import versions
+    # Made-up deliveries: one key with many versions over several days,
+    # repeats inside and across day boundaries.
+    base = dt.datetime(2009, 6, 1, 23, 0)
+    vals = ["a", "a", "b", "b", "b", "a", "c", "c", "a", "a"]
+    rows = [("hot", base + dt.timedelta(hours=7 * i), v) for i, v in enumerate(vals)]
+    rows += [("cold", base, "x"), ("cold", base, "x")]
+    df = spark.createDataFrame(rows, "k string, at timestamp_ntz, v string")
+    got = sorted((r.k, r.valid_from, r.valid_to, r.v) for r in versions(df, "k", "at").collect())
+    starts = [i for i, v in enumerate(vals) if i == 0 or vals[i - 1] != v]
+    expected = []
+    for j, i in enumerate(starts):
+        nxt = base + dt.timedelta(hours=7 * starts[j + 1]) if j + 1 < len(starts) else None
+        expected.append(("hot", base + dt.timedelta(hours=7 * i), nxt, vals[i]))
+    expected.append(("cold", base, None, "x"))
+    assert got == sorted(expected, key=lambda t: (t[0], t[1], t[2] or base, t[3]))
