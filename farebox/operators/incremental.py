@@ -96,12 +96,9 @@ def cursor_append(records: DataFrame, cursor_col: str, state: CursorState,
     rows = records.withColumns({HASH: record_hash(cols),
                                 "_page": F.col(page_col) if page_col else F.lit(1)})
     page_max = rows.groupBy("_page").agg(F.max(cursor_col).alias("_page_max"))
-    # One row per page, in page order: the running maximum of earlier pages.
-    earlier = Window.orderBy("_page").rowsBetween(Window.unboundedPreceding, -1)
-    bounds = (page_max.withColumn("_before", F.greatest(c0, F.coalesce(
-        F.max("_page_max").over(earlier), c0)))
-        .withColumn("_after", F.greatest(F.col("_before"), F.col("_page_max")))
-        .drop("_page_max"))
+    bounds = (running_max_before(page_max, "_page", "_page_max", c0)
+              .withColumn("_after", F.greatest(F.col("_before"), F.col("_page_max")))
+              .drop("_page_max"))
     first_page = rows.groupBy(HASH).agg(F.min("_page").alias("_first_page"))
     rows = rows.join(bounds, "_page").join(first_page, HASH)
     if state.boundary is not None:
@@ -117,6 +114,30 @@ def cursor_append(records: DataFrame, cursor_col: str, state: CursorState,
     return appended.select(*cols, HASH)
 
 
+PAGE_BLOCK = 1024
+
+
+def running_max_before(per_page: DataFrame, page: str, value: str, floor_value) -> DataFrame:
+    """Add ``_before``: max(``floor_value``, ``value`` over all earlier pages).
+
+    A two-level prefix maximum: within blocks of ``PAGE_BLOCK`` pages (one
+    window partition per block), then across blocks (one row per block), so
+    no single task orders every page.
+    """
+    earlier = Window.unboundedPreceding, -1
+    pages = per_page.withColumn("_block", F.floor(F.col(page) / PAGE_BLOCK))
+    pages = pages.withColumn("_in_block", F.max(value).over(
+        Window.partitionBy("_block").orderBy(page).rowsBetween(*earlier)))
+    blocks = pages.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    # One row per block of pages: a small unpartitioned window.
+    blocks = blocks.withColumn("_blocks_before", F.max("_block_max").over(
+        Window.orderBy("_block").rowsBetween(*earlier))).drop("_block_max")
+    out = pages.join(blocks, "_block")
+    before = F.greatest(floor_value, F.coalesce(F.col("_in_block"), floor_value),
+                        F.coalesce(F.col("_blocks_before"), floor_value))
+    return out.withColumn("_before", before).drop("_block", "_in_block", "_blocks_before")
+
+
 def advance(state: CursorState, appended: DataFrame, cursor_col: str) -> CursorState:
     """State after ``appended`` (as returned by ``cursor_append``) was loaded."""
     new_cursor = appended.agg(F.max(cursor_col)).first()[0]

@@ -115,3 +115,12 @@ def test_versions_hot_key_across_chunks(spark):
         expected.append(("hot", base + dt.timedelta(hours=7 * i), nxt, vals[i]))
     expected.append(("cold", base, None, "x"))
     assert got == sorted(expected, key=lambda t: (t[0], t[1], t[2] or base, t[3]))
+
+
+def test_running_max_across_page_blocks(spark, monkeypatch):
+    monkeypatch.setattr(inc, "PAGE_BLOCK", 3)
+    vals = [5, 2, 9, 1, 1, 12, 3, 4, 20, 0]
+    df = spark.createDataFrame([(i + 1, v) for i, v in enumerate(vals)], "p long, v long")
+    got = {r.p: r._before for r in inc.running_max_before(df, "p", "v", F.lit(4)).collect()}
+    for i in range(len(vals)):
+        assert got[i + 1] == max([4] + vals[:i])
