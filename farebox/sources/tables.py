@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.functions import whole_number
 from farebox.schemas import SERVICES, TRIP_TABLES, ZONES_SCHEMA
 
 
@@ -61,3 +64,34 @@ def month_range(first: str, last: str) -> list[str]:
         out.append(f"{y:04d}-{m:02d}")
         y, m = (y + 1, 1) if m == 12 else (y, m + 1)
     return out
+
+
+def read_parquet_unified(spark: SparkSession, paths: list[str], schema) -> DataFrame:
+    """Parquet files whose column types drift between months, as one table.
+
+    Neither schema merging nor a forced schema reads a column that is long
+    in one file and double in another. Files are grouped by their own
+    schema (footers only), each group is read as written and cast to the
+    declared ``schema`` (whole numbers via rounding, so 2.0 stays 2), and
+    the groups are unioned by name.
+    """
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        groups.setdefault(spark.read.parquet(p).schema.json(), []).append(p)
+    parts = []
+    for files in groups.values():
+        df = spark.read.parquet(*files)
+        cols = []
+        for f in schema.fields:
+            if f.name not in df.columns:
+                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+                continue
+            src = df.schema[f.name].dataType
+            c = F.col(f"`{f.name}`")
+            if f.dataType.typeName() in ("long", "integer") and src.typeName() in ("double", "float"):
+                c = whole_number(c, text=False).cast(f.dataType)
+            else:
+                c = c.cast(f.dataType)
+            cols.append(c.alias(f.name))
+        parts.append(df.select(*cols))
+    return reduce(lambda a, b: a.unionByName(b), parts)

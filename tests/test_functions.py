@@ -105,3 +105,45 @@ def test_sql_payment_function(spark):
     got = [r[0] for r in spark.sql(
         "SELECT payment_type_description(c) FROM VALUES (1), (6), (0) AS v(c)").collect()]
     assert got == ["Credit card", "Voided trip", "EMPTY"]
+
+
+def test_payment_repair_per_service(spark):
+    from farebox.operators.cleaning import repaired_payment
+    from farebox.schemas import FHV, GREEN, YELLOW
+    df = spark.createDataFrame([(0,), (None,), (2,)], "p long")
+    y = [r[0] for r in df.select(repaired_payment(F.col("p"), YELLOW)).collect()]
+    g = [r[0] for r in df.select(repaired_payment(F.col("p"), GREEN)).collect()]
+    f = [r[0] for r in df.select(repaired_payment(F.col("p"), FHV)).collect()]
+    assert y == [6, None, 2] and g == [0, 6, 2] and f == [0, None, 2]
+
+
+def test_unrepresentable_dropoffs_dropped(spark):
+    from farebox.operators.cleaning import drop_unrepresentable_dropoffs
+    rows = [(dt.datetime(2019, 5, 1),), (dt.datetime(3019, 5, 1),), (None,)]
+    df = spark.createDataFrame(rows, "dropoff_datetime timestamp_ntz")
+    assert [r[0].year for r in drop_unrepresentable_dropoffs(df).collect()] == [2019]
+
+
+def test_child_table_lists(spark):
+    from farebox.operators.nested import child_table, flatten_structs
+    # Made-up records: a list of two, an empty list and a missing list.
+    df = spark.createDataFrame(
+        [(1, [("a", 4.5), ("b", None)], (1.0, 2.0)), (2, [], None), (3, None, (3.0, 4.0))],
+        "id long, passengers array<struct<name:string,rating:double>>, "
+        "pos struct<lon:double,lat:double>")
+    kids = child_table(df, "id", "passengers").orderBy("position").collect()
+    assert [(k.parent_row_id, k.position, k.name) for k in kids] == [(1, 0, "a"), (1, 1, "b")]
+    flat = flatten_structs(df)
+    assert flat.columns == ["id", "pos__lon", "pos__lat"]
+    assert flat.filter("id = 2").first().pos__lon is None
+
+
+def test_parquet_type_drift(spark, tmp_path):
+    from pyspark.sql import types as T
+    from farebox.sources.tables import read_parquet_unified
+    a, b = str(tmp_path / "m1"), str(tmp_path / "m2")
+    spark.createDataFrame([(1, "x")], "pu long, tag string").write.parquet(a)
+    spark.createDataFrame([(2.0, "y"), (None, "z")], "pu double, tag string").write.parquet(b)
+    schema = T.StructType([T.StructField("pu", T.LongType()), T.StructField("tag", T.StringType())])
+    out = {r.tag: r.pu for r in read_parquet_unified(spark, [a, b], schema).collect()}
+    assert out == {"x": 1, "y": 2, "z": None}
