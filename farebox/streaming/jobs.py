@@ -62,7 +62,11 @@ def merge_ingest(spark: SparkSession, folder: str, target: str, checkpoint: str,
     spec = SERVICES[service]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        backfill(spark, batch, service, target)
+        batch.persist()
+        try:
+            backfill(spark, batch, service, target)
+        finally:
+            batch.unpersist()
 
     _run(trip_stream(spark, folder, spec).writeStream.foreachBatch(merge_batch),
          checkpoint, once)
@@ -91,6 +95,13 @@ def monthly_zone_revenue(spark: SparkSession, green_folder: str, yellow_folder:
     dim = wh.dim_zones(zones)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            merge_and_publish(batch)
+        finally:
+            batch.unpersist()
+
+    def merge_and_publish(batch: DataFrame) -> None:
         touched = []
         for name, spec in specs.items():
             rows, order = wh.staging_input(
