@@ -17,6 +17,7 @@ from farebox.functions import minute_diff, utc_instant
 from farebox.operators import incremental as inc
 from farebox.operators import nested
 from farebox.session import fresh_dir
+from farebox.sources.paged_api import load_records, read_pages
 from farebox.sources.tables import read_table
 from farebox.tables import FileSystem
 
@@ -48,6 +49,16 @@ def api_rides_full_load(spark: SparkSession, root: str, dest: str | None = None)
     return replace_table(paged_records(spark, root), f"{dest}/rides")
 
 
+def api_full_load_from_url(spark: SparkSession, url: str, dest: str | None = None,
+                           **options) -> DataFrame:
+    """Full load straight from a paged API (or landed pages): fetch pages in
+    parallel until the first empty one, land the raw records, infer and
+    normalise their types, and replace the rides table."""
+    dest = dest or fresh_dir(spark, "api")
+    records = load_records(read_pages(spark, url, **options), f"{dest}/_raw")
+    return replace_table(inc.api_normalizer(records)(records), f"{dest}/rides")
+
+
 def api_rides_append_twice(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Two plain appends of every record: a rerun duplicates everything."""
     dest = dest or fresh_dir(spark, "api")
