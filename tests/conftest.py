@@ -37,3 +37,9 @@ def small():
 @pytest.fixture(scope="session")
 def medium():
     return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd():
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return data_dir("odd")

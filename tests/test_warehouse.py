@@ -19,6 +19,14 @@ def test_models_match_sql(spark, small, job, query):
     assert assert_same(job(spark, small), small, query) > 0
 
 
+@pytest.mark.parametrize("job, query", [
+    (w.stg_yellow_trips, sql.STAGED_YELLOW_SQL),
+    (w.monthly_zone_revenue, sql.MONTHLY_ZONE_REVENUE_SQL),
+])
+def test_models_match_sql_on_odd_rows(spark, odd, job, query):
+    assert assert_same(job(spark, odd), odd, query) > 0
+
+
 def test_mart_counts_equal_fact(spark, small):
     from pyspark.sql import functions as F
     fact = w.fact_trips(spark, small)
