@@ -75,19 +75,54 @@ def partition_folders(spark: SparkSession, path: str, partition_col: str) -> dic
             for d in FileSystem(spark, path).list_dirs(path) if d.startswith(prefix)}
 
 
+RETIRED = "_retired"
+
+
+def retire(fs: FileSystem, path: str, folder: str, run: str) -> None:
+    """Move a partition folder out of the table into ``<path>/_retired/<run>/``.
+
+    Readers skip folders starting with ``_``; the files stay recoverable
+    until the table owner purges them under their own retention rules.
+    """
+    fs.rename(f"{path}/{folder}", f"{path}/{RETIRED}/{run}/{folder}")
+
+
+def swap_in(spark: SparkSession, staging: str, path: str, partition_col: str,
+            only: list[str] | None = None) -> None:
+    """Move the partition folders written to ``staging`` into the table.
+
+    Each live folder being replaced is retired first. With ``only``, listed
+    partitions that ``staging`` does not hold are retired too (they became
+    empty). ``staging`` itself, made by the caller in this run, is removed.
+    """
+    fs = FileSystem(spark, path)
+    run = uuid.uuid4().hex[:12]
+    written = partition_folders(spark, staging, partition_col)
+    for folder in written.values():
+        if fs.exists(f"{path}/{folder}"):
+            retire(fs, path, folder, run)
+        fs.rename(f"{staging}/{folder}", f"{path}/{folder}")
+    if only is not None:
+        for value, folder in partition_folders(spark, path, partition_col).items():
+            if value in only and value not in written:
+                retire(fs, path, folder, run)
+    fs.delete(staging)
+
+
 def drop_partitions_before(spark: SparkSession, path: str, partition_col: str,
                            cutoff: str) -> list[str]:
-    """Delete whole partition folders whose (ISO date) value is before ``cutoff``.
+    """Drop whole partitions whose (ISO date) value is before ``cutoff``.
 
-    Only folders are removed; rows of other partitions are not rewritten
-    and keep their files. Returns the dropped values. The caller owns the
-    table: this is used on tables a job created itself.
+    The folders leave the table (moved to ``_retired``); rows of other
+    partitions are not rewritten and keep their files. Returns the dropped
+    values.
     """
     fs = FileSystem(spark, path)
+    run = uuid.uuid4().hex[:12]
     dropped = []
     for value, folder in sorted(partition_folders(spark, path, partition_col).items()):
         if value < cutoff:
-            fs.delete(f"{path}/{folder}")
+            retire(fs, path, folder, run)
             dropped.append(value)
     return dropped
 
@@ -98,7 +133,8 @@ def recluster_partitions(spark: SparkSession, path: str, partition_col: str,
 
     The touched partitions are read (pruned to those folders), sorted and
     written to a staging folder next to the table; then each old folder is
-    swapped for its rewritten one. Untouched partitions keep their files.
+    retired and its rewritten one moved in. Untouched partitions keep their
+    files.
     """
     if not touched:
         return
@@ -108,13 +144,7 @@ def recluster_partitions(spark: SparkSession, path: str, partition_col: str,
     rows = table.filter(F.col(partition_col).isin(values))
     staging = f"{path}_recluster_{uuid.uuid4().hex[:8]}"
     clustered(rows, partition_col, cluster_by).write.partitionBy(partition_col).parquet(staging)
-    fs = FileSystem(spark, path)
-    for value, folder in partition_folders(spark, staging, partition_col).items():
-        live, old = f"{path}/{folder}", f"{staging}/_old_{folder}"
-        if fs.exists(live):
-            fs.rename(live, old)
-        fs.rename(f"{staging}/{folder}", live)
-    fs.delete(staging)
+    swap_in(spark, staging, path, partition_col)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
@@ -122,22 +152,12 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     """Replace the partitions of the table at ``path`` that ``df`` holds.
 
     ``df`` is written partitioned to a staging folder next to the table,
-    then each written partition folder is swapped for the live one. With
-    ``only``, listed partitions that ``df`` no longer holds are removed.
-    Used on tables a job maintains itself.
+    then each written partition folder is swapped for the live one (the old
+    one is retired). With ``only``, listed partitions that ``df`` no longer
+    holds are retired too.
     """
     spark = df.sparkSession
     staging = f"{path}_staging_{uuid.uuid4().hex[:8]}"
     (df.repartition(write_tasks(spark), partition_col)
      .write.partitionBy(partition_col).parquet(staging))
-    fs = FileSystem(spark, path)
-    written = partition_folders(spark, staging, partition_col)
-    for value, folder in written.items():
-        live, old = f"{path}/{folder}", f"{staging}/_old_{folder}"
-        if fs.exists(live):
-            fs.rename(live, old)
-        fs.rename(f"{staging}/{folder}", live)
-    for value, folder in partition_folders(spark, path, partition_col).items():
-        if only is not None and value in only and value not in written:
-            fs.rename(f"{path}/{folder}", f"{staging}/_old_{folder}")
-    fs.delete(staging)
+    swap_in(spark, staging, path, partition_col, only)

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.layout import partition_folders, write_tasks
+from farebox.operators.layout import swap_in, write_tasks
 from farebox.tables import FileSystem
 
 BUCKET = "_bucket"
@@ -94,10 +94,5 @@ def merge_into(spark: SparkSession, batch: DataFrame, path: str, key: str, bucke
     staging = f"{path}_staging_{uuid.uuid4().hex[:8]}"
     (merged.repartition(write_tasks(spark), BUCKET)
      .write.partitionBy(BUCKET).parquet(staging))
-    for _, folder in partition_folders(spark, staging, BUCKET).items():
-        live, old = f"{path}/{folder}", f"{staging}/_old_{folder}"
-        if fs.exists(live):
-            fs.rename(live, old)
-        fs.rename(f"{staging}/{folder}", live)
-    fs.delete(staging)
+    swap_in(spark, staging, path, BUCKET)
     return spark.read.parquet(path).drop(BUCKET)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import merge
 from farebox.operators.cleaning import clean_trips
+from farebox.operators.layout import retire
 from farebox.operators.quality import file_month
 from farebox.schemas import SERVICES, TRIP_TABLES
 from farebox.session import fresh_dir
@@ -40,11 +41,12 @@ def export_to_lake(trips: DataFrame, service: str, lake: str) -> DataFrame:
     cleaned.write.mode("overwrite").partitionBy("_out").parquet(staging)
     fs = FileSystem(spark, lake)
     dest = f"{lake}/data/{service}"
+    run = uuid.uuid4().hex[:12]
     for d in fs.list_dirs(staging):
-        target = f"{dest}/{unquote(d.split('=', 1)[1])}.parquet"
-        if fs.exists(target):
-            fs.delete(target)
-        fs.rename(f"{staging}/{d}", target)
+        name = f"{unquote(d.split('=', 1)[1])}.parquet"
+        if fs.exists(f"{dest}/{name}"):
+            retire(fs, dest, name, run)
+        fs.rename(f"{staging}/{d}", f"{dest}/{name}")
     fs.delete(staging)
     return spark.read.parquet(f"{dest}/*.parquet")
 
