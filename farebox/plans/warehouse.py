@@ -14,6 +14,7 @@ from farebox.operators import warehouse as wh
 from farebox.schemas import GREEN, YELLOW
 from farebox.session import fresh_dir
 from farebox.sources.tables import read_trips, read_zones
+from farebox.operators.layout import write_partitioned
 from farebox.tables import FileSystem, write_parquet
 
 
@@ -39,9 +40,16 @@ def fact_trips_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_trips(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Build the trip fact table, write it, and return it read back."""
+    """Build the trip fact table, write it, and return it read back.
+
+    The table is partitioned by service and range-clustered by pickup time,
+    so the dashboard's service control prunes folders and a date range
+    skips row groups by their min/max statistics.
+    """
     path = path or fresh_dir(spark, "fact_trips")
-    return write_parquet(fact_trips_plan(spark, root), path)
+    table = write_partitioned(fact_trips_plan(spark, root), path, "service_type",
+                              ["pickup_datetime"])
+    return table.select(*wh.FACT_COLUMNS)
 
 
 def monthly_zone_revenue(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
