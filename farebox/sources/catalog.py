@@ -27,3 +27,22 @@ def external_table(spark: SparkSession, name: str, location: str, fmt: str,
     if partitioned_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name)
+
+
+def create_table_if_absent(spark: SparkSession, name: str, schema: T.StructType, location: str,
+                           fmt: str = "parquet", comments: dict[str, str] | None = None,
+                           partitioned_by: list[str] | None = None) -> bool:
+    """Register ``name`` over ``location`` unless it exists; True if created.
+
+    ``comments`` describe columns in the catalog (shown by ``DESCRIBE``).
+    """
+    if spark.catalog.tableExists(name):
+        return False
+    comments = comments or {}
+    cols = ", ".join(
+        f"`{f.name}` {f.dataType.simpleString()}"
+        + (f" COMMENT '{comments[f.name]}'" if f.name in comments else "")
+        for f in schema.fields)
+    parts = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING {fmt} {parts} LOCATION '{location}'")
+    return True

@@ -147,3 +147,18 @@ def test_parquet_type_drift(spark, tmp_path):
     schema = T.StructType([T.StructField("pu", T.LongType()), T.StructField("tag", T.StringType())])
     out = {r.tag: r.pu for r in read_parquet_unified(spark, [a, b], schema).collect()}
     assert out == {"x": 1, "y": 2, "z": None}
+
+
+def test_create_table_if_absent_with_comments(spark, tmp_path):
+    from pyspark.sql import types as T
+    from farebox.sources.catalog import create_table_if_absent
+    schema = T.StructType([T.StructField("unique_row_id", T.StringType()),
+                           T.StructField("fare_amount", T.DoubleType())])
+    name = "trips_target_for_test"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    assert create_table_if_absent(spark, name, schema, str(tmp_path / "t"),
+                                  comments={"unique_row_id": "row fingerprint"})
+    assert not create_table_if_absent(spark, name, schema, str(tmp_path / "t"))
+    described = {r.col_name: r.comment for r in spark.sql(f"DESCRIBE {name}").collect()}
+    assert described["unique_row_id"] == "row fingerprint"
+    spark.sql(f"DROP TABLE {name}")
