@@ -4,9 +4,7 @@ Each constant is computed over the raw tables registered as views under
 their own names, with the jobs' default parameters.
 """
 
-
-def _whole(col: str) -> str:
-    return f"TRY_CAST(round(TRY_CAST(trim({col}) AS DOUBLE)) AS BIGINT)"
+from farebox.plans.sql_parts import whole as _whole
 
 
 ZONE_LABELED_TRIPS_SQL = f"""

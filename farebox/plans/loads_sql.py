@@ -4,9 +4,7 @@ The fingerprint's exact value is not fixed, so the merge statements leave
 ``unique_row_id`` out; the tests check it separately.
 """
 
-
-def _whole(col: str) -> str:
-    return f"TRY_CAST(round(TRY_CAST(trim({col}) AS DOUBLE)) AS BIGINT)"
+from farebox.plans.sql_parts import whole as _whole
 
 
 LAKE_EXPORT_YELLOW_SQL = f"""

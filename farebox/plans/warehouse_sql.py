@@ -5,9 +5,7 @@ own names, what the matching job in ``farebox.plans.warehouse`` returns.
 The tests run both and compare.
 """
 
-
-def _whole(col: str) -> str:
-    return f"TRY_CAST(round(TRY_CAST(trim({col}) AS DOUBLE)) AS BIGINT)"
+from farebox.plans.sql_parts import whole as _whole
 
 
 _MONEY = "DECIMAL(38,9)"
