@@ -172,3 +172,23 @@ def vendor_trips_in_range(trips: DataFrame, pickup: str, vendor: int, first_day:
     return (trips.filter(in_dates(pickup, first_day, last_day))
             .filter(whole_number("VendorID") == vendor)
             .agg(F.count(F.lit(1)).alias("trips")))
+
+
+def in_dates_pruned(ts_col: str, date_col: str, first_day: str, last_day: str):
+    """Date range on a table partitioned by the timestamp's date.
+
+    Spark does not derive a partition filter from a predicate on the
+    timestamp, so the range is stated on both: the date column prunes
+    partition folders, the timestamp bound keeps row-group skipping.
+    """
+    dates = (F.col(date_col) >= F.lit(first_day).cast("date")) & \
+        (F.col(date_col) <= F.lit(last_day).cast("date"))
+    return dates & in_dates(ts_col, first_day, last_day)
+
+
+def vendor_trips_in_day_partitions(table: DataFrame, pickup: str, date_col: str, vendor: int,
+                                   first_day: str, last_day: str) -> DataFrame:
+    """``vendor_trips_in_range`` over a table partitioned by pickup date."""
+    return (table.filter(in_dates_pruned(pickup, date_col, first_day, last_day))
+            .filter(F.col("vendor_id") == vendor)
+            .agg(F.count(F.lit(1)).alias("trips")))

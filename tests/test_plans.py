@@ -47,3 +47,19 @@ def test_no_python_in_registered_sql_jobs(spark, small):
     for job in (adhoc.orphan_location_trips, adhoc.file_duplicate_report,
                 warehouse.borough_flow_matrix):
         assert not PYTHON_NODES.search(executed(job(spark, small)))
+
+
+def test_day_partitioned_range_prunes_folders(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+    from farebox.operators import layout
+    from farebox.operators.trips import vendor_trips_in_day_partitions
+    from farebox.plans.loads import export_to_lake
+    lake = export_to_lake(loads.read_trips(spark, small, "yellow"), "yellow", str(tmp_path / "lake"))
+    table = layout.write_partitioned(
+        lake.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")),
+        str(tmp_path / "by_day"), "pickup_date")
+    out = vendor_trips_in_day_partitions(table, "tpep_pickup_datetime", "pickup_date", 1,
+                                         "2019-06-01", "2020-08-31")
+    plan = executed(out)
+    assert re.search(r"PartitionFilters: \[[^\]]*pickup_date", plan)
+    assert out.first().trips == adhoc.vendor_trips_in_range(spark, small).first().trips
