@@ -64,32 +64,49 @@ def borough_flow_matrix(spark: SparkSession, root: str) -> DataFrame:
     return wh.borough_flow_matrix(fact_trips_plan(spark, root))
 
 
-def materialize_incremental(df: DataFrame, path: str, key: str,
-                            full_refresh: bool = False) -> DataFrame:
+def materialize_incremental(df: DataFrame, path: str, key: str, full_refresh: bool = False,
+                            bucket: str | None = None) -> DataFrame:
     """Incremental model: insert only rows whose ``key`` the table lacks.
 
     Existing rows are never rewritten; all new rows sharing a new key are
     inserted. ``full_refresh`` (or a missing table) rebuilds it from ``df``.
+    With ``bucket`` (a column of ``df`` that equal keys always share) the
+    table is partitioned by it and only the buckets ``df`` touches are read
+    for the key comparison.
     """
     spark = df.sparkSession
+    parts = [bucket] if bucket else None
     if full_refresh or not FileSystem(spark, path).exists(path):
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        (writer.partitionBy(*parts) if parts else writer).parquet(path)
+        return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    if bucket:
+        touched = [r[0] for r in df.select(bucket).distinct().collect()]
+        present = stored.filter(F.col(bucket).isin(touched)).select(key, bucket).distinct()
+        new = df.join(present, [key, bucket], "left_anti")
     else:
-        present = spark.read.parquet(path).select(key).distinct()
-        df.join(present, key, "left_anti").select(*df.columns) \
-            .write.mode("append").parquet(path)
+        new = df.join(stored.select(key).distinct(), key, "left_anti")
+    writer = new.select(*df.columns).write.mode("append")
+    (writer.partitionBy(*parts) if parts else writer).parquet(path)
     return spark.read.parquet(path)
 
 
 def incremental_fact_refresh(spark: SparkSession, root: str, path: str | None = None,
                              full_refresh: bool = False) -> DataFrame:
     """A first fact build over pickups before 2020, then an incremental run
-    that inserts the trips whose id the table does not hold yet."""
+    that inserts the trips whose id the table does not hold yet.
+
+    The table is partitioned by pickup month: a trip id fixes its pickup
+    time, so ids are compared only within the months the run touches.
+    """
     path = path or f"{fresh_dir(spark, 'incremental_fact')}/fact_trips"
-    fact = fact_trips_plan(spark, root)
+    fact = fact_trips_plan(spark, root).withColumn(
+        "pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
     first = fact.filter(F.col("pickup_datetime") < F.lit("2020-01-01").cast("timestamp_ntz"))
-    materialize_incremental(first, path, "trip_id", full_refresh=True)
-    return materialize_incremental(fact, path, "trip_id", full_refresh)
+    materialize_incremental(first, path, "trip_id", full_refresh=True, bucket="pickup_month")
+    out = materialize_incremental(fact, path, "trip_id", full_refresh, bucket="pickup_month")
+    return out.select(*wh.FACT_COLUMNS)
 
 
 def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:

@@ -41,7 +41,10 @@ def test_incremental_fact_refresh(spark, small, tmp_path):
     out = w.incremental_fact_refresh(spark, small, path)
     assert_same(out, small, sql.INCREMENTAL_FACT_REFRESH_SQL)
     n = out.count()
-    third = w.materialize_incremental(w.fact_trips_plan(spark, small), path, "trip_id")
+    from pyspark.sql import functions as F
+    fact = w.fact_trips_plan(spark, small).withColumn(
+        "pickup_month", F.date_format("pickup_datetime", "yyyy-MM"))
+    third = w.materialize_incremental(fact, path, "trip_id", bucket="pickup_month")
     assert third.count() == n
-    rebuilt = w.materialize_incremental(w.fact_trips_plan(spark, small), path, "trip_id", True)
-    assert rebuilt.count() == w.fact_trips_plan(spark, small).count()
+    rebuilt = w.materialize_incremental(fact, path, "trip_id", True, bucket="pickup_month")
+    assert rebuilt.count() == fact.count()
