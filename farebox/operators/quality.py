@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.functions import strip_gz
+from farebox.functions import strip_gz, whole_number
 from farebox.operators.joins import bounded_broadcast
 
 
@@ -164,3 +164,21 @@ def reconcile_row_counts(source: DataFrame, loaded: DataFrame, file_col: str = "
                        F.col("loaded_rows").cast("bigint"),
                        (F.col("source_rows") - F.col("loaded_rows")).cast("bigint")
                        .alias("missing_rows"))
+
+
+def speed_outliers(trips: DataFrame, pickup: str, dropoff: str, vendor: str = "VendorID",
+                   max_mph: float = 100.0) -> DataFrame:
+    """Data test: trips with a distance whose implied speed is impossible.
+
+    A trip with a positive distance fails when its drop-off is not after
+    its pickup, or when distance over duration exceeds ``max_mph``.
+    Counted per vendor and pickup month.
+    """
+    seconds = F.timestamp_diff("SECOND", F.col(pickup), F.col(dropoff))
+    mph = F.when(seconds > 0, F.col("trip_distance") * 3600 / seconds)
+    bad = (F.col("trip_distance") > 0) & ((seconds <= 0) | (mph > max_mph))
+    return (trips.filter(bad)
+            .groupBy(whole_number(vendor).alias("vendor_id"),
+                     F.date_format(pickup, "yyyy-MM").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.max("trip_distance").alias("max_trip_distance")))

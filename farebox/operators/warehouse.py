@@ -9,7 +9,7 @@ dimension is broadcast after a size check, so the fact needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,3 +168,17 @@ def borough_flow_matrix(fact: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum("total_amount").alias("total_amount"),
                  F.avg("trip_distance").cast("double").alias("avg_trip_distance")))
+
+
+def zone_revenue_rank(mart: DataFrame, top: int = 5) -> DataFrame:
+    """Top pickup zones by monthly total revenue per service, ties kept.
+
+    ``rank() <= top`` per (month, service): Spark applies the limit in each
+    task before the shuffle. Zones with no total rank last.
+    """
+    w = Window.partitionBy("revenue_month", "service_type").orderBy(
+        F.desc_nulls_last("revenue_monthly_total_amount"))
+    return (mart.select("revenue_month", "service_type", "revenue_zone",
+                        "revenue_monthly_total_amount")
+            .withColumn("rank", F.rank().over(w))
+            .filter(F.col("rank") <= top))

@@ -180,3 +180,9 @@ def mixed_type_columns(spark: SparkSession, root: str) -> DataFrame:
 def file_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
     """Per monthly yellow file: rows, repeats inside it, repeats of earlier files."""
     return quality.file_duplicate_report(_yellow(spark, root))
+
+
+def trip_speed_outliers(spark: SparkSession, root: str, max_mph: float = 100.0) -> DataFrame:
+    """Yellow trips whose implied speed is impossible, per vendor and pickup month."""
+    return quality.speed_outliers(_yellow(spark, root), YELLOW.pickup, YELLOW.dropoff,
+                                  max_mph=max_mph)

@@ -140,3 +140,12 @@ firsts AS (
 SELECT source_file, CAST(sum(n) AS BIGINT) AS rows, CAST(sum(n) - count(*) AS BIGINT) AS repeats_in_file,
   CAST(coalesce(sum(n) FILTER (WHERE first_m < m), 0) AS BIGINT) AS repeats_of_earlier
 FROM firsts GROUP BY source_file"""
+
+TRIP_SPEED_OUTLIERS_SQL = f"""
+SELECT {_whole('VendorID')} AS vendor_id, strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+  count(*) AS trips, max(trip_distance) AS max_trip_distance
+FROM yellow_trips
+WHERE trip_distance > 0 AND (
+  date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) <= 0
+  OR trip_distance * 3600 / date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) > 100)
+GROUP BY 1, 2"""

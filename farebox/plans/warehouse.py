@@ -121,3 +121,8 @@ def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None =
         raise ValueError(kind)
     df.createOrReplaceTempView(name)
     return df
+
+
+def zone_revenue_rank(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
+    """Top pickup zones by monthly total revenue per service, ties kept."""
+    return wh.zone_revenue_rank(wh.monthly_zone_revenue(fact_trips_plan(spark, root)), top)

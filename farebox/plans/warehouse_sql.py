@@ -123,3 +123,12 @@ first_run AS (SELECT * FROM fact WHERE pickup_datetime < TIMESTAMP '2020-01-01')
 SELECT * FROM first_run
 UNION ALL
 SELECT * FROM fact WHERE trip_id NOT IN (SELECT trip_id FROM first_run)"""
+
+ZONE_REVENUE_RANK_SQL = f"""
+WITH mart AS ({MONTHLY_ZONE_REVENUE_SQL}),
+ranked AS (
+  SELECT revenue_month, service_type, revenue_zone, revenue_monthly_total_amount,
+    rank() OVER (PARTITION BY revenue_month, service_type
+                 ORDER BY revenue_monthly_total_amount DESC NULLS LAST) AS rank
+  FROM mart)
+SELECT * FROM ranked WHERE rank <= 5"""

@@ -69,3 +69,8 @@ def test_join_keys_in_where_or_on_give_same_rows(spark, small):
     assert on.exceptAll(where).count() == 0 and where.exceptAll(on).count() == 0
     plan = where._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+
+
+def test_trip_speed_outliers_match_sql(spark, medium):
+    from farebox.plans import adhoc
+    assert_same(adhoc.trip_speed_outliers(spark, medium), medium, sql.TRIP_SPEED_OUTLIERS_SQL)

@@ -48,3 +48,7 @@ def test_incremental_fact_refresh(spark, small, tmp_path):
     assert third.count() == n
     rebuilt = w.materialize_incremental(fact, path, "trip_id", True, bucket="pickup_month")
     assert rebuilt.count() == fact.count()
+
+
+def test_zone_revenue_rank_matches_sql(spark, small):
+    assert_same(w.zone_revenue_rank(spark, small), small, sql.ZONE_REVENUE_RANK_SQL)
