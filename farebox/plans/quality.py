@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from farebox.operators import quality as q
 from farebox.operators import warehouse as wh
+from farebox.operators.layout import write_partitioned
+from farebox.plans.loads import month_backfill
 from farebox.plans.warehouse import fact_trips_plan, stg_green_trips, stg_yellow_trips
 from farebox.session import fresh_dir
 from farebox.sources.tables import read_trips, read_zones
@@ -52,7 +54,6 @@ def orphan_zone_references(spark: SparkSession, root: str) -> DataFrame:
 
 def file_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rows per green source file against rows the backfilled table holds from it."""
-    from farebox.plans.loads import month_backfill
     loaded = month_backfill(spark, root)
     return q.reconcile_row_counts(read_trips(spark, root, "green"), loaded)
 
@@ -136,7 +137,8 @@ def warehouse_build(spark: SparkSession, root: str, environment: str = "dev",
     fact = None
     if not staging_error:
         dim = write_parquet(wh.dim_zones(seed), f"{schema_dir}/dim_zones")
-        fact = write_parquet(wh.fact_trips(green, yellow, dim), f"{schema_dir}/fact_trips")
+        fact = write_partitioned(wh.fact_trips(green, yellow, dim), f"{schema_dir}/fact_trips",
+                                 "service_type", ["pickup_datetime"]).select(*wh.FACT_COLUMNS)
     fact_error = run(fact, model_tests("fact_trips",
                                        ("pickup_location_id", "dropoff_location_id")))
     if fact is not None and not fact_error:

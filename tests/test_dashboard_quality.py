@@ -39,3 +39,19 @@ def test_warehouse_build_gates_on_errors(spark, small, tmp_path):
     for r in rows:
         if r.failures is not None:
             assert (r.status == "pass") == (r.failures == 0)
+
+
+def test_warehouse_build_without_orphans_builds_everything(spark, small, tmp_path):
+    # Zones made up to cover every staged id, so no relationship test errors.
+    from pyspark.sql import functions as F
+    zones = spark.range(0, 100000).select(F.col("id").alias("locationid"),
+                                          F.lit("Manhattan").alias("borough"),
+                                          F.concat(F.lit("z"), F.col("id")).alias("zone"),
+                                          F.lit("Boro Zone").alias("service_zone"))
+    root = tmp_path / "tables"
+    for name in ("green_trips", "yellow_trips"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(str(root / f"{name}.parquet"))
+    zones.write.parquet(str(root / "taxi_zones.parquet"))
+    rows = q.warehouse_build(spark, str(root), environment="prod", base=str(tmp_path / "wh")).collect()
+    assert not [r for r in rows if r.status in ("error", "skipped")]
+    assert (tmp_path / "wh" / "prod" / "dm_monthly_zone_revenue").exists()
