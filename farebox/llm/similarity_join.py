@@ -36,8 +36,8 @@ from farebox.tables import write_parquet
 MIN_PERCENT = 75
 KEYS = 32
 PART = 2048
-# Ids of documents with possible partners are broadcast up to this number (8 bytes each).
-BROADCAST_IDS = 2_000_000
+# Short rows of ids are broadcast up to this number, about 50 MB; beyond it they are shuffled.
+BROADCAST_IDS = 1_000_000
 
 
 def _points(text: Column) -> Column:
@@ -105,8 +105,9 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, part: int = P
     shared = keys.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("size"), F.min("node").alias("low"), F.max("node").alias("high"),
         F.bit_xor(F.xxhash64("node")).alias("who")).filter("size > 1")
-    buckets = shared.groupBy("size", "low", "high", "who").agg(F.min("bucket").alias("bucket"))
-    members = write_parquet(keys.join(buckets, "bucket").select("bucket", "size", "low", "high", "node"),
+    buckets = write_parquet(
+        shared.groupBy("size", "low", "high", "who").agg(F.min("bucket").alias("bucket")), f"{folder}/buckets")
+    members = write_parquet(keys.join(bounded_broadcast(buckets, BROADCAST_IDS), "bucket").select("bucket", "size", "low", "high", "node"),
                             f"{folder}/members")
 
     busy = bounded_broadcast(members.select(F.col("node").alias("doc_id")).distinct(), BROADCAST_IDS)
@@ -118,9 +119,11 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, part: int = P
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     everywhere = F.sequence(F.lit(0), parts - 1)
     pivot = F.col("node").isin(F.col("low"), F.col("high"))
-    dealt = members.select("bucket", "node", F.explode(
-        F.when(pivot, everywhere).otherwise(F.array(own))).alias("part"), F.col("node").alias("label"))
-    links = write_parquet(_search(dealt.join(sets, "node"), percent), f"{folder}/links")
+    dealt = write_parquet(members.select("bucket", "node", F.explode(
+        F.when(pivot, everywhere).otherwise(F.array(own))).alias("part"), F.col("node").alias("label")),
+        f"{folder}/dealt")
+    links = write_parquet(_search(sets.join(bounded_broadcast(dealt, BROADCAST_IDS), "node"), percent),
+                          f"{folder}/links")
 
     large = members.filter(F.col("size") > part)
     if not large.isEmpty():
