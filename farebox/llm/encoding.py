@@ -16,15 +16,20 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 AT_WHITE_SPACE = "at white space"
 BEFORE_SPACE = "before space"
 
-# Pieces a worker remembers, about 100 MB; it then starts afresh.
-REMEMBERED = 400_000
+# Pieces a worker remembers, about 150 MB; it then starts afresh.
+REMEMBERED = 800_000
+# Words encoded as one text.
+ROW = 1000
 
 # A space before a byte that can't begin a white-space character.
 _SPACE = re.compile(rb" (?=[!-~\xc3-\xe0\xe4-\xf4])")
+# Marks the first piece of a text, which no space leads; never part of UTF-8.
+_FIRST = b"\xff"
 
 
 class PieceEncoder:
@@ -41,41 +46,56 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._known: dict = {}
+        self._known: dict[bytes, int] = {}
         self._lengths = np.empty(0, np.int64)
         self._ids = np.empty(0, np.int32)
 
-    def _learn(self, pieces: set) -> None:
-        """Encode pieces not met before. A tuple marks the first piece of a text."""
+    def _learn(self, pieces: list[bytes]) -> None:
+        """Encode pieces not met before."""
         new = [p for p in pieces if p not in self._known]
-        if not new:
-            return
-        space = b" " if self._leading else b""
-        found = self._tokenizer.encode_batch_fast(
-            [(p[0] if type(p) is tuple else space + p).decode("utf-8", "replace") for p in new],
-            add_special_tokens=False)
-        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-        ids = [np.array(e.ids, np.int32) for e in found]
-        self._lengths = np.concatenate([self._lengths, [len(x) for x in ids]]).astype(np.int64)
+        first = [p[:1] == _FIRST for p in new]
+        texts = [p[f:].decode("utf-8", "replace") for p, f in zip(new, first)]
+        # Words go to the tokenizer in long rows; the offsets of their tokens tell them apart.
+        rows, alone = [], []
+        for i, text in enumerate(texts):
+            (alone if first[i] or not text or text.strip() != text else rows).append(i)
+        rows = [rows[i:i + ROW] for i in range(0, len(rows), ROW)]
+        lengths, ids = [], []
+        for own, found in zip(rows, self._tokenizer.encode_batch(
+                [" " + " ".join([texts[i] for i in own]) for own in rows], add_special_tokens=False)):
+            starts = np.cumsum([0] + [len(texts[i]) + 1 for i in own])
+            at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            lengths.append(np.diff(np.searchsorted(at, starts)))
+            ids.append(np.array(found.ids, np.int32))
+        space = " " if self._leading else ""
+        for found in self._tokenizer.encode_batch_fast(
+                [texts[i] if first[i] else space + texts[i] for i in alone], add_special_tokens=False):
+            lengths.append(np.array([len(found.ids)]))
+            ids.append(np.array(found.ids, np.int32))
+        order = [new[i] for own in [*rows, alone] for i in own]
+        self._known.update(zip(order, range(len(self._known), len(self._known) + len(order))))
+        self._lengths = np.concatenate([self._lengths, *lengths]).astype(np.int64)
         self._ids = np.concatenate([self._ids, *ids])
 
     def pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of each text's pieces in one row, and where each text's begin (one more at the end)."""
         if len(self._known) > REMEMBERED:
             self._forget()
-        order: list = []
+        order: list[bytes] = []
         begins = [0]
         for text in texts:
             if self._leading:
                 own = _SPACE.split(text)
-                own[0] = (own[0],)
+                own[0] = _FIRST + own[0]
             else:
                 own = text.split()
             order += own
             begins.append(len(order))
-        self._learn(set(order))
-        return (np.fromiter(map(self._known.__getitem__, order), np.int64, len(order)),
-                np.array(begins, np.int64))
+        distinct = pa.array(order, pa.large_binary()).dictionary_encode()
+        words = distinct.dictionary.to_pylist()
+        self._learn(words)
+        numbers = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+        return numbers[distinct.indices.to_numpy(zero_copy_only=False)], np.array(begins, np.int64)
 
     def lengths(self, texts: list[bytes]) -> np.ndarray:
         """Number of tokens of each text."""

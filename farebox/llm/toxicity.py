@@ -45,13 +45,13 @@ _EDGES = b".,;:!?\"'()[]{}<>*_-#$%&|"
 
 def grams(word: bytes) -> list[int]:
     """Slots of a lower-case word's letter sequences, its edges marked."""
-    word = b"<" + word.strip(_EDGES).decode("utf-8", "replace").lower().encode() + b">"
+    word = b"<" + word.strip(_EDGES) + b">"
     return list({zlib.crc32(word[i:i + GRAM]) % SLOTS for i in range(max(len(word) - GRAM, 0) + 1)})
 
 
 def _words(part: pa.Array) -> tuple[list[bytes], list[np.ndarray]]:
     """The distinct words of a slice and, per text, the numbers of its own."""
-    words = pc.ascii_split_whitespace(pc.ascii_lower(part.cast(pa.large_string(), safe=False)))
+    words = pc.ascii_split_whitespace(pc.utf8_lower(part.cast(pa.large_string(), safe=False)))
     ends = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))])
     flat = words.flatten().dictionary_encode()
     ids = flat.indices.to_numpy(zero_copy_only=False)
@@ -64,15 +64,12 @@ class ToxicityModel:
     """Weights by slot; a text's score is the logistic of their sum over its distinct words."""
 
     bias: float
-    slots: np.ndarray
-    weights: np.ndarray
-    _known: dict = field(default_factory=dict, repr=False)
+    weights: dict[int, float]
+    _known: dict[bytes, float] = field(default_factory=dict, repr=False)
 
     def word(self, word: bytes) -> float:
         """Summed weight of a word's letter sequences."""
-        at = np.searchsorted(self.slots, own := np.array(grams(word)))
-        at[at == len(self.slots)] = 0
-        return float(self.weights[at][self.slots[at] == own].sum()) if len(self.slots) else 0.0
+        return sum(self.weights.get(g, 0.0) for g in grams(word))
 
     def scores(self, column: pa.Array) -> np.ndarray:
         out = []
@@ -118,11 +115,12 @@ def _examples(rows: DataFrame, slots: np.ndarray, terms: dict[bytes, bytes]) ->
             found = []
             for w in own:
                 if w not in known:
-                    known[w] = [g for g in grams(w) if slots[min(np.searchsorted(slots, g), len(slots) - 1)] == g]
+                    known[w] = [g for g in grams(w) if g in used]
                 found += known[w]
             return found
 
         known: dict = {}
+        used = set(slots.tolist())
         for batch in batches:
             plain, swapped = [], []
             for part in slices(texts(batch.column("text"))):
@@ -169,7 +167,7 @@ def train(docs: DataFrame, labels: DataFrame, identity_terms: list[list[str]] =
     share = (toxic.sum() + 0.5) / (len(toxic) + 1)
     bias = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
-        return ToxicityModel(bias, slots, np.zeros(len(slots)))
+        return ToxicityModel(bias, {})
     return _fit(toxic, examples.column("plain").to_pylist(), examples.column("swapped").to_pylist(),
                 slots, bias, penalty)
 
@@ -202,7 +200,7 @@ def _fit(toxic: np.ndarray, plain: list, swapped: list, slots: np.ndarray, bias:
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.999 * spread + 0.001 * slope ** 2
         w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
-    return ToxicityModel(float(w[-1]), slots, w[:-1])
+    return ToxicityModel(float(w[-1]), dict(zip(slots.tolist(), w[:-1].tolist())))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
