@@ -15,25 +15,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 
-SLICE_BYTES = 4 << 20
-
-
-def texts(column: pa.Array) -> pa.Array:
-    """The column as UTF-8 bytes with NULL as an empty text."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    return pc.fill_null(column.cast(pa.large_binary()), b"")
+SLICE_BYTES = 1 << 20
 
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """``column`` in order, in slices of about ``limit`` bytes and one text at least."""
-    ends = np.cumsum(pc.binary_length(column).to_numpy(zero_copy_only=False))
+    """``column`` in order as UTF-8 bytes, in slices of about ``limit`` bytes and one text at least.
+
+    NULL becomes an empty text.
+    """
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(column):
         before = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
-        yield column.slice(start, stop - start)
+        part = pc.fill_null(column.slice(start, stop - start).cast(pa.large_binary()), b"")
+        # Copied, since pyarrow's ascii_lower misreads an array that begins inside a shared buffer.
+        yield pa.concat_arrays([part, part.slice(0, 0)])
         start = stop
+    # Workers stay for later tasks; what this one no longer needs goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def store(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:

@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import slices, texts
+from farebox.llm.batches import slices
 
 # From this many bytes on: lowest and highest ratio of raw to packed size.
 BANDS = [
@@ -89,7 +89,7 @@ def quality(text: Column) -> Column:
     def judge(column: pa.Array) -> pa.Array:
         pack = zstandard.ZstdCompressor(level=3).compress
         rows = []
-        for part in slices(texts(column)):
+        for part in slices(column):
             words = pc.ascii_split_whitespace(part.cast(pa.large_string(), safe=False))
             flat = words.flatten().dictionary_encode()
             ids = flat.indices.to_numpy(zero_copy_only=False).astype(np.int64)

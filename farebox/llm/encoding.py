@@ -21,8 +21,8 @@ import pyarrow as pa
 AT_WHITE_SPACE = "at white space"
 BEFORE_SPACE = "before space"
 
-# Pieces a worker remembers, about 150 MB; it then starts afresh.
-REMEMBERED = 800_000
+# Pieces a worker remembers, about 100 MB; it then starts afresh.
+REMEMBERED = 500_000
 # Words encoded as one text.
 ROW = 1000
 
@@ -43,6 +43,12 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._leading = boundary == BEFORE_SPACE
+        if self._leading:
+            # Byte-level tokens spell a character per byte; added tokens stand as they are.
+            tokens = {i: len(t) for t, i in self._tokenizer.get_vocab(with_added_tokens=False).items()}
+            tokens |= {i: len(t.content.encode()) for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+            self._bytes = np.zeros(max(tokens) + 1, np.int64)
+            self._bytes[list(tokens)] = list(tokens.values())
         self._forget()
 
     def _forget(self) -> None:
@@ -55,18 +61,23 @@ class PieceEncoder:
         new = [p for p in pieces if p not in self._known]
         first = [p[:1] == _FIRST for p in new]
         texts = [p[f:].decode("utf-8", "replace") for p, f in zip(new, first)]
-        # Words go to the tokenizer in long rows; the offsets of their tokens tell them apart.
+        # Words go to the tokenizer in long rows; where their tokens begin tells them apart.
         rows, alone = [], []
         for i, text in enumerate(texts):
             (alone if first[i] or not text or text.strip() != text else rows).append(i)
         rows = [rows[i:i + ROW] for i in range(0, len(rows), ROW)]
         lengths, ids = [], []
-        for own, found in zip(rows, self._tokenizer.encode_batch(
+        encode = self._tokenizer.encode_batch_fast if self._leading else self._tokenizer.encode_batch
+        for own, found in zip(rows, encode(
                 [" " + " ".join([texts[i] for i in own]) for own in rows], add_special_tokens=False)):
-            starts = np.cumsum([0] + [len(texts[i]) + 1 for i in own])
-            at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
-            lengths.append(np.diff(np.searchsorted(at, starts)))
             ids.append(np.array(found.ids, np.int32))
+            if self._leading:
+                starts = np.cumsum([0] + [len(new[i]) + 1 for i in own])
+                at = np.cumsum(self._bytes[ids[-1]]) - self._bytes[ids[-1]]
+            else:
+                starts = np.cumsum([0] + [len(texts[i]) + 1 for i in own])
+                at = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
+            lengths.append(np.diff(np.searchsorted(at, starts)))
         space = " " if self._leading else ""
         for found in self._tokenizer.encode_batch_fast(
                 [texts[i] if first[i] else space + texts[i] for i in alone], add_special_tokens=False):
@@ -115,16 +126,6 @@ class PieceEncoder:
         sums = np.concatenate([[0], np.cumsum(self._lengths[order])])
         return self._gather(order), sums[begins[1:]] - sums[begins[:-1]]
 
-    def counts(self, texts: list[bytes], size: int) -> np.ndarray:
-        """How often each id below ``size`` occurs in the texts."""
-        times = np.bincount(self.pieces(texts)[0], minlength=len(self._known))
-        each = np.repeat(times, self._lengths)
-        return np.bincount(self._ids, weights=each, minlength=size).astype(np.int64)
-
-    @property
-    def vocabulary_size(self) -> int:
-        return self._tokenizer.get_vocab_size(with_added_tokens=True)
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str, boundary: str) -> PieceEncoder:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import slices, texts
+from farebox.llm.batches import slices
 
 ASSIGN = re.compile(r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -91,7 +91,7 @@ def secret_spans(text: Column) -> Column:
     def scan(column: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
         return pa.array([[{"kind": k, "start": a, "stop": b} for a, k, b in find_secrets(t.decode())]
-                         for part in slices(texts(column)) for t in part.to_pylist()], kind)
+                         for part in slices(column) for t in part.to_pylist()], kind)
 
     return scan(text)
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import slices, texts
+from farebox.llm.batches import slices
 from farebox.llm.components import components
 from farebox.llm.count_tree import spanning_links
 from farebox.llm.shingles import shingle_sets
@@ -45,7 +45,7 @@ def _points(text: Column) -> Column:
     @F.arrow_udf("n long, copy binary, keys array<long>")
     def point(column: pa.Array) -> pa.Array:
         sizes, copies, keys = [], [], []
-        for part in slices(texts(column)):
+        for part in slices(column):
             for own in shingle_sets(part):
                 sizes.append(len(own))
                 copies.append(xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None)
@@ -64,7 +64,7 @@ def _sets(text: Column) -> Column:
     """The shingle set as bytes."""
     @F.arrow_udf("binary")
     def members(column: pa.Array) -> pa.Array:
-        return pa.array([own.tobytes() for part in slices(texts(column)) for own in shingle_sets(part)], pa.binary())
+        return pa.array([own.tobytes() for part in slices(column) for own in shingle_sets(part)], pa.binary())
 
     return members(text)
 

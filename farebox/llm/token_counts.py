@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import slices, texts
+from farebox.llm.batches import slices
 from farebox.llm.encoding import AT_WHITE_SPACE, encoder
 
 
@@ -26,7 +26,7 @@ def token_count(text: Column, tokenizer_path: str, boundary: str = AT_WHITE_SPAC
     @F.arrow_udf("long")
     def count(column: pa.Array) -> pa.Array:
         lengths = encoder(tokenizer_path, boundary).lengths
-        return pa.array([int(n) for part in slices(texts(column))
+        return pa.array([int(n) for part in slices(column)
                          for n in lengths(part.to_pylist())], pa.int64())
 
     return count(text)

@@ -1,12 +1,14 @@
 """Token ids in binary files: frequent tokens get small numbers, small numbers take few bytes.
 
-Ids are ranked by how often the corpus uses them. A rank takes one to four
-bytes; two bits in a separate run of control bytes say how many, four ranks
-to a control byte. A reader expands a whole block with one table lookup.
-
-A file is a row of blocks, each of whole documents: number of ranks and of
-data bytes (two little-endian 32-bit numbers), control bytes, data bytes.
-The index says where each document lies.
+A file is a row of blocks, each of whole documents. A block ranks its ids by
+how often it uses them. A rank takes one to four bytes; two bits in a
+separate run of control bytes say how many, four ranks to a control byte. A
+reader expands a whole block with one table lookup.
+
+A block holds, all little-endian: three 32-bit numbers (its ids, its
+distinct ids, its data bytes), the distinct ids from the most frequent on in
+32 bits each, the control bytes and the data bytes. The index says where
+each document lies.
 """
 
 from __future__ import annotations
@@ -20,12 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import slices, store, texts
+from farebox.llm.batches import slices, store
 from farebox.llm.encoding import BEFORE_SPACE, encoder
 from farebox.session import fresh_dir
 from farebox.tables import write_parquet
 
 INDEX = "doc_id long, shard int, file string, block long, first long, n_tokens long"
+# Text in a block.
+BLOCK_BYTES = 4 << 20
+
 DECODED = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 # By control byte: which of 4 x 4 bytes are in the data.
@@ -33,63 +38,38 @@ PRESENT = np.array([[byte <= (control >> 2 * i & 3) for i in range(4) for byte i
                     for control in range(256)])
 
 
-def pack(ranks: np.ndarray) -> bytes:
-    """A block of ranks."""
-    ranks = ranks.astype("<u4")
-    codes = ((ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)).astype(np.uint8)
-    codes = np.concatenate([codes, np.zeros(-len(codes) % 4, np.uint8)]).reshape(-1, 4)
-    control = codes[:, 0] | codes[:, 1] << 2 | codes[:, 2] << 4 | codes[:, 3] << 6
-    padded = np.concatenate([ranks, np.zeros(-len(ranks) % 4, "<u4")])
-    data = padded.view(np.uint8)[PRESENT[control].reshape(-1)]
-    return np.array([len(ranks), len(data)], "<u4").tobytes() + control.tobytes() + data.tobytes()
+def pack(ids: np.ndarray) -> bytes:
+    """A block of token ids."""
+    times = np.bincount(ids)
+    by_rank = np.argsort(-times, kind="stable")[:np.count_nonzero(times)]
+    rank = np.zeros(len(times), "<u4")
+    rank[by_rank] = np.arange(len(by_rank))
+    ranks = np.concatenate([rank[ids], np.zeros(-len(ids) % 4, "<u4")])
+    more = ((ranks >= 1 << 8).astype(np.uint8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)).reshape(-1, 4)
+    control = (more[:, 0] | more[:, 1] << 2 | more[:, 2] << 4 | more[:, 3] << 6).astype(np.uint8)
+    data = ranks.view(np.uint8)[PRESENT[control].reshape(-1)]
+    head = np.array([len(ids), len(by_rank), len(data)], "<u4")
+    return b"".join(x.tobytes() for x in (head, by_rank.astype("<u4"), control, data))
 
 
 def unpack(source) -> np.ndarray:
-    """The ranks of the block at the position of an open file."""
-    n, size = np.frombuffer(source.read(8), "<u4")
-    control = np.frombuffer(source.read(int(n + 3) // 4), np.uint8)
+    """The token ids of the block at the position of an open file."""
+    n, distinct, size = map(int, np.frombuffer(source.read(12), "<u4"))
+    by_rank = np.frombuffer(source.read(4 * distinct), "<u4")
+    control = np.frombuffer(source.read((n + 3) // 4), np.uint8)
     out = np.zeros(len(control) * 16, np.uint8)
-    out[PRESENT[control].reshape(-1)] = np.frombuffer(source.read(int(size)), np.uint8)
-    return out.view("<u4")[:n]
-
-
-def token_frequencies(docs: DataFrame, tokenizer_path: str, boundary: str = BEFORE_SPACE) -> DataFrame:
-    """How often all texts use each token id: (``id``, ``times``), at most a row per vocabulary entry."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer_path, boundary)
-        times = np.zeros(own.vocabulary_size, np.int64)
-        for batch in batches:
-            for part in slices(texts(batch.column(0))):
-                times += own.counts(part.to_pylist(), len(times))
-        used = np.flatnonzero(times)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times[used])], ["id", "times"])
-
-    return (docs.select("text").mapInArrow(count, "id long, times long")
-            .groupBy("id").agg(F.sum("times").alias("times")))
-
-
-def rank_ids(frequencies: DataFrame, end_id: int) -> np.ndarray:
-    """Token ids from the most to the least frequent, ``end_id`` first. As long as the vocabulary in use."""
-    rows = frequencies.filter(F.col("id") != end_id).collect()
-    return np.array([end_id] + [r["id"] for r in sorted(rows, key=lambda r: (-r["times"], r["id"]))], np.int64)
+    out[PRESENT[control].reshape(-1)] = np.frombuffer(source.read(size), np.uint8)
+    return by_rank[out.view("<u4")[:n]]
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int,
-                      boundary: str = BEFORE_SPACE) -> tuple[DataFrame, np.ndarray]:
+                      boundary: str = BEFORE_SPACE) -> DataFrame:
     """Encode whole texts (``doc_id``, ``text``) into files in ascending id order.
 
     NULL texts count as empty; every document ends with ``end_id``. Returns
-    the index and the ids by rank, which also lie in ``folder``. All
-    executors must share the folder; files the index doesn't name are left
-    from lost tasks.
+    the index, which also lies in ``folder``. All executors must share the
+    folder; files the index doesn't name are left from lost tasks.
     """
-    spark = docs.sparkSession
-    ids = rank_ids(token_frequencies(docs, tokenizer_path, boundary), end_id)
-    write_parquet(spark.createDataFrame(enumerate(ids.tolist()), "rank long, id long").coalesce(1),
-                  f"{folder}/ranks")
-    ranks = np.zeros(ids.max() + 1, np.int64)
-    ranks[ids] = np.arange(len(ids))
-
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = store(f"{folder}/tokens")
         files.create_dir(root)
@@ -98,11 +78,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:
                 at = 0
-                for part in slices(texts(batch.column("text"))):
+                for part in slices(batch.column("text"), BLOCK_BYTES):
                     found, counts = own.ids(part.to_pylist())
                     ends = np.cumsum(counts)
                     # The end id goes behind each document.
-                    packed = pack(ranks[np.insert(found, ends, end_id)])
+                    packed = pack(np.insert(found, ends, end_id))
                     out.write(packed)
                     n = len(part)
                     yield pa.RecordBatch.from_arrays(
@@ -116,10 +96,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
                .withColumn("shard", F.spark_partition_id()))
-    return write_parquet(ordered.mapInArrow(write, INDEX), f"{folder}/index"), ids
+    return write_parquet(ordered.mapInArrow(write, INDEX), f"{folder}/index")
 
 
-def read_token_files(index: DataFrame, folder: str, ids: np.ndarray) -> DataFrame:
+def read_token_files(index: DataFrame, folder: str) -> DataFrame:
     """Per document, from the files: its place in the corpus, token count and the checksum of its ids.
 
     ``start`` is the number of ids before the document, ``ids_crc32`` the
@@ -144,7 +124,7 @@ def read_token_files(index: DataFrame, folder: str, ids: np.ndarray) -> DataFram
                     if at is None or name != at[0]:
                         source = files.open_input_file(f"{root}/{name}")
                     source.seek(block)
-                    found, at = ids[unpack(source)].astype("<u4"), (name, block)
+                    found, at = unpack(source), (name, block)
                 sums.append(zlib.crc32(found[first:first + n]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(np.add(rows["start"], rows["first"], dtype=np.int64)),
@@ -159,5 +139,4 @@ def read_token_files(index: DataFrame, folder: str, ids: np.ndarray) -> DataFram
 def token_files(docs: DataFrame, tokenizer_path: str, end_id: int, boundary: str = BEFORE_SPACE) -> DataFrame:
     """Documents encoded into token files in the session's work folder, and what these hold."""
     folder = fresh_dir(docs.sparkSession, "tokens")
-    index, ids = write_token_files(docs, folder, tokenizer_path, end_id, boundary)
-    return read_token_files(index, folder, ids)
+    return read_token_files(write_token_files(docs, folder, tokenizer_path, end_id, boundary), folder)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.batches import slices, texts
+from farebox.llm.batches import slices
 from farebox.operators.joins import bounded_broadcast
 
 # Labelled texts that training reads at most, those with the lowest hash of their id.
@@ -73,7 +73,7 @@ class ToxicityModel:
 
     def scores(self, column: pa.Array) -> np.ndarray:
         out = []
-        for part in slices(texts(column)):
+        for part in slices(column):
             words, own = _words(part)
             if len(self._known) > 1_000_000:
                 self._known.clear()
@@ -91,7 +91,7 @@ def _gram_counts(rows: DataFrame) -> DataFrame:
         times = np.zeros((2, SLOTS), np.int32)
         for batch in batches:
             toxic = batch.column("toxic").to_pylist()
-            for part in slices(texts(batch.column("text"))):
+            for part in slices(batch.column("text")):
                 words, own = _words(part)
                 slots = [np.array(grams(w)) for w in words]
                 for x in own:
@@ -123,7 +123,7 @@ def _examples(rows: DataFrame, slots: np.ndarray, terms: dict[bytes, bytes]) ->
         used = set(slots.tolist())
         for batch in batches:
             plain, swapped = [], []
-            for part in slices(texts(batch.column("text"))):
+            for part in slices(batch.column("text")):
                 words, own = _words(part)
                 for x in own:
                     mine = [words[i] for i in x]
