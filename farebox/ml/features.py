@@ -8,7 +8,7 @@ accuracy setting rather than by the row count.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import (Bucketizer, CountVectorizer, OneHotEncoder, QuantileDiscretizer,
+from pyspark.ml.feature import (Bucketizer, CountVectorizer, OneHotEncoder,
                                 StringIndexer)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -117,7 +117,7 @@ def charges_applied(trips: DataFrame) -> DataFrame:
 def multi_hot(arrays: DataFrame, column: str = "charges") -> DataFrame:
     """Multi-hot vector of an array-of-text column (one slot per distinct value)."""
     model = CountVectorizer(inputCol=column, outputCol=f"{column}_multi_hot", binary=True,
-                            minDF=1.0).fit(arrays)
+                            minDF=1.0, vocabSize=2**31 - 1).fit(arrays)
     return model.transform(arrays)
 
 
@@ -145,14 +145,17 @@ def bucketize(features: DataFrame, column: str = "trip_distance",
 
 def quantile_bucketize(features: DataFrame, column: str = "trip_distance",
                        buckets: int = 4, relative_error: float = 0.001) -> DataFrame:
-    """Buckets 1..n of roughly equal size, boundaries from the whole table."""
-    q = QuantileDiscretizer(numBuckets=buckets, inputCol="_x", outputCol="_bucket",
-                            relativeError=relative_error, handleInvalid="keep")
-    rows = features.select(column, F.col(column).cast("double").alias("_x"))
-    model = q.fit(rows.filter(F.col("_x").isNotNull()))
-    out = model.transform(rows.fillna(float("nan"), subset=["_x"]))
-    return out.select(column, F.when(F.col(column).isNotNull(),
-                                     (F.col("_bucket") + 1).cast("int")).alias("bucket"))
+    """Buckets 1..n of roughly equal size, boundaries from the whole table.
+
+    A boundary opens the higher bucket. Where one value spans several
+    boundaries, the buckets between them stay empty and the others keep
+    their numbers. NULL has no bucket.
+    """
+    x = F.col(column).cast("double")
+    bounds = features.select(x.alias("_x")).approxQuantile(
+        "_x", [i / buckets for i in range(1, buckets)], relative_error)
+    bucket = sum((F.when(x >= b, 1).otherwise(0) for b in bounds), F.lit(1))
+    return features.select(column, F.when(x.isNotNull(), bucket).cast("int").alias("bucket"))
 
 
 EVAL_PER_MILLE = 200

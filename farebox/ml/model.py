@@ -22,10 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.ml.features import CATEGORICAL, LABEL, NULL_CATEGORY, NUMERIC
+from farebox.session import fresh_dir
+from farebox.tables import write_parquet
 
 PREDICTION = "predicted_tip_amount"
 INTERCEPT = "__INTERCEPT__"
-MEDIAN_ACCURACY = 1_000_000
+# Values that are sorted at once when looking for a median.
+SORTED_VALUES = 100_000
 
 
 def pipeline(reg_param: float = 0.0, elastic_net: float = 0.0) -> Pipeline:
@@ -104,13 +107,35 @@ def weights_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, category string, weight double")
 
 
+def nth_smallest(values: DataFrame, n: int, most: int = SORTED_VALUES) -> float:
+    """The value with ``n`` values before it in a one-column table of doubles, exact at any size.
+
+    Each pass counts values in 1,024 equal ranges and goes on with the one
+    that holds the wanted value, until few enough are left to sort.
+    """
+    x = F.col(values.columns[0])
+    while True:
+        low, high, count = values.agg(F.min(x), F.max(x), F.count(x)).first()
+        if low == high:
+            return low
+        if count <= most:
+            return sorted(r[0] for r in values.collect())[n]
+        slot = F.least(F.floor((x - low) / F.lit((high - low) / 1024)), F.lit(1023))
+        for at, rows in sorted(map(tuple, values.groupBy(slot).count().collect())):
+            if n < rows:
+                values = values.filter(slot == at)
+                break
+            n -= rows
+
+
 def metrics(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION) -> DataFrame:
     """MAE, MSE, MSLE, median absolute error, R2 and explained variance.
 
-    One aggregate for the means, one for the median: the median absolute
-    error is the middle element (mean of the two middle ones for an even
-    count), read from a percentile sketch accurate to under one rank.
+    Labels and predictions are written once, so the passes over them don't
+    score again. The median is exact: the middle absolute error, or the mean
+    of the two middle ones.
     """
+    scored = write_parquet(scored.select(label, prediction), fresh_dir(scored.sparkSession, "scored"))
     y, p = F.col(label), F.col(prediction)
     err = y - p
     base = scored.agg(
@@ -118,17 +143,16 @@ def metrics(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION)
         F.avg(err * err).alias("mse"),
         F.avg(F.pow(F.log1p(F.greatest(y, F.lit(0.0))) - F.log1p(F.greatest(p, F.lit(0.0))), 2))
         .alias("msle"),
-        F.sum(err * err).alias("sse"), F.avg(y).alias("ybar"),
+        F.sum(err * err).alias("sse"),
         F.var_pop(err).alias("var_err"), F.var_pop(y).alias("var_y")).first()
     n = base["n"]
     if n == 0:
         median = None
     else:
-        lo, hi = (n - 1) // 2, n // 2
-        probs = [(lo + 0.5) / n, (hi + 0.5) / n]
-        mid = scored.agg(F.percentile_approx(F.abs(err), probs, MEDIAN_ACCURACY)).first()[0]
-        median = (mid[0] + mid[1]) / 2
-    sst = scored.agg(F.sum(F.pow(y - F.lit(base["ybar"]), 2))).first()[0] if n else None
+        errors = scored.select(F.abs(err).cast("double"))
+        middle = nth_smallest(errors, n // 2)
+        median = middle if n % 2 else (nth_smallest(errors, n // 2 - 1) + middle) / 2
+    sst = base["var_y"] * n if n else None
     r2 = 1 - base["sse"] / sst if sst else None
     ev = 1 - base["var_err"] / base["var_y"] if base["var_y"] else None
     spark = scored.sparkSession

@@ -65,3 +65,20 @@ def test_tune_has_one_optimal_trial(spark, small):
     assert len(rows) == 5 and sum(r.is_optimal for r in rows) == 1
     best = min(rows, key=lambda r: (r.eval_loss, r.trial_id))
     assert best.is_optimal
+
+
+def test_median_is_exact_at_any_size(spark):
+    from farebox.ml.model import nth_smallest
+
+    values = [((i * 7919) % 10_007) ** 2 / 3 for i in range(5_001)] + [1e12, 4.0, 4.0, 4.0]
+    table = spark.createDataFrame([(v,) for v in values], "x double")
+    for n in (0, 2_502, 5_004):
+        assert nth_smallest(table, n, most=50) == sorted(values)[n]
+
+
+def test_quantile_buckets_keep_their_numbers_when_boundaries_coincide(spark):
+    from farebox.ml.features import quantile_bucketize
+
+    table = spark.createDataFrame([(v,) for v in [1.0] * 15 + [5.0] * 60 + [9.0] * 25 + [None]], "trip_distance double")
+    found = {(r[0], r[1]) for r in quantile_bucketize(table).collect()}
+    assert found == {(1.0, 1), (5.0, 4), (9.0, 4), (None, None)}
