@@ -101,6 +101,9 @@ def infer_timestamps(df: DataFrame, columns: list[str] | None = None) -> DataFra
 
 
 def record_hash(columns: list[str]) -> Column:
-    """Hex MD5 over the record's values (JSON form, NULL kept), for identity tests."""
-    return F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]),
-                           {"ignoreNullFields": "false"}))
+    """Hex MD5 over the record's values (JSON form), for identity tests.
+
+    NULL fields are left out, so a record keeps its hash when the table gains a column.
+    """
+    return F.md5(F.to_json(F.struct(*[F.col(f"`{c}`") for c in sorted(columns)]),
+                           {"ignoreNullFields": "true"}))

@@ -15,7 +15,8 @@ from farebox.functions import whole_number
 from farebox.operators import trips as ops
 from farebox.operators import quality
 from farebox.schemas import GREEN, SERVICES, YELLOW
-from farebox.sources.tables import month_range, monthly_file_select, read_trips, read_zones
+from farebox.sources.tables import (month_range, monthly_file_select, read_table, read_trips,
+                                    read_zones)
 
 
 def _yellow(spark, root):
@@ -169,7 +170,7 @@ def source_freshness(spark: SparkSession, root: str, as_of: str = "2021-01-01 00
 
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Column types with row, non-NULL and NULL counts of the raw yellow table."""
-    return quality.table_profile(_yellow(spark, root))
+    return quality.table_profile(read_table(spark, root, "yellow_trips"))
 
 
 def mixed_type_columns(spark: SparkSession, root: str) -> DataFrame:

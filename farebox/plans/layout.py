@@ -35,9 +35,7 @@ def partitioned_clustered_table(spark: SparkSession, root: str,
     files by wildcard, and create the day-partitioned, vendor-clustered table."""
     base = base or fresh_dir(spark, "clustered")
     export_to_lake(read_trips(spark, root, "yellow"), "yellow", f"{base}/lake")
-    source = lake_tables(spark, f"{base}/lake",
-                         ["data/yellow/yellow_tripdata_2019-*.parquet",
-                          "data/yellow/yellow_tripdata_2020-*.parquet"],
+    source = lake_tables(spark, f"{base}/lake", ["data/yellow/yellow_tripdata_*.parquet"],
                          "yellow_tripdata_lake")
     return build_clustered_table(source, f"{base}/yellow_tripdata_partitioned_clustered")
 
@@ -82,20 +80,18 @@ def expire_old_partitions(spark: SparkSession, root: str, cutoff: str = "2020-01
     return spark.read.parquet(path)
 
 
-def recluster_partitions(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Build the clustered table from the 2019 files, append the 2020 files
-    unsorted, then re-sort only the partitions the append touched."""
+def recluster_partitions(spark: SparkSession, root: str, base: str | None = None,
+                         first_appended: str = "2020-01") -> DataFrame:
+    """Build the clustered table from the files before a month, append all
+    later files unsorted, then re-sort only the partitions the append touched."""
     base = base or fresh_dir(spark, "recluster")
-    lake = f"{base}/lake"
-    export_to_lake(read_trips(spark, root, "yellow"), "yellow", lake)
+    export_to_lake(read_trips(spark, root, "yellow"), "yellow", f"{base}/lake")
+    files = spark.read.parquet(f"{base}/lake/data/yellow/yellow_tripdata_*.parquet")
+    appended = F.regexp_extract("_metadata.file_path", r"yellow_tripdata_(\d{4}-\d{2})", 1) >= first_appended
     path = f"{base}/yellow_tripdata_partitioned_clustered"
-    build_clustered_table(spark.read.parquet(f"{lake}/data/yellow/yellow_tripdata_2019-*.parquet"),
-                          path)
-    later = (spark.read.parquet(f"{lake}/data/yellow/yellow_tripdata_2020-*.parquet")
-             .withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime")))
+    build_clustered_table(files.filter(~appended), path)
+    later = files.filter(appended).withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
     later.write.mode("append").partitionBy("dropoff_date").parquet(path)
-    touched = [r[0].isoformat() for r in
-               spark.read.parquet(f"{lake}/data/yellow/yellow_tripdata_2020-*.parquet")
-               .select(F.to_date("tpep_dropoff_datetime")).distinct().collect()]
+    touched = [r[0].isoformat() for r in later.select("dropoff_date").distinct().collect()]
     layout.recluster_partitions(spark, path, "dropoff_date", ["vendor_id"], touched)
     return spark.read.parquet(path)
