@@ -89,16 +89,24 @@ def _gram_counts(rows: DataFrame) -> DataFrame:
     """Texts of each label per slot, over all training rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         times = np.zeros((2, SLOTS), np.int32)
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
-            toxic = batch.column("toxic").to_pylist()
+            toxic, at = batch.column("toxic").to_numpy(zero_copy_only=False), 0
             for part in slices(batch.column("text")):
                 words, own = _words(part)
-                slots = [np.array(grams(w)) for w in words]
-                for x in own:
-                    if len(x):
-                        times[toxic.pop(0), np.unique(np.concatenate([slots[i] for i in x]))] += 1
-                    else:
-                        toxic.pop(0)
+                for w in words:
+                    if w not in known:
+                        known[w] = grams(w)
+                sizes = np.array([len(known[w]) for w in words], np.int64)
+                slots = np.array([g for w in words for g in known[w]], np.int64)
+                # Every text's words, then every word's slots, each slot once a text.
+                word = np.concatenate(own).astype(np.int64)
+                text = np.repeat(np.arange(len(own)), [len(x) for x in own])
+                many = sizes[word]
+                shift = (np.cumsum(sizes) - sizes)[word] - (np.cumsum(many) - many)
+                pairs = np.unique(np.repeat(text, many) * SLOTS + slots[np.repeat(shift, many) + np.arange(many.sum())])
+                np.add.at(times, (toxic[at + pairs // SLOTS], pairs % SLOTS), 1)
+                at += len(own)
         used = np.flatnonzero(times.any(axis=0))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), pa.array(times[0, used].astype(np.int64)), pa.array(times[1, used].astype(np.int64))],
