@@ -132,10 +132,13 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, part: int = P
             "bucket", "size", "node", F.coalesce("component", "node").alias("label"))
         main = (large.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
                 .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main")))
+        # A bucket whose members are all joined by now needs no second search.
         outside = F.col("label") != F.col("main")
-        dealt = large.join(main, "bucket").select("bucket", "node", "label", F.explode(
-            F.when(outside, everywhere).otherwise(F.array(own))).alias("part"))
-        links = links.union(write_parquet(_search(dealt.join(sets, "node"), percent), f"{folder}/more-links"))
+        main = main.join(large.join(main, "bucket").filter(outside).select("bucket").distinct(), "bucket", "left_semi")
+        dealt = write_parquet(large.join(main, "bucket").select("bucket", "node", "label", F.explode(
+            F.when(outside, everywhere).otherwise(F.array(own))).alias("part")), f"{folder}/dealt-again")
+        links = links.union(write_parquet(
+            _search(sets.join(bounded_broadcast(dealt, BROADCAST_IDS), "node"), percent), f"{folder}/more-links"))
 
     groups = write_parquet(
         nodes.select("copy", "node").join(components(links), F.col("node") == F.col("id"), "left")
