@@ -93,8 +93,15 @@ def cursor_append(records: DataFrame, cursor_col: str, state: CursorState,
     cols = [c for c in records.columns if c != page_col]
     d = F.col(cursor_col)
     c0 = F.lit(state.cursor).cast(records.schema[cursor_col].dataType)
-    rows = records.withColumns({HASH: record_hash(cols),
-                                "_page": F.col(page_col) if page_col else F.lit(1)})
+    if page_col is None:
+        rows = records.withColumn(HASH, record_hash(cols)).filter(d >= c0)
+        if state.boundary is not None:
+            # The hash covers the cursor value, so only records at the old cursor match.
+            rows = rows.join(state.boundary, HASH, "left_anti")
+        at_top = d == F.lit(records.agg(F.max(cursor_col)).first()[0])
+        return (rows.filter(~at_top).unionByName(rows.filter(at_top).dropDuplicates([HASH]))
+                .select(*cols, HASH))
+    rows = records.withColumns({HASH: record_hash(cols), "_page": F.col(page_col)})
     page_max = rows.groupBy("_page").agg(F.max(cursor_col).alias("_page_max"))
     bounds = (running_max_before(page_max, "_page", "_page_max", c0)
               .withColumn("_after", F.greatest(F.col("_before"), F.col("_page_max")))

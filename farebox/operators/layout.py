@@ -4,8 +4,14 @@
 inside by the clustering columns, so a filter on the partition column
 reads only matching folders and Parquet min/max statistics skip row
 groups on the clustering columns. Rows are range-partitioned on
-(partition, cluster columns) before the write: a partition holding a
-third of all rows is spread over several tasks and files instead of one.
+(partition, cluster columns, a hash of the row) before the write: a
+partition holding a third of all rows is spread over several tasks and
+files instead of one.
+
+Replacing partitions survives a stop. Rewritten folders first move into
+``_swaps`` below the table, all at once; from then on the swap counts as
+decided, and whoever writes next finishes it (``finish_swaps``). While
+folders are being moved, a reader can still miss a partition.
 """
 
 from __future__ import annotations
@@ -29,18 +35,19 @@ def write_tasks(spark: SparkSession) -> int:
 
 
 def clustered(df: DataFrame, partition_col: str, cluster_by: list[str]) -> DataFrame:
-    """Rows range-partitioned and sorted by partition then cluster columns (NULLs last)."""
+    """Rows range-partitioned and sorted by partition then cluster columns (NULLs last).
+
+    The hash as last range key splits values that many rows share.
+    """
     order = [F.asc_nulls_last(partition_col)] + [F.asc_nulls_last(c) for c in cluster_by]
-    return (df.repartitionByRange(write_tasks(df.sparkSession), *order)
+    return (df.repartitionByRange(write_tasks(df.sparkSession), *order, F.xxhash64(*df.columns))
             .sortWithinPartitions(*order))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str,
                       cluster_by: list[str] | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` partitioned by ``partition_col`` (clustered if asked); read it back."""
-    rows = clustered(df, partition_col, cluster_by) if cluster_by else \
-        df.repartitionByRange(write_tasks(df.sparkSession), partition_col)
-    rows.write.mode(mode).partitionBy(partition_col).parquet(path)
+    clustered(df, partition_col, cluster_by or []).write.mode(mode).partitionBy(partition_col).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -76,6 +83,8 @@ def partition_folders(spark: SparkSession, path: str, partition_col: str) -> dic
 
 
 RETIRED = "_retired"
+SWAPS = "_swaps"
+EMPTIED = "_emptied"
 
 
 def retire(fs: FileSystem, path: str, folder: str, run: str) -> None:
@@ -93,20 +102,35 @@ def swap_in(spark: SparkSession, staging: str, path: str, partition_col: str,
 
     Each live folder being replaced is retired first. With ``only``, listed
     partitions that ``staging`` does not hold are retired too (they became
-    empty). ``staging`` itself, made by the caller in this run, is removed.
+    empty).
     """
     fs = FileSystem(spark, path)
-    run = uuid.uuid4().hex[:12]
     written = partition_folders(spark, staging, partition_col)
-    for folder in written.values():
-        if fs.exists(f"{path}/{folder}"):
-            retire(fs, path, folder, run)
-        fs.rename(f"{staging}/{folder}", f"{path}/{folder}")
-    if only is not None:
-        for value, folder in partition_folders(spark, path, partition_col).items():
-            if value in only and value not in written:
+    for value, folder in partition_folders(spark, path, partition_col).items():
+        if value in (only or []) and value not in written:
+            fs.make_dirs(f"{staging}/{EMPTIED}/{folder}")
+    fs.rename(staging, f"{path}/{SWAPS}/{uuid.uuid4().hex[:12]}")
+    finish_swaps(spark, path)
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Complete the partition swaps of a table that were decided but not finished.
+
+    Call it before reading a table in order to change it. Every step can be
+    repeated: a staged folder is moved in once its live one is out of the way.
+    """
+    fs = FileSystem(spark, path)
+    for run in fs.list_dirs(f"{path}/{SWAPS}"):
+        staged = f"{path}/{SWAPS}/{run}"
+        for folder in fs.list_dirs(f"{staged}/{EMPTIED}"):
+            if fs.exists(f"{path}/{folder}"):
                 retire(fs, path, folder, run)
-    fs.delete(staging)
+        for folder in fs.list_dirs(staged):
+            if "=" in folder:
+                if fs.exists(f"{path}/{folder}"):
+                    retire(fs, path, folder, run)
+                fs.rename(f"{staged}/{folder}", f"{path}/{folder}")
+        fs.rename(staged, f"{path}/{RETIRED}/{run}/_swap")
 
 
 def drop_partitions_before(spark: SparkSession, path: str, partition_col: str,
@@ -138,6 +162,7 @@ def recluster_partitions(spark: SparkSession, path: str, partition_col: str,
     """
     if not touched:
         return
+    finish_swaps(spark, path)
     table = spark.read.parquet(path)
     part_type = table.schema[partition_col].dataType
     values = [F.lit(v).cast(part_type) for v in touched]
@@ -158,6 +183,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     """
     spark = df.sparkSession
     staging = f"{path}_staging_{uuid.uuid4().hex[:8]}"
-    (df.repartition(write_tasks(spark), partition_col)
+    # Rebalancing keeps a partition together but splits one too large for a task.
+    (df.hint("rebalance", partition_col)
      .write.partitionBy(partition_col).parquet(staging))
     swap_in(spark, staging, path, partition_col, only)

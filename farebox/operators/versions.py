@@ -1,4 +1,4 @@
-"""Keyed tables of mutable records: latest-version upserts and full history.
+"""Keyed tables of mutable records: latest-version upserts and every delivery.
 
 Both tables are stored hash-bucketed by key (``_bucket`` folders). A batch
 touches a set of buckets; only those are read, merged with the batch and
@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.layout import swap_in, write_tasks
+from farebox.operators.layout import finish_swaps, swap_in
 from farebox.tables import FileSystem
 
 BUCKET = "_bucket"
@@ -75,24 +75,25 @@ def versions(df: DataFrame, key: str, at: str, valid_from: str = "valid_from",
 
 
 def merge_into(spark: SparkSession, batch: DataFrame, path: str, key: str, buckets: int,
-               combine, to_rows=None) -> DataFrame:
+               combine) -> DataFrame:
     """Merge ``batch`` into the bucketed table at ``path``.
 
     The stored rows of the buckets the batch touches are read (partition
-    pruning on ``_bucket``), mapped back to batch-shaped rows with
-    ``to_rows``, unioned with the batch and passed to ``combine``, whose
-    result replaces those buckets. Returns the table read back.
+    pruning on ``_bucket``), unioned with the batch and passed to
+    ``combine``, whose result replaces those buckets. Returns the table read
+    back.
     """
     staged = with_bucket(batch, key, buckets)
     rows = staged.drop(BUCKET)
     fs = FileSystem(spark, path)
+    finish_swaps(spark, path)
     if fs.exists(path):
         touched = staged.select(BUCKET).distinct()
         stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi").drop(BUCKET)
-        rows = rows.unionByName(to_rows(stored) if to_rows else stored)
+        rows = rows.unionByName(stored)
     merged = with_bucket(combine(rows), key, buckets)
     staging = f"{path}_staging_{uuid.uuid4().hex[:8]}"
-    (merged.repartition(write_tasks(spark), BUCKET)
+    (merged.hint("rebalance", BUCKET)
      .write.partitionBy(BUCKET).parquet(staging))
     swap_in(spark, staging, path, BUCKET)
     return spark.read.parquet(path).drop(BUCKET)

@@ -3,9 +3,9 @@
 The ride API is paged; ``api_rides`` holds its records with the page each
 came on. Loads read pages from 1 up to the first empty page, normalise
 names and types, and write the ``rides`` table below a destination folder.
-Each incremental run first stages the rows it will append (``_staged``),
-appends them, and only then writes the new cursor state as the next
-``_state/v=<n>`` version, so a crash replays a run instead of losing rows.
+Each incremental run writes its rows to a folder of its own
+(``rides/load=<n>``) and only then the new cursor state as ``_state/v=<n>``:
+a run repeated after a stop replaces its rows instead of adding them again.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def api_rides_full_load(spark: SparkSession, root: str, dest: str | None = None)
 
 def api_full_load_from_url(spark: SparkSession, url: str, dest: str | None = None,
                            **options) -> DataFrame:
-    """Full load straight from a paged API (or landed pages): fetch pages in
+    """Full load straight from a paged API: fetch pages in
     parallel until the first empty one, land the raw records, infer and
     normalise their types, and replace the rides table."""
     dest = dest or fresh_dir(spark, "api")
@@ -59,6 +59,16 @@ def api_full_load_from_url(spark: SparkSession, url: str, dest: str | None = Non
     return replace_table(inc.api_normalizer(records)(records), f"{dest}/rides")
 
 
+def api_full_load_from_files(spark: SparkSession, landing: str, dest: str | None = None) -> DataFrame:
+    """Full load of landed pages: folders ``page=<n>`` with a JSON array of records each.
+
+    Spark reads them from any storage; the first page without records ends the data.
+    """
+    dest = dest or fresh_dir(spark, "api")
+    records = inc.pages_until_empty(spark.read.option("dropFieldIfAllNull", "true").json(landing))
+    return replace_table(inc.api_normalizer(records)(records), f"{dest}/rides")
+
+
 def api_rides_append_twice(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Two plain appends of every record: a rerun duplicates everything."""
     dest = dest or fresh_dir(spark, "api")
@@ -103,21 +113,25 @@ def incremental_run(records: DataFrame, dest: str, initial: str = INITIAL_CURSOR
     spark = records.sparkSession
     version, state = load_state(spark, f"{dest}/_state")
     state = state or initial_state(spark, initial)
-    staged = f"{dest}/_staged/v={version + 1}"
-    inc.cursor_append(records, cursor_col, state, page_col).write.mode("overwrite").parquet(staged)
-    appended = spark.read.parquet(staged)
-    appended.drop(inc.HASH).write.mode("append").parquet(f"{dest}/rides")
+    out = f"{dest}/rides/load={version + 1}"
+    inc.cursor_append(records, cursor_col, state, page_col).write.mode("overwrite").parquet(out)
+    appended = spark.read.parquet(out)
     save_state(inc.advance(state, appended, cursor_col), f"{dest}/_state", version + 1)
     return appended.count()
 
 
+def loaded_rides(spark: SparkSession, dest: str) -> DataFrame:
+    """The rides of all incremental runs; fields that came later are NULL in older rows."""
+    return spark.read.option("mergeSchema", "true").parquet(f"{dest}/rides").drop("load", inc.HASH)
+
+
 def api_rides_incremental_load(spark: SparkSession, root: str, dest: str | None = None,
                                initial: str = INITIAL_CURSOR) -> DataFrame:
     """Two incremental runs over all pages; the second appends nothing."""
     dest = dest or fresh_dir(spark, "api")
     for _ in range(2):
         incremental_run(extract(spark, root, dest), dest, initial)
-    return spark.read.parquet(f"{dest}/rides")
+    return loaded_rides(spark, dest)
 
 
 def avg_api_trip_minutes(spark: SparkSession, root: str) -> DataFrame:

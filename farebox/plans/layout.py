@@ -54,15 +54,13 @@ def partition_scheme_layout(spark: SparkSession, root: str, base: str | None = N
     copies = {s: lake.withColumn("partition_value", layout.scheme_value(s)) for s in SCHEMES}
 
     def write(scheme: str) -> None:
-        tasks = layout.write_tasks(spark)
-        (copies[scheme].repartitionByRange(tasks, "partition_value")
-         .write.mode("overwrite").partitionBy("partition_value").parquet(f"{base}/by_{scheme}"))
+        layout.write_partitioned(copies[scheme], f"{base}/by_{scheme}", "partition_value")
 
     # The copies are independent jobs; running them together overlaps their
     # commits, which on fine schemes (one folder per hour) dominate.
     with ThreadPoolExecutor(max_workers=len(SCHEMES)) as pool:
         list(pool.map(write, SCHEMES))
-    counts = [copies[s].groupBy("partition_value").agg(F.count(F.lit(1)).alias("rows"))
+    counts = [spark.read.schema("partition_value string").parquet(f"{base}/by_{s}").groupBy("partition_value").agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(s).alias("scheme"), "partition_value", "rows") for s in SCHEMES]
     return reduce(DataFrame.unionByName, counts)
 

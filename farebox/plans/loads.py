@@ -81,14 +81,16 @@ def _stored(rows: DataFrame, load_id: str) -> DataFrame:
 
 
 def _append(rows: DataFrame, target: str, load_id: str) -> None:
-    _stored(rows, load_id).write.mode("append").partitionBy(merge.BUCKET).parquet(target)
+    """Write the rows of one load to its own folder; a repeated load replaces them."""
+    (_stored(rows, load_id).drop(merge.LOAD_ID).write.mode("overwrite")
+     .partitionBy(merge.BUCKET).parquet(f"{target}/{merge.LOAD_ID}={load_id}"))
 
 
 def _target(spark: SparkSession, stamped: DataFrame, target: str) -> DataFrame:
     """The target table, created empty when absent, read with its declared schema."""
     schema = _stored(stamped, "").schema
     if not FileSystem(spark, target).exists(target):
-        spark.createDataFrame([], schema).write.partitionBy(merge.BUCKET).parquet(target)
+        spark.createDataFrame([], schema).write.partitionBy(merge.LOAD_ID, merge.BUCKET).parquet(target)
     return spark.read.schema(schema).parquet(target)
 
 
@@ -114,26 +116,28 @@ def load_month(spark: SparkSession, root: str, service: str, year: int, month: i
                                      [f"{year:04d}-{month:02d}"])
     month_rows.write.mode("overwrite").parquet(staging)
     stamped = merge.stamp(spark.read.schema(month_rows.schema).parquet(staging), spec)
-    load_id = uuid.uuid4().hex
+    load_id = f"run-{uuid.uuid4().hex}"
     _append(merge.new_rows(stamped, _target(spark, stamped, target)), target, load_id)
     return _loaded(spark, stamped, target, spec, load_id)
 
 
 def backfill(spark: SparkSession, trips: DataFrame, service: str, target: str,
              fields: tuple[str, ...] | None = None, binary: bool = False,
-             grain: str = "month") -> DataFrame:
+             grain: str = "month", load_id: str | None = None) -> DataFrame:
     """All months in one job, equal to loading them one by one in order.
 
     Keeps each raw row whose fingerprint first occurs in its own file
     (all copies from that file) and that the target does not hold yet.
-    A second run adds nothing. Returns the target read back.
+    A second run adds nothing. Returns the target read back. A job that may
+    be repeated after a stop passes its own ``load_id``, whose rows are replaced.
     """
     spec = SERVICES[service]
     stamped = merge.stamp(trips, spec, fields, binary, grain)
     candidates = merge.first_file_rows(stamped)
     buckets = merge.touched_buckets(stamped)
-    _append(merge.new_rows(candidates, _target(spark, stamped, target), buckets), target,
-            uuid.uuid4().hex)
+    load_id = load_id or f"run-{uuid.uuid4().hex}"
+    others = _target(spark, stamped, target).filter(F.col(merge.LOAD_ID) != load_id)
+    _append(merge.new_rows(candidates, others, buckets), target, load_id)
     return _loaded(spark, stamped, target, spec)
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators import nested, versions
+from farebox.operators.joins import bounded_broadcast
 from farebox.session import fresh_dir
 from farebox.sources.tables import read_table
 from farebox.tables import write_parquet
@@ -13,16 +14,27 @@ from farebox.tables import write_parquet
 RIDE_BUCKETS = 16
 
 
+def with_row_ids(records: DataFrame) -> DataFrame:
+    """Rows of Parquet files with ``row_id``: the file's number and the row's position in it.
+
+    Files are numbered by age, so ids stay the same however the files are
+    split into tasks and when newer files arrive.
+    """
+    file, age = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_age")
+    files = records.select(file, age).distinct().select(
+        "_file", F.row_number().over(Window.orderBy("_age", "_file")).cast("bigint").alias("_number"))
+    rows = records.select("*", file, F.col("_metadata.row_index").alias("_row"))
+    return rows.join(bounded_broadcast(files), "_file").select(
+        (F.col("_number") * 2 ** 40 + F.col("_row")).cast("bigint").alias("row_id"), *records.columns)
+
+
 def flatten_rides(records: DataFrame, base: str) -> tuple[DataFrame, DataFrame]:
     """Write the parent table ``rides`` and the child table ``rides__passengers``.
 
-    Each record gets a ``row_id`` first and is written once, so parent and
-    child read the same ids from storage even if tasks are recomputed.
+    Parent and child share the ``row_id`` of the record.
     Nested objects become ``a__b`` columns and time texts UTC timestamps.
     """
-    with_ids = write_parquet(
-        records.select(F.monotonically_increasing_id().alias("row_id"), "*"),
-        f"{base}/_rides_with_ids")
+    with_ids = write_parquet(with_row_ids(records), f"{base}/_rides_with_ids")
     parent = nested.infer_timestamps(nested.flatten_structs(with_ids))
     parent = write_parquet(parent, f"{base}/rides")
     child = write_parquet(nested.child_table(with_ids, "row_id", "passengers"),
@@ -58,16 +70,16 @@ def ride_records_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_rides(batch: DataFrame, path: str, buckets: int = RIDE_BUCKETS) -> DataFrame:
-    """Add ride deliveries to the version history at ``path`` (idempotent)."""
-    values = [c for c in batch.columns if c not in ("record_hash", "extracted_at")]
+    """Add ride deliveries to the table at ``path``; the version history of all of them.
 
-    def to_rows(stored: DataFrame) -> DataFrame:
-        return stored.select("record_hash", *values, F.col("valid_from").alias("extracted_at"))
-
-    return versions.merge_into(
-        batch.sparkSession, batch.select("record_hash", *values, "extracted_at"), path,
-        "record_hash", buckets,
-        lambda rows: versions.versions(rows, "record_hash", "extracted_at"), to_rows)
+    Every distinct delivery is kept and the versions are derived from those, so
+    a late one finds its place however the deliveries were batched.
+    """
+    values = [c for c in batch.columns if c not in ("record_hash", "extracted_at")]
+    deliveries = versions.merge_into(
+        batch.sparkSession, batch.select("record_hash", *values, "extracted_at"), path, "record_hash", buckets,
+        lambda rows: rows.dropDuplicates(["record_hash", "extracted_at"]))
+    return versions.versions(deliveries, "record_hash", "extracted_at")
 
 
 def ride_records_history(spark: SparkSession, root: str) -> DataFrame:

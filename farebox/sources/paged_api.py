@@ -20,12 +20,16 @@ from __future__ import annotations
 
 import glob
 import json
+import re
 import time
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from farebox.operators.incremental import pages_until_empty
+from farebox.tables import write_parquet
+
 SCHEMA = "page bigint, record string"
 
 
@@ -39,7 +43,7 @@ def fetch_page(url: str, page: int, records_field: str = "", retries: int = 3,
                 with urllib.request.urlopen(target, timeout=timeout) as response:
                     body = json.loads(response.read().decode("utf-8") or "[]")
             else:
-                path = target[len("file://"):] if target.startswith("file://") else target
+                path = re.sub("^file:(//)?(?=/)", "", target)
                 files = sorted(glob.glob(path)) if any(ch in path for ch in "*?[") else [path]
                 body = []
                 for name in files:
@@ -131,12 +135,13 @@ def read_pages(spark: SparkSession, url: str, **options) -> DataFrame:
 
 
 def load_records(pages: DataFrame, landing: str) -> DataFrame:
-    """Land the raw records as JSON lines, then read them with schema inference.
+    """Land the pages, then read their records with schema inference.
 
-    Landing first keeps the extract replayable and lets Spark infer types
-    from all records in parallel; the page number is kept as a partition.
-    Fields NULL in every record are not created.
+    Landing first keeps the extract replayable. Records after the first
+    empty page are left out, also where the search for the last page missed
+    that gap. Fields NULL in every record are not created.
     """
-    pages.select("page", "record").write.mode("overwrite").partitionBy("page").text(landing)
-    return (pages.sparkSession.read.option("dropFieldIfAllNull", "true")
-            .option("primitivesAsString", "false").json(landing))
+    spark = pages.sparkSession
+    pages = pages_until_empty(write_parquet(pages, f"{landing}/pages"))
+    pages.select("record").write.mode("overwrite").text(f"{landing}/records")
+    return spark.read.option("dropFieldIfAllNull", "true").json(f"{landing}/records")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.operators import incremental as inc
 from farebox.operators import warehouse as wh
-from farebox.operators.layout import replace_partitions
+from farebox.operators.layout import finish_swaps, replace_partitions
 from farebox.plans.api import CURSOR_COLUMN, initial_state, load_state, save_state
 from farebox.plans.loads import backfill
 from farebox.schemas import GREEN, SERVICES, YELLOW, ServiceSpec
@@ -64,7 +64,7 @@ def merge_ingest(spark: SparkSession, folder: str, target: str, checkpoint: str,
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            backfill(spark, batch, service, target)
+            backfill(spark, batch, service, target, load_id=f"batch-{batch_id}")
         finally:
             batch.unpersist()
 
@@ -132,6 +132,7 @@ def monthly_zone_revenue(spark: SparkSession, green_folder: str, yellow_folder:
 
 def _state_rows(spark: SparkSession, path: str, parts: list[str], spec: ServiceSpec) -> DataFrame:
     """Stored deduplicated rows of the given partitions (empty before the first)."""
+    finish_swaps(spark, path)
     if FileSystem(spark, path).exists(path):
         return spark.read.parquet(path).filter(F.col("_part").isin(parts))
     empty, _ = wh.staging_input(spark.createDataFrame([], spec.schema), spec)

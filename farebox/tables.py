@@ -59,6 +59,9 @@ class FileSystem:
             out[st.getPath().toString()] = int(st.getModificationTime())
         return out
 
+    def make_dirs(self, path: str) -> bool:
+        return bool(self._fs.mkdirs(self._Path(path)))
+
     def delete(self, path: str) -> bool:
         return bool(self._fs.delete(self._Path(path), True))
 
