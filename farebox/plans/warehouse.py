@@ -7,6 +7,8 @@ the session's work folder and return the table read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,20 +111,62 @@ def incremental_fact_refresh(spark: SparkSession, root: str, path: str | None =
     return out.select(*wh.FACT_COLUMNS)
 
 
-def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, name: str, kind: str = "view", path: str | None = None,
+                key: str | None = None) -> DataFrame:
     """Materialise a model: ``view`` (temporary view), ``table`` (written
-    Parquet, read back and registered as a view) or ``ephemeral`` (the plan
-    itself, inlined wherever it is used)."""
+    Parquet, read back and registered as a view), ``incremental`` (the same,
+    but a run only adds rows whose ``key`` the table lacks) or ``ephemeral``
+    (the plan itself, inlined wherever it is used)."""
     if kind == "ephemeral":
         return df
     if kind == "table":
         df = write_parquet(df, path or fresh_dir(df.sparkSession, name))
+    elif kind == "incremental":
+        df = materialize_incremental(df, path, key)
     elif kind != "view":
         raise ValueError(kind)
     df.createOrReplaceTempView(name)
     return df
 
 
+MATERIALIZATIONS = ("view", "table", "incremental", "ephemeral")
+
+
+def model_materializations(spark: SparkSession, root: str, late: str = "2020-12") -> DataFrame:
+    """The green staging model in every materialisation, and when each shows a month that arrives late."""
+    base = fresh_dir(spark, "materializations")
+    name, source = f"stg_green_{uuid.uuid4().hex[:8]}", f"{base}/green_trips"
+    trips = read_trips(spark, root, "green")
+    is_late = F.contains(F.col("source_file"), F.lit(late))
+    # An ephemeral model exists only inside others, here a table that selects all of it.
+    readers = {kind: f"{name}_{'selected' if kind == 'ephemeral' else kind}" for kind in MATERIALIZATIONS}
+
+    def build() -> None:
+        for kind in MATERIALIZATIONS:
+            model = wh.staged_trips(spark.read.schema(trips.schema).parquet(source), GREEN)
+            model = materialize(model, f"{name}_{kind}", kind, f"{base}/{kind}", "trip_id")
+            if kind == "ephemeral":
+                materialize(model, readers[kind], "table", f"{base}/selected")
+
+    def count() -> list[int]:
+        for view in readers.values():
+            spark.catalog.refreshTable(view)
+        return [spark.table(view).count() for view in readers.values()]
+
+    trips.filter(~is_late).write.parquet(source)
+    build()
+    first = count()
+    trips.filter(is_late).write.mode("append").parquet(source)
+    arrived = count()
+    build()
+    known = [spark.catalog.tableExists(f"{name}_{kind}") for kind in MATERIALIZATIONS]
+    rows = list(zip(MATERIALIZATIONS, known, first, arrived, count()))
+    for view in readers.values():
+        spark.catalog.dropTempView(view)
+    return spark.createDataFrame(rows, "materialization string, in_catalog boolean, rows_first_run bigint, "
+                                       "rows_after_arrival bigint, rows_second_run bigint")
+
+
 def zone_revenue_rank(spark: SparkSession, root: str, top: int = 5) -> DataFrame:
     """Top pickup zones by monthly total revenue per service, ties kept."""
     return wh.zone_revenue_rank(wh.monthly_zone_revenue(fact_trips_plan(spark, root)), top)

@@ -132,3 +132,15 @@ ranked AS (
                  ORDER BY revenue_monthly_total_amount DESC NULLS LAST) AS rank
   FROM mart)
 SELECT * FROM ranked WHERE rank <= 5"""
+
+_EARLY_GREEN_SQL = STAGED_GREEN_SQL.replace(
+    "FROM green_trips", "FROM (SELECT * FROM green_trips WHERE NOT contains(source_file, '2020-12'))")
+
+MODEL_MATERIALIZATIONS_SQL = f"""
+WITH early AS ({_EARLY_GREEN_SQL}), whole AS ({STAGED_GREEN_SQL}),
+n AS (SELECT (SELECT count(*) FROM early) AS a, (SELECT count(*) FROM whole) AS b,
+  (SELECT count(*) FROM whole WHERE trip_id NOT IN (SELECT trip_id FROM early)) AS added)
+SELECT 'view' AS materialization, true AS in_catalog, a AS rows_first_run, b AS rows_after_arrival, b AS rows_second_run FROM n
+UNION ALL SELECT 'table', true, a, a, b FROM n
+UNION ALL SELECT 'incremental', true, a, a, a + added FROM n
+UNION ALL SELECT 'ephemeral', false, a, a, b FROM n"""
