@@ -29,6 +29,8 @@ MIN_TEXTS = 3
 GRAM = 5
 SLOTS = 1 << 22
 PENALTY = 1.0
+# Training texts per step of the arithmetic.
+BLOCK = 512
 
 # Names of groups that can stand in for each other in a sentence.
 IDENTITY_TERMS = [
@@ -117,18 +119,18 @@ def _gram_counts(rows: DataFrame) -> DataFrame:
 
 
 def _examples(rows: DataFrame, slots: np.ndarray, terms: dict[bytes, bytes]) -> DataFrame:
-    """Per training row: label, its weighted slots with counts, and the same after swapping group names."""
+    """Per training row: label, places in ``slots`` of its words' sequences, and the same after swapping group names."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counts(own: list[bytes], known: dict) -> list[int]:
             found = []
             for w in own:
                 if w not in known:
-                    known[w] = [g for g in grams(w) if g in used]
+                    known[w] = [used[g] for g in grams(w) if g in used]
                 found += known[w]
             return found
 
         known: dict = {}
-        used = set(slots.tolist())
+        used = {slot: i for i, slot in enumerate(slots.tolist())}
         for batch in batches:
             plain, swapped = [], []
             for part in slices(batch.column("text")):
@@ -140,11 +142,11 @@ def _examples(rows: DataFrame, slots: np.ndarray, terms: dict[bytes, bytes]) ->
                     rest = {terms[w.strip(_EDGES)] for w in named}
                     swapped.append(counts([w for w in mine if w not in named and w not in rest] + sorted(rest), known)
                                    if named else None)
-            kind = pa.list_(pa.int64())
+            kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(plain, kind), pa.array(swapped, kind)],
                                              ["toxic", "plain", "swapped"])
 
-    return rows.mapInArrow(describe, "toxic int, plain array<long>, swapped array<long>")
+    return rows.mapInArrow(describe, "toxic int, plain array<int>, swapped array<int>")
 
 
 def train(docs: DataFrame, labels: DataFrame, identity_terms: list[list[str]] = IDENTITY_TERMS,
@@ -160,7 +162,11 @@ def train(docs: DataFrame, labels: DataFrame, identity_terms: list[list[str]] =
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training))
     rows = docs.select("doc_id", "text").join(bounded_broadcast(chosen, max_training), "doc_id").select("toxic", "text")
 
-    typical = (F.log((F.col("toxic") + 0.5) / (F.col("clean") + 0.5)))
+    # Shares of each label's own texts: toxic ones are few, so raw counts would hide what marks them.
+    texts = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    least = 0.5 / max(sum(texts.values()), 1)
+    typical = F.log((F.col("toxic") / max(texts.get(1, 0), 1) + least)
+                    / (F.col("clean") / max(texts.get(0, 0), 1) + least))
     total = F.col("toxic") + F.col("clean")
     common = (_gram_counts(rows).filter(total >= MIN_TEXTS)
               .withColumn("toxic_share", typical)
@@ -176,35 +182,52 @@ def train(docs: DataFrame, labels: DataFrame, identity_terms: list[list[str]] =
     bias = float(np.log(share / (1 - share)))
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(bias, {})
-    return _fit(toxic, examples.column("plain").to_pylist(), examples.column("swapped").to_pylist(),
-                slots, bias, penalty)
+    return _fit(toxic, examples.column("plain"), examples.column("swapped"), slots, bias, penalty)
 
 
-def _matrix(rows: list[list[int]], slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of the entries; one entry for each word that has a slot."""
-    return (np.repeat(np.arange(len(rows)), [len(r) for r in rows]),
-            np.searchsorted(slots, np.array([g for r in rows for g in r], np.int64)))
+class _Entries:
+    """Sequences of each text, held as one flat array and read in blocks, so memory stays near its size."""
 
+    def __init__(self, rows: pa.ChunkedArray, n_slots: int):
+        self._n_slots, self._n_rows = n_slots, len(rows)
+        self._places = pc.list_flatten(rows).to_numpy()
+        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(rows).to_numpy())]).astype(np.int64)
+        self._blocks = [(i, min(i + BLOCK, len(rows)), ends[i:i + BLOCK + 1]) for i in range(0, len(rows), BLOCK)]
 
-def _fit(toxic: np.ndarray, plain: list, swapped: list, slots: np.ndarray, bias: float, penalty: float,
-         steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """Summed weight of each text."""
+        out = np.zeros(self._n_rows)
+        for start, stop, ends in self._blocks:
+            total = np.concatenate([[0.0], np.cumsum(weights[self._places[ends[0]:ends[-1]]])])
+            out[start:stop] = np.diff(total[ends - ends[0]])
+        return out
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Each text's value, summed over the texts of every sequence."""
+        out = np.zeros(self._n_slots)
+        for start, stop, ends in self._blocks:
+            out += np.bincount(self._places[ends[0]:ends[-1]], np.repeat(values[start:stop], np.diff(ends)),
+                               self._n_slots)
+        return out
+
+
+def _fit(toxic: np.ndarray, plain: pa.ChunkedArray, swapped: pa.ChunkedArray, slots: np.ndarray, bias: float,
+         penalty: float, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Logistic regression with a squared penalty on score changes under swaps (Adam on all rows)."""
-    row, col = _matrix(plain, slots)
-    pairs = [i for i, s in enumerate(swapped) if s is not None]
-    before, after = (_matrix([x[i] for i in pairs], slots) for x in (plain, swapped))
+    named = pc.is_valid(swapped)
+    texts, before, after = (_Entries(x, len(slots)) for x in (plain, plain.filter(named), swapped.filter(named)))
+    pairs = pc.sum(named).as_py() or 0
     w = np.zeros(len(slots) + 1)
     w[-1] = bias
     mean, spread = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        score = 1 / (1 + np.exp(-np.clip(np.bincount(row, w[col], len(toxic)) + w[-1], -50, 50)))
+        score = 1 / (1 + np.exp(-np.clip(texts.sums(w) + w[-1], -50, 50)))
         wrong = (score - toxic) / len(toxic)
-        slope = np.append(np.bincount(col, wrong[row], len(slots)), wrong.sum())
+        slope = np.append(texts.spread(wrong), wrong.sum())
         slope[:-1] += decay * w[:-1]
         if pairs:
-            change = (np.bincount(after[0], w[after[1]], len(pairs))
-                      - np.bincount(before[0], w[before[1]], len(pairs))) * 2 * penalty / len(pairs)
-            slope[:-1] += (np.bincount(after[1], change[after[0]], len(slots))
-                           - np.bincount(before[1], change[before[0]], len(slots)))
+            change = (after.sums(w) - before.sums(w)) * 2 * penalty / pairs
+            slope[:-1] += after.spread(change) - before.spread(change)
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.999 * spread + 0.001 * slope ** 2
         w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.999 ** step)) + 1e-8)
