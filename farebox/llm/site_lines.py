@@ -1,4 +1,4 @@
-"""Site boilerplate: lines that most pages of a host repeat are dropped from its pages.
+"""Site boilerplate: lines that a host repeats on many of its pages are dropped from them.
 
 Menus, banners and footers are frequent relative to their site, however
 rare they are on the web. All steps are DataFrame operations.
@@ -13,7 +13,8 @@ from farebox.session import fresh_dir
 from farebox.tables import write_parquet
 
 # A line goes when it stands on more than this share of the host's pages, and on so many at least.
-MAX_SHARE = 0.3
+# Large sites have a menu and a footer per section, each on a few pages in a hundred.
+MAX_SHARE = 0.01
 MIN_PAGES = 3
 
 _HIDDEN = r"(?is)<(script|style|noscript)\b[^>]*>.*?</\1\s*>|<!--.*?-->"
@@ -41,7 +42,8 @@ def drop_site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE,
 
     Returns page_id, host, n_lines, n_dropped and text, one row per input
     row. Pages without a host belong to no site and keep all lines; NULL or
-    empty html gives an empty text.
+    empty html gives an empty text. Pages with the same lines count once, so
+    an article that a site shows at several addresses stays.
 
     A host has at most (lines per page / ``max_share``) such lines, however
     many pages it has, so they travel as one short list per host.
@@ -51,18 +53,22 @@ def drop_site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE,
         pages.select("page_id", host(F.col("url")).alias("host"), visible_lines(F.col("html")).alias("lines")),
         f"{folder}/pages")
     sites = pages.filter("host IS NOT NULL")
-    each = sites.select("host", F.explode(F.array_distinct(
-        F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
-    totals = sites.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
+    hashes = F.transform("lines", lambda x: F.xxhash64(x))
+    different = write_parquet(
+        sites.select("host", F.xxhash64("lines").alias("content"), F.array_distinct(hashes).alias("hashes"))
+        .dropDuplicates(["host", "content"]), f"{folder}/different")
+    each = different.select("host", F.explode("hashes").alias("line"))
+    totals = different.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     frequent = (each.groupBy("host", "line").agg(F.count(F.lit(1)).alias("with_line"))
                 .filter(F.col("with_line") >= min_pages)
                 .join(totals, "host")
                 .filter(F.col("with_line") > max_share * F.col("pages"))
                 .groupBy("host").agg(F.collect_list("line").alias("repeated")))
     frequent = write_parquet(frequent, f"{folder}/repeated")
-    kept = F.when(F.col("repeated").isNull(), F.col("lines")).otherwise(
-        F.filter("lines", lambda x: ~F.array_contains(F.col("repeated"), F.xxhash64(x))))
+    kept = F.when(F.col("own").isNull(), F.col("lines")).otherwise(
+        F.filter("lines", lambda x: ~F.array_contains(F.col("own"), F.xxhash64(x))))
     return (pages.join(frequent, "host", "left")
+            .select("page_id", "host", "lines", F.array_intersect(hashes, "repeated").alias("own"))
             .select("page_id", "host", "lines", kept.alias("kept"))
             .select("page_id", "host", F.size("lines").cast("long").alias("n_lines"),
                     (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
