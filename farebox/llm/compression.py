@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from farebox.llm.batches import slices
 
 # From this many bytes on: lowest and highest ratio of raw to packed size.
+# Random letters and spaces pack at up to 1.61, 1.63, 1.65 and 1.67 from 1,024 bytes on; prose packs better.
 BANDS = [
     (0, 0.0, 3.0),
     (256, 1.0, 3.0),
-    (1_024, 1.3, 3.3),
-    (4_096, 1.38, 3.8),
-    (16_384, 1.4, 4.5),
-    (65_536, 1.4, 6.0),
+    (1_024, 1.62, 3.3),
+    (1_536, 1.66, 3.3),
+    (4_096, 1.68, 3.8),
+    (16_384, 1.7, 4.5),
+    (65_536, 1.7, 6.0),
 ]
 CHUNK_BYTES = 4_096
 # A document fails when more than this share of its whole chunks does.
