@@ -2,7 +2,8 @@
 
 Random keys use their alphabet evenly, words don't. A window slides over
 every long run of key characters; its Shannon entropy follows from counts
-that change by one character in and one out per step.
+that change by one character in and one out per step. Each window is held to
+the limit of its own characters, so a name before a key doesn't hide it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,11 @@ MIN_VALUE, MIN_ACCESS = 12, 18
 WINDOW = 20
 # Bits per character over a window from which a run looks random, by the characters it uses.
 MIN_ENTROPY = {"hex": 3.0, "mixed": 3.7}
+# The same for whole values of 16 to 19 characters, which are shorter than a window.
+SHORT_ENTROPY = {"hex": 2.8, "mixed": 3.6}
+SHORT = 16
+VALUE = re.compile(r"[^=]+")
+HEX_DIGITS = frozenset("0123456789abcdefABCDEF")
 
 # Runs that look random and are public by nature.
 ALLOWED = re.compile(
@@ -43,22 +49,29 @@ _PLOGP = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
 def random_windows(run: str) -> list[tuple[int, int]]:
     """Stretches of ``run`` covered by windows of high entropy, merged."""
-    least = MIN_ENTROPY["hex" if re.fullmatch(r"[0-9a-fA-F]+", run) else "mixed"]
     # entropy = log2(W) - sum(c log2 c) / W, so high entropy is a small sum
-    most = WINDOW * (math.log2(WINDOW) - least)
+    most_hex, most_mixed = (WINDOW * (math.log2(WINDOW) - MIN_ENTROPY[k]) for k in ("hex", "mixed"))
+    all_hex = HEX_DIGITS.issuperset(run)
+    other = letter = -1  # where the last character that is no hex digit stands, and the last hex letter
     counts: dict[str, int] = {}
     total, found = 0.0, []
     for i, char in enumerate(run):
         c = counts.get(char, 0)
         total += _PLOGP[c + 1] - _PLOGP[c] if c < WINDOW else 0.0
         counts[char] = c + 1
+        if char not in HEX_DIGITS:
+            other = i
+        elif char > "9":
+            letter = i
         if i >= WINDOW:
             out = run[i - WINDOW]
             c = counts[out]
             total += _PLOGP[c - 1] - _PLOGP[min(c, WINDOW)]
             counts[out] = c - 1
-        if i >= WINDOW - 1 and total <= most:
-            start = i - WINDOW + 1
+        start = i - WINDOW + 1
+        # Digits alone are a key only where the whole run is one; elsewhere they are numbers.
+        is_hex = all_hex or other < start <= letter
+        if start >= 0 and total <= (most_hex if is_hex else most_mixed) + 1e-9:
             if found and start <= found[-1][1]:
                 found[-1] = (found[-1][0], i + 1)
             else:
@@ -66,6 +79,29 @@ def random_windows(run: str) -> list[tuple[int, int]]:
     return found
 
 
+def random_values(run: str) -> list[tuple[int, int]]:
+    """Values of ``run``, split at ``=``, that are shorter than a window and look random as a whole."""
+    found = []
+    for m in VALUE.finditer(run):
+        value = m[0]
+        if SHORT <= len(value) < WINDOW and not ALLOWED.fullmatch(value):
+            entropy = math.log2(len(value)) - sum(_PLOGP[value.count(c)] for c in set(value)) / len(value)
+            if entropy >= SHORT_ENTROPY["hex" if HEX_DIGITS.issuperset(value) else "mixed"]:
+                found.append(m.span())
+    return found
+
+
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans by start, those that touch made one."""
+    out: list[tuple[int, int]] = []
+    for start, stop in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1] = (out[-1][0], max(stop, out[-1][1]))
+        else:
+            out.append((start, stop))
+    return out
+
+
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, stop) of every suspected secret, by start and then kind."""
     found = []
@@ -76,8 +112,9 @@ def find_secrets(text: str) -> list[tuple[int, str, int]]:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     for run in CANDIDATE.finditer(text):
         found += [(run.start() + m.start(), 2, run.start() + m.end()) for m in HEX.finditer(run[0])]
-        if len(run[0]) >= WINDOW and not ALLOWED.fullmatch(run[0]):
-            found += [(run.start() + a, 3, run.start() + b) for a, b in random_windows(run[0])]
+        if not ALLOWED.fullmatch(run[0]):
+            found += [(run.start() + a, 3, run.start() + b)
+                      for a, b in merged(random_windows(run[0]) + random_values(run[0]))]
     return [(a, KINDS[k], b) for a, k, b in sorted(found)]
 
 
