@@ -149,11 +149,24 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, part: int = P
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id.
+    """One row of each group of near-duplicates, the one with the smallest id.
 
-    Documents without an id or without words stay.
+    Every row has a key of its own, so rows that repeat an id are judged by
+    their text. Rows without an id or without words stay.
     """
-    groups = similar_documents(docs, percent)
-    gone = groups.filter("component_id <> doc_id").select(F.col("doc_id").alias("gone")).distinct()
-    gone = bounded_broadcast(gone, BROADCAST_IDS)
-    return docs.join(gone, docs["doc_id"] == F.col("gone"), "left_anti")
+    folder = fresh_dir(docs.sparkSession, "distinct")
+    rows = write_parquet(docs.withColumn("row_key", F.monotonically_increasing_id()), f"{folder}/rows")
+    named = rows.filter("doc_id IS NOT NULL")
+    copies = write_parquet(
+        similar_documents(named.select(F.col("row_key").alias("doc_id"), "text"), percent)
+        .filter("component_id <> doc_id").select(F.col("doc_id").alias("member"), "component_id"), f"{folder}/copies")
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    members = write_parquet(
+        named.select("row_key", F.col("doc_id").cast("long").alias("doc_id"))
+        .join(bounded_broadcast(members, BROADCAST_IDS), F.col("row_key") == F.col("member"))
+        .select("component_id", "doc_id", "member"), f"{folder}/members")
+    first = (members.groupBy("component_id").agg(F.min(F.struct("doc_id", "member")).alias("first"))
+             .select(F.col("first.member").alias("member")))
+    gone = write_parquet(members.select("member").join(first, "member", "left_anti"), f"{folder}/gone")
+    return (rows.join(bounded_broadcast(gone, BROADCAST_IDS), F.col("row_key") == F.col("member"), "left_anti")
+            .drop("row_key"))
