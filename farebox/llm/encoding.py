@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ import pyarrow as pa
 AT_WHITE_SPACE = "at white space"
 BEFORE_SPACE = "before space"
 
-# Pieces a worker remembers, about 100 MB; it then starts afresh.
-REMEMBERED = 500_000
+# Pieces a worker remembers, about 160 MB; it then forgets those it met only once.
+REMEMBERED = 800_000
 # Words encoded as one text.
 ROW = 1000
 
@@ -33,13 +34,11 @@ _FIRST = b"\xff"
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer file, piece by piece."""
+    """Encodes texts with a tokenizer of the tokenizers library, piece by piece."""
 
-    def __init__(self, path: str, boundary: str):
+    def __init__(self, tokenizer, boundary: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer = tokenizer
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._leading = boundary == BEFORE_SPACE
@@ -49,12 +48,18 @@ class PieceEncoder:
             tokens |= {i: len(t.content.encode()) for i, t in self._tokenizer.get_added_tokens_decoder().items()}
             self._bytes = np.zeros(max(tokens) + 1, np.int64)
             self._bytes[list(tokens)] = list(tokens.values())
-        self._forget()
-
-    def _forget(self) -> None:
         self._known: dict[bytes, int] = {}
         self._lengths = np.empty(0, np.int64)
         self._ids = np.empty(0, np.int32)
+        # Which pieces came again since they were learned or last kept.
+        self._again = np.empty(0, bool)
+
+    def _forget(self) -> None:
+        """Keep only the pieces that came again."""
+        kept = np.flatnonzero(self._again)
+        self._ids, self._lengths = self._gather(kept), self._lengths[kept]
+        self._known = {piece: i for i, piece in enumerate(compress(self._known, self._again))}
+        self._again = np.zeros(len(kept), bool)
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode pieces not met before."""
@@ -104,8 +109,11 @@ class PieceEncoder:
             begins.append(len(order))
         distinct = pa.array(order, pa.large_binary()).dictionary_encode()
         words = distinct.dictionary.to_pylist()
+        before = len(self._known)
         self._learn(words)
         numbers = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+        self._again = np.concatenate([self._again, np.zeros(len(self._known) - before, bool)])
+        self._again[numbers[numbers < before]] = True
         return numbers[distinct.indices.to_numpy(zero_copy_only=False)], np.array(begins, np.int64)
 
     def lengths(self, texts: list[bytes]) -> np.ndarray:
@@ -130,4 +138,6 @@ class PieceEncoder:
 @lru_cache(maxsize=2)
 def encoder(path: str, boundary: str) -> PieceEncoder:
     """This process's encoder of a tokenizer file; later tasks of a worker go on with what it knows."""
-    return PieceEncoder(path, boundary)
+    from tokenizers import Tokenizer
+
+    return PieceEncoder(Tokenizer.from_file(path), boundary)

@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm import byte_bpe
 from farebox.llm.archives import archive_pages
+from farebox.llm.collocations import collocations
 from farebox.llm.compression import quality
+from farebox.llm.conversation_repair import repair_plans, repaired_turns
 from farebox.llm.decontamination import find_leaks
 from farebox.llm.mixture import mix
 from farebox.llm.secret_scan import listed, secret_spans
@@ -90,3 +93,30 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = train(docs, labels.filter(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity(F.col("text"), model).alias("score")
                        ).withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    return collocations(read_table(spark, sf_dir, "documents"), first=2000)
+
+
+def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents to token ids of a byte-level vocabulary and back: counts, and digests of ids and decoded bytes.
+
+    ``n_chars`` is the number of characters that the tokens cover.
+    """
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("tokens"))
+    docs = docs.withColumn("decoded", byte_bpe.decode(F.col("tokens.ids"), ranks))
+    return docs.select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2("decoded", 256).alias("decoded_sha256"),
+                       F.coalesce(F.get("tokens.ends", F.size("tokens.ends") - 1), F.lit(0)).alias("n_chars"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text for each of ``conversations``."""
+    plans = repair_plans(turns, conversations)
+    texts = repaired_turns(turns, plans).filter("sha256 IS NOT NULL").select(F.col("conv_id").alias("own"), "sha256")
+    return plans.join(texts, F.col("conv_id").eqNullSafe(F.col("own")), "left").select(
+        *plans.columns, F.coalesce("sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
