@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import base64
 import codecs
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from farebox.llm.batches import slices
 from farebox.llm.encoding import BEFORE_SPACE, PieceEncoder
@@ -26,6 +28,8 @@ from farebox.llm.encoding import BEFORE_SPACE, PieceEncoder
 # Contractions, words, numbers, other signs and white space are merged separately.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+TOKENS = ["ids", "starts", "ends"]
+
 
 def byte_characters() -> list[str]:
     """A visible character for each byte: its own in Latin-1 if it has one, else the next from U+0100 on."""
@@ -56,25 +60,29 @@ class Codec:
     """Encodes and decodes with one rank file."""
 
     def __init__(self, path: str):
+        self._ranks, table = read_ranks(path), byte_characters()
+        self._spelled = {token: "".join([table[b] for b in token]) for token in self._ranks}
+        # Decoding reverses the table.
+        byte_of = {c: b for b, c in enumerate(table)}
+        self._tokens = [b""] * (max(self._ranks.values()) + 1)
+        for token, i in self._ranks.items():
+            self._tokens[i] = bytes([byte_of[c] for c in self._spelled[token]])
+        self._lengths = np.array([len(t) for t in self._tokens], np.int64)
+        self._begins = np.cumsum(self._lengths) - self._lengths
+        self._bytes = np.frombuffer(b"".join(self._tokens), np.uint8)
+
+    @cached_property
+    def _encoder(self) -> PieceEncoder:
         from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-        ranks, table = read_ranks(path), byte_characters()
-        spelled = lambda token: "".join([table[b] for b in token])
+        ranks, spelled = self._ranks, self._spelled
         pairs = [merged_from(t, ranks) for t in sorted(ranks, key=ranks.get) if len(t) > 1]
-        tokenizer = Tokenizer(models.BPE({spelled(t): r for t, r in ranks.items()},
-                                         [(spelled(p[0]), spelled(p[1])) for p in pairs if p], ignore_merges=True))
+        tokenizer = Tokenizer(models.BPE({spelled[t]: r for t, r in ranks.items()},
+                                         [(spelled[p[0]], spelled[p[1]]) for p in pairs if p], ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(WORDS), "isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self._encoder = PieceEncoder(tokenizer, BEFORE_SPACE)
-
-        byte_of = {c: b for b, c in enumerate(table)}
-        self._tokens = [b""] * (max(ranks.values()) + 1)
-        for token, i in tokenizer.get_vocab().items():
-            self._tokens[i] = bytes([byte_of[c] for c in token])
-        self._lengths = np.array([len(t) for t in self._tokens], np.int64)
-        self._begins = np.cumsum(self._lengths) - self._lengths
-        self._bytes = np.frombuffer(b"".join(self._tokens), np.uint8)
+        return PieceEncoder(tokenizer, BEFORE_SPACE)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts in a row, the first character of each and the one behind, and how many each text has."""
@@ -106,23 +114,31 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode(text: Column, ranks_path: str) -> Column:
-    """Token ids of ``text``, and the characters from ``starts`` up to before ``ends`` that each covers.
+def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """``docs`` with the tokens of ``text``: ``ids``, and the characters from ``starts`` to before ``ends`` that each covers.
 
-    Special tokens in a text are ordinary text. NULL counts as empty. The
-    file must exist on every executor.
+    Special tokens in a text are ordinary text. NULL counts as empty. Columns
+    of these three names are replaced. The file must exist on every executor.
+    Texts pass in slices of a few megabytes.
     """
-    @F.arrow_udf("ids array<int>, starts array<int>, ends array<int>")
-    def run(column: pa.Array) -> pa.Array:
-        parts = []
-        for part in slices(column):
-            *values, counts = codec(ranks_path).encode(part.to_pylist())
-            offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            parts.append(pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(offsets, pa.array(v, pa.int32())) for v in values], ["ids", "starts", "ends"]))
-        return pa.concat_arrays(parts)
-
-    return run(text)
+    docs = docs.drop(*TOKENS)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column("text")):
+                *values, counts = codec(ranks_path).encode(part.to_pylist())
+                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(at, len(part)).columns,
+                     *[pa.ListArray.from_arrays(offsets, pa.array(v, pa.int32())) for v in values]],
+                    [*batch.schema.names, *TOKENS])
+                at += len(part)
+
+    schema = StructType(docs.schema.fields)
+    for name in TOKENS:
+        schema.add(name, ArrayType(IntegerType()))
+    return docs.mapInArrow(run, schema)
 
 
 def decode(ids: Column, ranks_path: str) -> Column:

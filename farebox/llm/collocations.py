@@ -28,11 +28,11 @@ from farebox.operators.joins import bounded_broadcast, is_small
 from farebox.session import fresh_dir
 from farebox.tables import write_parquet
 
-# Words counted at a time; their numbers within such a part take 21 bits, so three fit into 63.
-PART = (1 << 21) - 4
-SLICE_BYTES = 16 << 20
+# Words counted at a time; their numbers within such a part take 21 bits at most, so three fit into 63.
+PART = 1 << 20
+SLICE_BYTES = 6 << 20
 # Words in a group of stripes that is merged at once.
-GROUP_WORDS = 1 << 21
+GROUP_WORDS = 1 << 20
 # A frequent word is more than one in this many, so no language has more of them.
 FREQUENT = 1000
 # Parts into which the stripe of two frequent words is dealt.

@@ -106,12 +106,11 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     ``n_chars`` is the number of characters that the tokens cover.
     """
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    docs = read_table(spark, sf_dir, "documents").select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("tokens"))
-    docs = docs.withColumn("decoded", byte_bpe.decode(F.col("tokens.ids"), ranks))
-    return docs.select("doc_id", F.size("tokens.ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"),
-                       F.coalesce(F.get("tokens.ends", F.size("tokens.ends") - 1), F.lit(0)).alias("n_chars"))
+    docs = byte_bpe.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
+    docs = docs.select("doc_id", "ids", F.coalesce(F.get("ends", F.size("ends") - 1), F.lit(0)).alias("n_chars"))
+    return docs.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                       F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"), "n_chars")
 
 
 def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:

@@ -88,24 +88,24 @@ def test_tokens_equal_tiktoken_and_decode(spark):
     signs = "ab é日本語한국어\U0001f600́ \t\n  'sll1२٣ß<|endoftext|>\x1c\x85ÿ\0"
     texts = ["", " ", "a", "\n\n  x  y ", "don't we'll", "日本語" * 3000, "a" * 5000, " " * 500 + "b", "x" + "\n " * 99]
     texts += ["".join(pick.choices(signs, k=pick.randint(1, 200))) for _ in range(400)]
-    rows = spark.createDataFrame([(i, t) for i, t in enumerate([None, *texts, *texts])], "doc_id long, text string").repartition(3)
-    found = (rows.withColumn("tokens", byte_bpe.encode(F.col("text"), path))
-             .withColumn("back", byte_bpe.decode(F.col("tokens.ids"), path))
-             .withColumn("parts", byte_bpe.token_texts(F.col("tokens.ids"), path)).collect())
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate([None, *texts, *texts])],
+                                 "doc_id long, text string, ids string").repartition(3)
+    found = (byte_bpe.encode(rows, path).withColumn("back", byte_bpe.decode(F.col("ids"), path))
+             .withColumn("parts", byte_bpe.token_texts(F.col("ids"), path)).collect())
     assert len(found) == 2 * len(texts) + 1
     for row in found:
-        text, tokens = row["text"] or "", row["tokens"]
-        assert tokens["ids"] == known.encode_ordinary(text), repr(text)[:80]
+        text = row["text"] or ""
+        assert row["ids"] == known.encode_ordinary(text), repr(text)[:80]
         assert bytes(row["back"]) == text.encode()
         assert "".join(row["parts"]) == text
         # A token's characters are those that hold one of its bytes.
         character = [i for i, c in enumerate(text) for _ in c.encode()]
         at = 0
-        for token, start, stop in zip(*tokens):
+        for token, start, stop in zip(row["ids"], row["starts"], row["ends"]):
             size = len(known.decode_single_token_bytes(token))
             assert (start, stop) == (character[at], character[at + size - 1] + 1)
             at += size
-    assert rows.limit(0).select(byte_bpe.encode(F.col("text"), path)).count() == 0
+    assert byte_bpe.encode(rows.limit(0), path).count() == 0
     nothing = spark.createDataFrame([(None,)], "ids array<int>")
     assert bytes(nothing.select(byte_bpe.decode(F.col("ids"), path)).first()[0]) == b""
 
