@@ -135,7 +135,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                     [*batch.schema.names, *TOKENS])
                 at += len(part)
 
-    schema = StructType(docs.schema.fields)
+    schema = StructType(list(docs.schema.fields))
     for name in TOKENS:
         schema.add(name, ArrayType(IntegerType()))
     return docs.mapInArrow(run, schema)
