@@ -1,4 +1,4 @@
-"""Partitioned and clustered table layouts, and their upkeep.
+"""Partitioned and clustered table layouts.
 
 ``write_partitioned`` lays rows out one folder per partition value, sorted
 inside by the clustering columns, so a filter on the partition column
@@ -8,30 +8,27 @@ groups on the clustering columns. Rows are range-partitioned on
 partition holding a third of all rows is spread over several tasks and
 files instead of one.
 
-Replacing partitions survives a stop. Rewritten folders first move into
-``_swaps`` below the table, all at once; from then on the swap counts as
-decided, and whoever writes next finishes it (``finish_swaps``). While
-folders are being moved, a reader can still miss a partition.
+``farebox.operators.partitions`` keeps such tables up to date.
 """
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.tables import FileSystem
+from farebox.tables import input_bytes
+
+# Input that one task of a partitioned write sorts.
+TASK_BYTES = 256 << 20
 
 
-def write_tasks(spark: SparkSession) -> int:
-    """Tasks for a partitioned write: the session's shuffle partition count.
+def write_tasks(df: DataFrame, task_bytes: int = TASK_BYTES) -> int:
+    """Tasks for a partitioned write: as many as the input needs, the session's shuffle partitions at least.
 
     Given explicitly, so adaptive execution does not merge the pre-write
     shuffle into a few tasks that then write every folder one by one.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-input_bytes(df) // task_bytes))
 
 
 def clustered(df: DataFrame, partition_col: str, cluster_by: list[str]) -> DataFrame:
@@ -40,7 +37,7 @@ def clustered(df: DataFrame, partition_col: str, cluster_by: list[str]) -> DataF
     The hash as last range key splits values that many rows share.
     """
     order = [F.asc_nulls_last(partition_col)] + [F.asc_nulls_last(c) for c in cluster_by]
-    return (df.repartitionByRange(write_tasks(df.sparkSession), *order, F.xxhash64(*df.columns))
+    return (df.repartitionByRange(write_tasks(df), *order, F.xxhash64(*df.columns))
             .sortWithinPartitions(*order))
 
 
@@ -73,117 +70,3 @@ def scheme_value(scheme: str, ts: str = "tpep_pickup_datetime",
     if scheme == "pu_range":
         return F.floor(F.col(location) / step).cast("bigint").cast("string")
     raise ValueError(scheme)
-
-
-def partition_folders(spark: SparkSession, path: str, partition_col: str) -> dict[str, str]:
-    """Partition value -> folder name for every partition folder under ``path``."""
-    prefix = f"{partition_col}="
-    return {unquote(d[len(prefix):]): d
-            for d in FileSystem(spark, path).list_dirs(path) if d.startswith(prefix)}
-
-
-RETIRED = "_retired"
-SWAPS = "_swaps"
-EMPTIED = "_emptied"
-
-
-def retire(fs: FileSystem, path: str, folder: str, run: str) -> None:
-    """Move a partition folder out of the table into ``<path>/_retired/<run>/``.
-
-    Readers skip folders starting with ``_``; the files stay recoverable
-    until the table owner purges them under their own retention rules.
-    """
-    fs.rename(f"{path}/{folder}", f"{path}/{RETIRED}/{run}/{folder}")
-
-
-def swap_in(spark: SparkSession, staging: str, path: str, partition_col: str,
-            only: list[str] | None = None) -> None:
-    """Move the partition folders written to ``staging`` into the table.
-
-    Each live folder being replaced is retired first. With ``only``, listed
-    partitions that ``staging`` does not hold are retired too (they became
-    empty).
-    """
-    fs = FileSystem(spark, path)
-    written = partition_folders(spark, staging, partition_col)
-    for value, folder in partition_folders(spark, path, partition_col).items():
-        if value in (only or []) and value not in written:
-            fs.make_dirs(f"{staging}/{EMPTIED}/{folder}")
-    fs.rename(staging, f"{path}/{SWAPS}/{uuid.uuid4().hex[:12]}")
-    finish_swaps(spark, path)
-
-
-def finish_swaps(spark: SparkSession, path: str) -> None:
-    """Complete the partition swaps of a table that were decided but not finished.
-
-    Call it before reading a table in order to change it. Every step can be
-    repeated: a staged folder is moved in once its live one is out of the way.
-    """
-    fs = FileSystem(spark, path)
-    for run in fs.list_dirs(f"{path}/{SWAPS}"):
-        staged = f"{path}/{SWAPS}/{run}"
-        for folder in fs.list_dirs(f"{staged}/{EMPTIED}"):
-            if fs.exists(f"{path}/{folder}"):
-                retire(fs, path, folder, run)
-        for folder in fs.list_dirs(staged):
-            if "=" in folder:
-                if fs.exists(f"{path}/{folder}"):
-                    retire(fs, path, folder, run)
-                fs.rename(f"{staged}/{folder}", f"{path}/{folder}")
-        fs.rename(staged, f"{path}/{RETIRED}/{run}/_swap")
-
-
-def drop_partitions_before(spark: SparkSession, path: str, partition_col: str,
-                           cutoff: str) -> list[str]:
-    """Drop whole partitions whose (ISO date) value is before ``cutoff``.
-
-    The folders leave the table (moved to ``_retired``); rows of other
-    partitions are not rewritten and keep their files. Returns the dropped
-    values.
-    """
-    fs = FileSystem(spark, path)
-    run = uuid.uuid4().hex[:12]
-    dropped = []
-    for value, folder in sorted(partition_folders(spark, path, partition_col).items()):
-        if value < cutoff:
-            retire(fs, path, folder, run)
-            dropped.append(value)
-    return dropped
-
-
-def recluster_partitions(spark: SparkSession, path: str, partition_col: str,
-                         cluster_by: list[str], touched: list[str]) -> None:
-    """Re-sort only the ``touched`` partitions of a table at ``path``.
-
-    The touched partitions are read (pruned to those folders), sorted and
-    written to a staging folder next to the table; then each old folder is
-    retired and its rewritten one moved in. Untouched partitions keep their
-    files.
-    """
-    if not touched:
-        return
-    finish_swaps(spark, path)
-    table = spark.read.parquet(path)
-    part_type = table.schema[partition_col].dataType
-    values = [F.lit(v).cast(part_type) for v in touched]
-    rows = table.filter(F.col(partition_col).isin(values))
-    staging = f"{path}_recluster_{uuid.uuid4().hex[:8]}"
-    clustered(rows, partition_col, cluster_by).write.partitionBy(partition_col).parquet(staging)
-    swap_in(spark, staging, path, partition_col)
-
-
-def replace_partitions(df: DataFrame, path: str, partition_col: str,
-                       only: list[str] | None = None) -> None:
-    """Replace the partitions of the table at ``path`` that ``df`` holds.
-
-    ``df`` is written partitioned to a staging folder next to the table,
-    then each written partition folder is swapped for the live one (the old
-    one is retired). With ``only``, listed partitions that ``df`` no longer
-    holds are retired too.
-    """
-    spark = df.sparkSession
-    staging = f"{path}_staging_{uuid.uuid4().hex[:8]}"
-    # Rebalancing keeps a partition together but splits one too large for a task.
-    (df.hint("rebalance", partition_col)
-     .write.partitionBy(partition_col).parquet(staging))
-    swap_in(spark, staging, path, partition_col, only)

@@ -2,20 +2,16 @@
 
 Both tables are stored hash-bucketed by key (``_bucket`` folders). A batch
 touches a set of buckets; only those are read, merged with the batch and
-rewritten (staged next to the table, then swapped in), so untouched
-buckets keep their files. Merges are idempotent: applying the same rows
+rewritten, so untouched buckets keep their files. Merges are idempotent: applying the same rows
 again, or in other batches and orders, gives the same table.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.layout import finish_swaps, swap_in
-from farebox.tables import FileSystem
+from farebox.operators import partitions
 
 BUCKET = "_bucket"
 
@@ -85,15 +81,9 @@ def merge_into(spark: SparkSession, batch: DataFrame, path: str, key: str, bucke
     """
     staged = with_bucket(batch, key, buckets)
     rows = staged.drop(BUCKET)
-    fs = FileSystem(spark, path)
-    finish_swaps(spark, path)
-    if fs.exists(path):
+    if partitions.table_exists(spark, path):
         touched = staged.select(BUCKET).distinct()
-        stored = spark.read.parquet(path).join(touched, BUCKET, "left_semi").drop(BUCKET)
+        stored = partitions.read(spark, path).join(touched, BUCKET, "left_semi").drop(BUCKET)
         rows = rows.unionByName(stored)
     merged = with_bucket(combine(rows), key, buckets)
-    staging = f"{path}_staging_{uuid.uuid4().hex[:8]}"
-    (merged.hint("rebalance", BUCKET)
-     .write.partitionBy(BUCKET).parquet(staging))
-    swap_in(spark, staging, path, BUCKET)
-    return spark.read.parquet(path).drop(BUCKET)
+    return partitions.replace_partitions(merged, path, BUCKET).drop(BUCKET)

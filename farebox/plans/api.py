@@ -81,14 +81,11 @@ def utc_literal(text: str):
     return F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
 
 
-def load_state(spark: SparkSession, state_dir: str, before: int | None = None
-               ) -> tuple[int, inc.CursorState | None]:
-    """Latest stored state (its version number), optionally older than ``before``."""
+def load_state(spark: SparkSession, state_dir: str) -> tuple[int, inc.CursorState | None]:
+    """Latest stored state and its version number."""
     fs = FileSystem(spark, state_dir)
     versions = sorted(int(d.split("=", 1)[1]) for d in fs.list_dirs(state_dir)
                       if d.startswith("v="))
-    if before is not None:
-        versions = [v for v in versions if v < before]
     if not versions:
         return -1, None
     path = f"{state_dir}/v={versions[-1]}"

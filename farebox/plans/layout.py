@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import layout
+from farebox.operators import layout, partitions
 from farebox.plans.loads import export_to_lake
 from farebox.session import fresh_dir
 from farebox.sources.tables import read_trips
@@ -72,10 +72,10 @@ def expire_old_partitions(spark: SparkSession, root: str, cutoff: str = "2020-01
     base = base or fresh_dir(spark, "retention")
     lake = export_to_lake(read_trips(spark, root, "yellow"), "yellow", f"{base}/lake")
     path = f"{base}/yellow_tripdata_by_pickup_day"
-    layout.write_partitioned(lake.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")),
-                             path, "pickup_date")
-    layout.drop_partitions_before(spark, path, "pickup_date", cutoff)
-    return spark.read.parquet(path)
+    partitions.replace_partitions(lake.withColumn("pickup_date", F.to_date("tpep_pickup_datetime")),
+                                  path, "pickup_date", cluster_by=[])
+    partitions.drop_partitions_before(spark, path, "pickup_date", cutoff)
+    return partitions.read(spark, path)
 
 
 def recluster_partitions(spark: SparkSession, root: str, base: str | None = None,
@@ -87,9 +87,9 @@ def recluster_partitions(spark: SparkSession, root: str, base: str | None = None
     files = spark.read.parquet(f"{base}/lake/data/yellow/yellow_tripdata_*.parquet")
     appended = F.regexp_extract("_metadata.file_path", r"yellow_tripdata_(\d{4}-\d{2})", 1) >= first_appended
     path = f"{base}/yellow_tripdata_partitioned_clustered"
-    build_clustered_table(files.filter(~appended), path)
-    later = files.filter(appended).withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
-    later.write.mode("append").partitionBy("dropoff_date").parquet(path)
-    touched = [r[0].isoformat() for r in later.select("dropoff_date").distinct().collect()]
-    layout.recluster_partitions(spark, path, "dropoff_date", ["vendor_id"], touched)
-    return spark.read.parquet(path)
+    files = files.withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
+    partitions.replace_partitions(files.filter(~appended), path, "dropoff_date", cluster_by=["vendor_id"])
+    later = files.filter(appended)
+    partitions.append_rows(later, path, "dropoff_date")
+    touched = [r[0] for r in later.select(F.col("dropoff_date").cast("string")).distinct().collect()]
+    return partitions.recluster_partitions(spark, path, "dropoff_date", ["vendor_id"], touched)

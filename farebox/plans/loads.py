@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from farebox.operators import merge
 from farebox.operators.cleaning import clean_trips
-from farebox.operators.layout import retire
 from farebox.operators.quality import file_month
 from farebox.schemas import SERVICES, TRIP_TABLES
 from farebox.session import fresh_dir
@@ -45,7 +44,8 @@ def export_to_lake(trips: DataFrame, service: str, lake: str) -> DataFrame:
     for d in fs.list_dirs(staging):
         name = f"{unquote(d.split('=', 1)[1])}.parquet"
         if fs.exists(f"{dest}/{name}"):
-            retire(fs, dest, name, run)
+            # Readers skip names with an underscore; the old export stays for whoever owns the lake.
+            fs.rename(f"{dest}/{name}", f"{dest}/_retired/{run}/{name}")
         fs.rename(f"{staging}/{d}", f"{dest}/{name}")
     fs.delete(staging)
     return spark.read.parquet(f"{dest}/*.parquet")

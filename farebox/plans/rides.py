@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators import nested, versions
+from farebox.operators import nested, partitions, versions
 from farebox.operators.joins import bounded_broadcast
 from farebox.session import fresh_dir
 from farebox.sources.tables import read_table
@@ -70,16 +70,23 @@ def ride_records_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_rides(batch: DataFrame, path: str, buckets: int = RIDE_BUCKETS) -> DataFrame:
-    """Add ride deliveries to the table at ``path``; the version history of all of them.
+    """Add ride deliveries to the history at ``path``: a row per version with its validity range.
 
-    Every distinct delivery is kept and the versions are derived from those, so
-    a late one finds its place however the deliveries were batched.
+    ``<path>/deliveries`` keeps every distinct delivery, so that a late one
+    finds its place. ``<path>/history`` holds the versions; a batch rewrites
+    it only for the buckets of its rides. A batch repeated after a stop gives
+    the same history.
     """
+    spark = batch.sparkSession
     values = [c for c in batch.columns if c not in ("record_hash", "extracted_at")]
     deliveries = versions.merge_into(
-        batch.sparkSession, batch.select("record_hash", *values, "extracted_at"), path, "record_hash", buckets,
+        spark, batch.select("record_hash", *values, "extracted_at"), f"{path}/deliveries", "record_hash", buckets,
         lambda rows: rows.dropDuplicates(["record_hash", "extracted_at"]))
-    return versions.versions(deliveries, "record_hash", "extracted_at")
+    touched = versions.with_bucket(batch, "record_hash", buckets).select(versions.BUCKET).distinct()
+    stored = partitions.read(spark, f"{path}/deliveries").join(touched, versions.BUCKET, "left_semi")
+    history = versions.versions(stored.select(*deliveries.columns), "record_hash", "extracted_at")
+    return partitions.replace_partitions(versions.with_bucket(history, "record_hash", buckets), f"{path}/history",
+                                         versions.BUCKET).drop(versions.BUCKET)
 
 
 def ride_records_history(spark: SparkSession, root: str) -> DataFrame:

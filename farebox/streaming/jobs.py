@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from farebox.operators import incremental as inc
+from farebox.operators import partitions
 from farebox.operators import warehouse as wh
-from farebox.operators.layout import finish_swaps, replace_partitions
-from farebox.plans.api import CURSOR_COLUMN, initial_state, load_state, save_state
+from farebox.plans.api import incremental_run, loaded_rides
 from farebox.plans.loads import backfill
 from farebox.schemas import GREEN, SERVICES, YELLOW, ServiceSpec
 from farebox.tables import FileSystem
@@ -51,25 +51,44 @@ def daily_trip_counts(spark: SparkSession, folder: str, result: str, checkpoint:
     return spark.read.parquet(result)
 
 
+# Below a cumulative table: the files it has taken in. Readers of the table skip the folder.
+LOADED_FILES = "_files"
+FILE = "_file"
+
+
+def loaded_files(spark: SparkSession, target: str) -> DataFrame:
+    """The files that a cumulative table has taken in, with the load each came by."""
+    path = f"{target}/{LOADED_FILES}"
+    if FileSystem(spark, path).exists(path):
+        return spark.read.schema("file string, load_id string").parquet(path)
+    return spark.createDataFrame([], "file string, load_id string")
+
+
 def merge_ingest(spark: SparkSession, folder: str, target: str, checkpoint: str,
                  service: str = "yellow", once: bool = True) -> DataFrame:
     """Insert-only merge of every newly arrived monthly file into ``target``.
 
     Each batch keeps rows whose fingerprint first occurs in their own file
     (the earliest month wins when files arrive together) and that the
-    target lacks; replaying a batch inserts nothing twice.
+    target lacks. The table itself lists the files it has taken in, so a lost
+    or new checkpoint neither loses nor repeats rows. A load is named after
+    its files: one repeated after a stop replaces its own rows.
     """
     spec = SERVICES[service]
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            backfill(spark, batch, service, target, load_id=f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+        known = loaded_files(spark, target).select("file")
+        arrived = batch.select(F.col(FILE).alias("file")).distinct().join(known, "file", "left_anti")
+        load = arrived.agg(F.count("file"), F.bit_xor(F.xxhash64("file")), F.min("file")).first()
+        if not load[0]:
+            return
+        load_id = f"files-{hashlib.md5(repr(tuple(load)).encode()).hexdigest()}"
+        rows = batch.join(arrived.withColumnRenamed("file", FILE), FILE, "left_semi").drop(FILE)
+        backfill(spark, rows, service, target, load_id=load_id)
+        arrived.select("file", F.lit(load_id).alias("load_id")).write.mode("append").parquet(f"{target}/{LOADED_FILES}")
 
-    _run(trip_stream(spark, folder, spec).writeStream.foreachBatch(merge_batch),
-         checkpoint, once)
+    stream = trip_stream(spark, folder, spec).withColumn(FILE, F.col("_metadata.file_path"))
+    _run(stream.writeStream.foreachBatch(merge_batch), checkpoint, once)
     return spark.read.parquet(target).select("unique_row_id", "filename", *spec.names)
 
 
@@ -113,7 +132,7 @@ def monthly_zone_revenue(spark: SparkSession, green_folder: str, yellow_folder:
             path = f"{state}/{name}"
             stored = _state_rows(spark, path, parts, spec)
             merged = wh.dedupe_staging(rows.unionByName(stored), order)
-            replace_partitions(merged, path, "_part")
+            partitions.replace_partitions(merged, path, "_part")
             touched += parts
         if not touched:
             return
@@ -124,17 +143,16 @@ def monthly_zone_revenue(spark: SparkSession, green_folder: str, yellow_folder:
         rows = wh.monthly_zone_revenue(fact).withColumn(
             "_part", F.concat(F.col("service_type"), F.lit("_"),
                               F.date_format("revenue_month", "yyyy-MM")))
-        replace_partitions(rows, mart, "_part", only=touched)
+        partitions.replace_partitions(rows, mart, "_part", only=touched)
 
     _run(both.writeStream.foreachBatch(process), checkpoint, once)
-    return spark.read.parquet(mart).drop("_part")
+    return partitions.read(spark, mart).drop("_part")
 
 
 def _state_rows(spark: SparkSession, path: str, parts: list[str], spec: ServiceSpec) -> DataFrame:
     """Stored deduplicated rows of the given partitions (empty before the first)."""
-    finish_swaps(spark, path)
-    if FileSystem(spark, path).exists(path):
-        return spark.read.parquet(path).filter(F.col("_part").isin(parts))
+    if partitions.table_exists(spark, path):
+        return partitions.read(spark, path).filter(F.col("_part").isin(parts))
     empty, _ = wh.staging_input(spark.createDataFrame([], spec.schema), spec)
     return empty.withColumn("_part", F.lit(None).cast("string"))
 
@@ -145,21 +163,14 @@ def page_replay(spark: SparkSession, landing: str, dest: str, checkpoint: str,
     """Incremental API load run once per arriving page, cursor kept between runs.
 
     Pages land as folders ``page=<n>``. Each micro-batch holds one or more
-    whole pages; they are applied in page order with the stored cursor.
-    Output and state are written under the batch id, and a batch reads the
-    state of the batches before it, so a replayed batch rewrites the same
-    output instead of appending twice.
+    whole pages and is one incremental run, which goes on from the cursor that
+    the runs before it left in ``dest``. A batch repeated after a stop, or
+    read again by a new checkpoint, adds nothing twice.
     """
     stream = spark.readStream.schema(schema).option("basePath", landing).json(landing)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        records = normalize(batch, keep=("page",))
-        _, stored = load_state(spark, f"{dest}/_state", before=batch_id)
-        state = stored or initial_state(spark, initial)
-        out = f"{dest}/rides/batch_id={batch_id}"
-        inc.cursor_append(records, CURSOR_COLUMN, state, "page").write.mode("overwrite").parquet(out)
-        appended = spark.read.parquet(out)
-        save_state(inc.advance(state, appended, CURSOR_COLUMN), f"{dest}/_state", batch_id)
+        incremental_run(normalize(batch, keep=("page",)), dest, initial, page_col="page")
 
     _run(stream.writeStream.foreachBatch(process), checkpoint, once)
-    return spark.read.parquet(f"{dest}/rides").drop("batch_id", inc.HASH)
+    return loaded_rides(spark, dest)

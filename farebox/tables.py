@@ -23,6 +23,14 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
     return df.sparkSession.read.parquet(path)
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Size of the files that ``df`` reads, by the optimizer's statistics; inputs without files count 0."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    # Spark takes inputs of unknown size for immensely large.
+    return sum(size for size in sizes if size < 1 << 60)
+
+
 class FileSystem:
     """Thin access to the Hadoop file system behind a path."""
 

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from farebox.operators import partitions
 from farebox.plans import layout as L
 from farebox.plans import layout_sql as sql
 
@@ -42,14 +43,17 @@ def test_partition_row_counts(spark, small):
 def test_expire_old_partitions(spark, small, tmp_path):
     out = L.expire_old_partitions(spark, small, base=str(tmp_path))
     assert_same(out, small, sql.EXPIRE_OLD_PARTITIONS_SQL)
-    left = os.listdir(tmp_path / "yellow_tripdata_by_pickup_day")
-    assert all(d >= "pickup_date=2020-01-01" for d in left if d.startswith("pickup_date="))
+    left = partitions.read_values(spark, str(tmp_path / "yellow_tripdata_by_pickup_day"))
+    assert left and all(d is None or d >= "2020-01-01" for d in left)
 
 
 def test_recluster_touches_only_appended_partitions(spark, small, tmp_path):
     out = L.recluster_partitions(spark, small, base=str(tmp_path))
     assert_same(out, small, sql.RECLUSTER_PARTITIONS_SQL)
-    _vendor_order_ok(str(tmp_path / "yellow_tripdata_partitioned_clustered"), "dropoff_date")
+    folders = {os.path.dirname(r[0]) for r in out.select(F.input_file_name()).distinct().collect()}
+    assert len(folders) == len(partitions.read_values(spark, str(tmp_path / "yellow_tripdata_partitioned_clustered")))
+    for version in {os.path.dirname(f) for f in folders}:
+        _vendor_order_ok(version.removeprefix("file://"), "dropoff_date")
 
 
 def test_partition_scheme_layout(spark, small, tmp_path):

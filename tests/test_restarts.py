@@ -5,37 +5,126 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import layout
-from farebox.plans import api, rides
-from farebox.tables import FileSystem
+from farebox.operators import layout, partitions
+from farebox.plans import api, loads, rides
+from farebox.sources.tables import read_trips
+from farebox.streaming import jobs
 
 
 class Stop(Exception):
     pass
 
 
-@pytest.mark.parametrize("moves", range(6))
-def test_a_stopped_swap_loses_nothing(spark, tmp_path, monkeypatch, moves):
+def ids(table):
+    return sorted(r.id for r in table.collect())
+
+
+class Stopping:
+    """A session whose n-th change of the catalog never happens."""
+
+    def __init__(self, spark, monkeypatch, changes):
+        run, left = type(spark).sql, [changes]
+
+        def sql(self, text, *args, **kwargs):
+            if text.startswith("ALTER"):
+                if not left[0]:
+                    raise Stop
+                left[0] -= 1
+            return run(self, text, *args, **kwargs)
+
+        monkeypatch.setattr(type(spark), "sql", sql)
+
+
+@pytest.mark.parametrize("changes", range(4))
+def test_a_stopped_replacement_leaves_whole_partitions(spark, tmp_path, monkeypatch, changes):
     path = str(tmp_path / "t")
     old = spark.range(40).selectExpr("id", "id % 4 AS part")
-    layout.write_partitioned(old, path, "part")
-    move, left = FileSystem.rename, [moves]
+    partitions.replace_partitions(old, path, "part")
+    new = old.filter("part < 2").withColumn("id", F.col("id") + 100)
+    Stopping(spark, monkeypatch, changes)
+    try:
+        partitions.replace_partitions(new, path, "part", only=["0", "1", "2"])
+    except Stop:
+        assert changes < 3
+    monkeypatch.undo()
+    by_part = {p: ids(partitions.read(spark, path).filter(F.col("part") == p)) for p in range(4)}
+    for p, found in by_part.items():
+        before = [i for i in range(40) if i % 4 == p]
+        assert found in ([before] if p == 3 else [before, [i + 100 for i in before] if p < 2 else []])
+    # Later replacements win whatever the stopped one left, and dropped partitions stay away.
+    partitions.replace_partitions(old.filter("part < 2").withColumn("id", F.col("id") + 200), path, "part")
+    assert partitions.drop_partitions_before(spark, path, "part", "1") == ["0"]
+    after = partitions.append_rows(old.filter("id IN (0, 1)"), path, "part")
+    assert ids(after.filter("part < 2")) == [0, 1, *[i + 200 for i in range(40) if i % 4 == 1]]
+
+
+def test_readers_see_every_row_while_partitions_are_sorted_anew(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    rows = spark.range(60).selectExpr("id", "nullif(id % 3, 2) AS part", "id % 7 AS vendor")
+    partitions.replace_partitions(rows.filter("id < 50"), path, "part", cluster_by=["vendor"])
+    partitions.append_rows(rows.filter("id >= 50"), path, "part")
+    seen, run = [], type(spark).sql
 
-    def rename(self, src, dst):
-        if not left[0]:
-            raise Stop
-        left[0] -= 1
-        return move(self, src, dst)
+    def sql(self, text, *args, **kwargs):
+        out = run(self, text, *args, **kwargs)
+        if text.startswith("ALTER"):
+            seen.append(ids(partitions.read(spark, path)))
+        return out
 
-    monkeypatch.setattr(FileSystem, "rename", rename)
-    with pytest.raises(Stop):
-        layout.replace_partitions(old.filter("part < 2").withColumn("id", F.col("id") + 100), path, "part",
-                                  only=["0", "1", "2"])
+    monkeypatch.setattr(type(spark), "sql", sql)
+    files = {r[0] for r in partitions.read(spark, path).filter("part = 1").select(F.input_file_name()).collect()}
+    out = partitions.recluster_partitions(spark, path, "part", ["vendor"], ["0", None])
+    assert len(seen) == 2 and all(s == list(range(60)) for s in seen)
+    assert {r[0] for r in out.filter("part = 1").select(F.input_file_name()).collect()} == files
+
+
+def test_files_without_a_catalog_are_an_error(spark, tmp_path):
+    path = str(tmp_path / "t")
+    partitions.replace_partitions(spark.range(4).selectExpr("id", "id AS part"), path, "part")
+    spark.sql(f"DROP TABLE {partitions.table_name(path)}")
+    with pytest.raises(RuntimeError):
+        partitions.replace_partitions(spark.range(4).selectExpr("id", "id AS part"), path, "part")
+
+
+def test_write_tasks_follow_the_input(spark, tmp_path):
+    found = []
+    for n in (1000, 100_000):
+        spark.range(n).selectExpr("id", "uuid() AS text", "id % 3 AS day").write.parquet(str(tmp_path / str(n)))
+        rows = spark.read.parquet(str(tmp_path / str(n))).withColumn("more", F.length("text"))
+        found.append(layout.write_tasks(rows, task_bytes=100_000))
+    assert found[0] == int(spark.conf.get("spark.sql.shuffle.partitions")) and found[1] > 20
+
+
+def test_a_new_checkpoint_loses_and_repeats_nothing(spark, small, tmp_path, monkeypatch):
+    trips = read_trips(spark, small, "green")
+    landing, target = str(tmp_path / "landing"), str(tmp_path / "trips")
+
+    def arrive(month):
+        trips.filter(F.contains("source_file", F.lit(month))).coalesce(1).write.mode("append").parquet(landing)
+
+    def ingest(checkpoint):
+        return jobs.merge_ingest(spark, landing, target, str(tmp_path / checkpoint), "green")
+
+    arrive("2019-01")
+    first = ingest("one")
+    assert ingest("two").count() == first.count()
+    arrive("2019-02")
+    # The load is stopped after its rows were written, before its files were noted.
+    load = jobs.backfill
+
+    def stopped(*args, **kwargs):
+        load(*args, **kwargs)
+        raise Stop
+
+    monkeypatch.setattr(jobs, "backfill", stopped)
+    with pytest.raises(Exception):
+        ingest("three")
     monkeypatch.undo()
-    layout.finish_swaps(spark, path)
-    got = sorted(r.id for r in spark.read.parquet(path).collect())
-    new = [i + 100 for i in range(40) if i % 4 < 2] + [i for i in range(40) if i % 4 == 3]
-    assert got == (sorted(new) if moves else list(range(40)))
+    found = ingest("four")
+    months = trips.filter(F.col("source_file").rlike("2019-0[12]"))
+    expected = loads.backfill(spark, months, "green", str(tmp_path / "expected"))
+    assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+    assert jobs.loaded_files(spark, target).select("file").distinct().count() == 2
 
 
 def test_a_hot_day_is_written_by_several_tasks(spark, tmp_path):
@@ -79,8 +168,9 @@ def test_history_does_not_depend_on_batches(spark, tmp_path):
     whole = sorted(rides.history_rides(rows, str(tmp_path / "one")).collect())
     rides.history_rides(rows.filter("vendor_name = 'A'"), str(tmp_path / "two"))
     assert [r.vendor_name for r in sorted(whole, key=lambda r: r.valid_from)] == ["A", "B", "A"]
-    assert sorted(rides.history_rides(rows.filter("vendor_name = 'B'"), str(tmp_path / "two")).collect(), key=str) \
-        == sorted(whole, key=str)
+    rides.history_rides(rows.filter("vendor_name = 'B'"), str(tmp_path / "two"))
+    stored = partitions.read(spark, str(tmp_path / "two" / "history")).select("record_hash", "vendor_name", "valid_from", "valid_to", "is_current")
+    assert sorted(stored.collect(), key=str) == sorted(whole, key=str)
 
 
 def test_row_ids_do_not_depend_on_splits(spark, tmp_path):
