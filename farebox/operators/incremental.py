@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import snake_case
-from farebox.operators.nested import parse_timestamps, record_hash, timestamp_columns
+from farebox.operators.nested import AS_IS, ISO_TIME, parse_timestamps, record_hash, unread_times, value_kinds
 
 HASH = "_record_hash"
 
@@ -40,29 +40,37 @@ def pages_until_empty(records: DataFrame, page_col: str = "page", first_page: in
     return records.filter((F.col(page_col) >= first_page) & (F.col(page_col) < empty))
 
 
-def api_normalizer(records: DataFrame, drop: tuple[str, ...] = ("page",)
-                   ) -> Callable[[DataFrame], DataFrame]:
-    """Learn the record schema from ``records``; return the normaliser.
+def learn_fields(records: DataFrame, known: dict[str, str] | None = None,
+                 drop: tuple[str, ...] = ("page",)) -> dict[str, str]:
+    """How to store each field of API records; fields already ``known`` are not looked at again.
 
-    Columns NULL in every record are dropped, names go to snake case, and
-    text columns holding only time texts become UTC timestamps. The
-    decisions are taken once, so every later batch gets the same columns.
+    Fields NULL in every record are left out until one has a value.
     """
-    cols = [c for c in records.columns if c not in drop]
-    counts = records.agg(*[F.count(F.col(f"`{c}`")).alias(f"n{i}")
-                           for i, c in enumerate(cols)]).first()
-    names = {c: snake_case(c) for i, c in enumerate(cols) if counts[f"n{i}"] > 0}
+    known = known or {}
+    return known | value_kinds(records, [c for c in records.columns if c not in drop and c not in known])
+
+
+def api_normalizer(records: DataFrame, fields: dict[str, str] | None = None) -> Callable[..., DataFrame]:
+    """The normaliser of records whose ``fields`` were learned before, or are learned from ``records``.
+
+    Names go to snake case and text columns that hold times become UTC
+    timestamps; a text that can't be read as one becomes NULL. The decisions
+    are taken once, so every later batch gets the same columns.
+    """
+    fields = learn_fields(records) if fields is None else fields
+    names = {c: snake_case(c) for c in fields}
     if len(set(names.values())) != len(names):
         raise ValueError("column names collide after normalising")
+    times = {names[c]: kind == ISO_TIME for c, kind in fields.items() if kind != AS_IS}
 
-    def rename(batch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-        return batch.select(*[F.col(f"`{c}`").alias(n) for c, n in names.items()], *keep)
-
-    found = timestamp_columns(rename(records))
+    def normalize(batch: DataFrame, keep: tuple[str, ...] = (), unread: str | None = None) -> DataFrame:
+        """Normalised records; columns in ``keep`` pass through unchanged.
 
-    def normalize(batch: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-        """Normalised records; columns in ``keep`` pass through unchanged."""
-        return parse_timestamps(rename(batch, keep), found)
+        ``unread`` names a column for the time texts that could not be read.
+        """
+        batch = batch.select(*[F.col(f"`{c}`").alias(names[c]) for c in batch.columns if c in names], *keep)
+        own = {c: iso for c, iso in times.items() if c in batch.columns}
+        return parse_timestamps(batch.withColumn(unread, unread_times(batch, own)) if unread else batch, own)
 
     return normalize
 

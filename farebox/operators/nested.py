@@ -61,42 +61,59 @@ def normalize_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def timestamp_columns(df: DataFrame, columns: list[str] | None = None) -> dict[str, bool]:
-    """Text columns that hold only time texts -> whether they are ISO with a zone.
+# How a column's values are stored: as they are, or read as times with a zone or in UTC.
+AS_IS, ISO_TIME, UTC_TIME = "value", "iso time", "utc time"
+
 
-    A column qualifies when it has at least one value and every non-NULL
-    value parses, either as ISO text with a zone (``...T...Z``) or as
-    ``yyyy-MM-dd HH:mm:ss`` read as UTC. One aggregate over the data.
+def value_kinds(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """How to store each column that has values; columns of NULLs are left out.
+
+    A text column holds times if more than half of its values can be read as
+    such, either as ISO text with a zone (``...T...Z``) or as
+    ``yyyy-MM-dd HH:mm:ss`` in UTC. One aggregate over the data.
     """
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)
-                 and (columns is None or f.name in columns)]
-    if not text_cols:
+    if not columns:
         return {}
     checks = []
-    for i, c in enumerate(text_cols):
+    for i, c in enumerate(columns):
         v = F.col(f"`{c}`")
-        checks += [F.count(v).alias(f"n{i}"),
-                   F.count_if(v.isNotNull() & utc_instant(v, iso=True).isNull()).alias(f"iso{i}"),
-                   F.count_if(v.isNotNull() & utc_instant(v).isNull()).alias(f"plain{i}")]
-    stats = df.agg(*checks).first()
+        checks.append(F.count(v).alias(f"n{i}"))
+        if isinstance(df.schema[c].dataType, T.StringType):
+            checks += [F.count(utc_instant(v, iso=True)).alias(f"iso{i}"), F.count(utc_instant(v)).alias(f"utc{i}")]
+    stats = df.agg(*checks).first().asDict()
     found = {}
-    for i, c in enumerate(text_cols):
-        if stats[f"n{i}"] > 0 and stats[f"iso{i}"] == 0:
-            found[c] = True
-        elif stats[f"n{i}"] > 0 and stats[f"plain{i}"] == 0:
-            found[c] = False
+    for i, c in enumerate(columns):
+        n, iso, utc = (stats.get(f"{key}{i}", 0) for key in ("n", "iso", "utc"))
+        if n:
+            found[c] = ISO_TIME if 2 * iso > n else UTC_TIME if 2 * utc > n else AS_IS
     return found
 
 
+def timestamp_columns(df: DataFrame, columns: list[str] | None = None) -> dict[str, bool]:
+    """Text columns that hold times -> whether they are ISO with a zone."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)
+             and (columns is None or f.name in columns)]
+    return {c: kind == ISO_TIME for c, kind in value_kinds(df, texts).items() if kind != AS_IS}
+
+
 def parse_timestamps(df: DataFrame, found: dict[str, bool]) -> DataFrame:
-    """Convert the columns found by ``timestamp_columns`` to UTC timestamps."""
+    """Convert the columns found by ``timestamp_columns`` to UTC timestamps; unreadable texts become NULL."""
     if not found:
         return df
     return df.withColumns({c: utc_instant(F.col(f"`{c}`"), iso=iso) for c, iso in found.items()})
 
 
+def unread_times(df: DataFrame, found: dict[str, bool]) -> Column:
+    """The texts of a row that ``parse_timestamps`` can't read, with their columns; NULL if there are none."""
+    texts = [F.when(F.col(f"`{c}`").isNotNull() & utc_instant(F.col(f"`{c}`"), iso=iso).isNull(),
+                    F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("text"))) for c, iso in found.items()]
+    if not texts:
+        return F.lit(None).cast("array<struct<column:string,text:string>>")
+    return F.nullif(F.array_compact(F.array(*texts)), F.array().cast("array<struct<column:string,text:string>>"))
+
+
 def infer_timestamps(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Turn text columns holding only time texts into UTC timestamps."""
+    """Turn text columns that hold times into UTC timestamps."""
     return parse_timestamps(df, timestamp_columns(df, columns))
 
 

@@ -31,11 +31,36 @@ def paged_records(spark: SparkSession, root: str) -> DataFrame:
     return inc.api_normalizer(pages)(pages)
 
 
+UNREAD = "_unread"
+
+
+def stored_fields(spark: SparkSession, dest: str) -> dict[str, str]:
+    """The fields that earlier runs into ``dest`` have learned (empty before the first)."""
+    if not FileSystem(spark, dest).exists(f"{dest}/_fields"):
+        return {}
+    return {r["field"]: r["kind"] for r in spark.read.schema("field string, kind string").json(f"{dest}/_fields").collect()}
+
+
 def extract(spark: SparkSession, root: str, dest: str) -> DataFrame:
-    """Fetch and normalise all pages once, staged below ``dest`` for this run."""
-    path = f"{dest}/_extract"
-    paged_records(spark, root).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Fetch and normalise all pages once, staged below ``dest`` for this run.
+
+    What was learned about the fields is kept with the table, so that later
+    runs only look at new fields and store the known ones alike. Time texts
+    that can't be read become NULL and are listed by ``unread_times``.
+    """
+    path, known = f"{dest}/_extract", stored_fields(spark, dest)
+    pages = inc.pages_until_empty(read_table(spark, root, "api_rides"))
+    fields = inc.learn_fields(pages, known)
+    if fields != known:
+        spark.createDataFrame(sorted(fields.items()), "field string, kind string").coalesce(1) \
+            .write.mode("overwrite").json(f"{dest}/_fields")
+    inc.api_normalizer(pages, fields)(pages, unread=UNREAD).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).drop(UNREAD)
+
+
+def unread_times(spark: SparkSession, dest: str) -> DataFrame:
+    """The time texts of the last extract that could not be read: ``column`` and ``text``."""
+    return spark.read.parquet(f"{dest}/_extract").select(F.explode(UNREAD).alias("found")).select("found.*")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:

@@ -124,3 +124,24 @@ def test_running_max_across_page_blocks(spark, monkeypatch):
     got = {r.p: r._before for r in inc.running_max_before(df, "p", "v", F.lit(4)).collect()}
     for i in range(len(vals)):
         assert got[i + 1] == max([4] + vals[:i])
+
+
+def test_one_unreadable_time_is_one_null(spark, tmp_path, monkeypatch):
+    # Made-up rides; one drop-off is no time, one field never has a value.
+    rows = [(1, f"2009-06-{d:02d} 10:00:00", f"2009-06-{d:02d} 11:00:00", None) for d in range(16, 26)]
+    rows.append((1, "2009-06-26 10:00:00", "2009-06-27 11:00:00", None))
+    schema = "page long, Trip_Pickup_DateTime string, Trip_Dropoff_DateTime string, Rate_Code string"
+    root, dest = str(tmp_path), str(tmp_path / "dest")
+    spark.createDataFrame([*rows, (1, "soon", "2009-06-27 11:30:00", None)], schema).write.parquet(f"{root}/api_rides.parquet")
+    out = A.api_rides_incremental_load(spark, root, dest)
+    assert dict(out.dtypes) == {"trip_pickup_date_time": "timestamp", "trip_dropoff_date_time": "timestamp"}
+    assert out.count() == 12 and out.filter("trip_pickup_date_time IS NULL").count() == 1
+    assert [tuple(r) for r in A.unread_times(spark, dest).collect()] == [("trip_pickup_date_time", "soon")]
+    # The kinds are kept: a later delivery of nothing but unreadable times changes no type.
+    later = [(1, "?", "2009-06-28 11:00:00", "B")]
+    spark.createDataFrame(later, schema).write.mode("overwrite").parquet(f"{root}/api_rides.parquet")
+    looked_at, learn = [], inc.value_kinds
+    monkeypatch.setattr(inc, "value_kinds", lambda df, columns: looked_at.append(columns) or learn(df, columns))
+    assert A.incremental_run(A.extract(spark, root, dest), dest) == 1
+    assert looked_at == [["Rate_Code"]]
+    assert dict(A.loaded_rides(spark, dest).dtypes) == {**dict(out.dtypes), "rate_code": "string"}
