@@ -1,4 +1,4 @@
-"""Reports on loads and demand: rows per loaded file, lost trips, revenue changes, daily demand."""
+"""Reports on loads and demand: rows per loaded file, lost trips, revenue changes, daily demand, travel times."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from farebox.functions import month_start
 from farebox.operators import warehouse as wh
 from farebox.operators.cleaning import clean_trips, drop_unrepresentable_dropoffs, repaired_payment
+from farebox.operators.joins import bounded_broadcast
+from farebox.operators.quantiles import exact_quantiles
 from farebox.plans import warehouse
 from farebox.schemas import GREEN, SERVICES, YELLOW
 from farebox.session import fresh_dir
@@ -119,3 +121,22 @@ def daily_zone_demand(spark: SparkSession, root: str, first: str = "2019-01-01",
         F.lag("trips", 7).over(by_day).alias("trips_week_before"),
         F.when(F.count("trips").over(month) == 28, F.avg("trips").over(month)).alias("mean_prior_28_days"))
     return write_parquet(demand, path or fresh_dir(spark, "daily_zone_demand"))
+
+
+def zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and slow travel times between known zones, per service and month."""
+    fhv = drop_unrepresentable_dropoffs(clean_trips(read_trips(spark, root, "fhv"), SERVICES["fhv"]))
+    known = wh.dim_zones(read_zones(spark, root)).filter(~F.col("borough").eqNullSafe("Unknown")).select("location_id")
+    known = bounded_broadcast(known)
+    for column in ("pu_location_id", "do_location_id"):
+        fhv = fhv.join(known, F.col(column) == F.col("location_id"), "left_semi")
+    columns = ["service_type", "pickup_datetime", "dropoff_datetime", "pickup_location_id", "dropoff_location_id"]
+    fhv = fhv.withColumnsRenamed({"pu_location_id": columns[3], "do_location_id": columns[4]})
+    trips = warehouse.fact_trips_plan(spark, root).select(*columns).unionByName(
+        fhv.withColumn("service_type", F.lit("fhv")).select(*columns)).filter("dropoff_datetime > pickup_datetime")
+    trips = trips.select("service_type", month_start("pickup_datetime").alias("month"), *columns[3:],
+                         F.timestamp_diff("MICROSECOND", "pickup_datetime", "dropoff_datetime").alias("micros"))
+    times = exact_quantiles(trips, ["service_type", "month", *columns[3:]], "micros", {"median": 50, "p90": 90})
+    minute = 60_000_000
+    return times.select("service_type", "month", *columns[3:], F.col("n").alias("trips"),
+                        (F.col("median") / minute).alias("median_minutes"), (F.col("p90") / minute).alias("p90_minutes"))

@@ -53,3 +53,16 @@ SELECT z AS location_id, d AS pickup_date, n AS trips, lag(n, 7) OVER (PARTITION
   CASE WHEN d >= DATE '2019-01-29' THEN avg(n) OVER (PARTITION BY z ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END
     AS mean_prior_28_days
 FROM demand"""
+
+ZONE_TRAVEL_TIMES_SQL = f"""
+WITH known AS (SELECT CAST(locationid AS BIGINT) AS id FROM taxi_zones WHERE borough IS DISTINCT FROM 'Unknown'),
+trips AS (
+  SELECT service_type, pickup_datetime AS p, dropoff_datetime AS d, pickup_location_id, dropoff_location_id
+  FROM ({FACT_TRIPS_SQL})
+  UNION ALL SELECT 'fhv', pickup_datetime, "dropOff_datetime", "PUlocationID", "DOlocationID" FROM fhv_trips
+  WHERE "dropOff_datetime" <= TIMESTAMP '2262-04-11 23:47:16.854775'
+    AND "PUlocationID" IN (SELECT id FROM known) AND "DOlocationID" IN (SELECT id FROM known)),
+times AS (SELECT *, date_diff('microsecond', p, d) / 60000000.0 AS minutes FROM trips WHERE d > p)
+SELECT service_type, CAST(date_trunc('month', p) AS TIMESTAMP) AS month, pickup_location_id, dropoff_location_id,
+  count(*) AS trips, quantile_cont(minutes, 0.5) AS median_minutes, quantile_cont(minutes, 0.9) AS p90_minutes
+FROM times GROUP BY ALL"""

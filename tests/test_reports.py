@@ -1,8 +1,12 @@
 """Load, attrition, revenue and demand reports agree with the reference SQL."""
 
+import random
+
+import numpy as np
 import pytest
 
 from compare import assert_same
+from farebox.operators.quantiles import exact_quantiles
 from farebox.plans import reports as r
 from farebox.plans import reports_sql as sql
 from farebox.plans import warehouse, warehouse_sql
@@ -12,6 +16,7 @@ JOBS = [
     (r.trip_attrition, sql.TRIP_ATTRITION_SQL),
     (r.zone_revenue_change, sql.ZONE_REVENUE_CHANGE_SQL),
     (r.daily_zone_demand, sql.DAILY_ZONE_DEMAND_SQL),
+    (r.zone_travel_times, sql.ZONE_TRAVEL_TIMES_SQL),
     (warehouse.model_materializations, warehouse_sql.MODEL_MATERIALIZATIONS_SQL),
 ]
 
@@ -24,3 +29,17 @@ def test_reports_match_sql(spark, small, job, query):
 @pytest.mark.parametrize("job, query", JOBS)
 def test_reports_match_sql_on_odd_rows(spark, odd, job, query):
     assert assert_same(job(spark, odd), odd, query) > 0
+
+
+def test_quantiles_of_a_hot_group_are_exact(spark):
+    pick, rows = random.Random(4), []
+    for i in range(3000):
+        rows.append(("hot" if i % 3 == 0 else f"g{i % 200}", pick.choice([-5, 3, 70, pick.randrange(10**6)])))
+    rows += [("one", 7), ("none", None), (None, 1)]
+    table = spark.createDataFrame(rows, "name string, v long")
+    found = {q.name: (q.n, q.low, q.p90) for q in exact_quantiles(table, ["name"], "v", {"low": 7, "p90": 90}, range_bits=10).collect()}
+    groups = {k: [v for name, v in rows if name == k and v is not None] for k, _ in rows if k}
+    groups = {k: v for k, v in groups.items() if v}
+    assert found.keys() == groups.keys()
+    for name, values in groups.items():
+        assert found[name] == pytest.approx((len(values), np.quantile(values, 0.07), np.quantile(values, 0.9)))
