@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions import month_start
+from farebox.ml.demand_forecast import forecast
 from farebox.operators import warehouse as wh
 from farebox.operators.cleaning import clean_trips, drop_unrepresentable_dropoffs, repaired_payment
 from farebox.operators.joins import bounded_broadcast
@@ -140,3 +141,9 @@ def zone_travel_times(spark: SparkSession, root: str) -> DataFrame:
     minute = 60_000_000
     return times.select("service_type", "month", *columns[3:], F.col("n").alias("trips"),
                         (F.col("median") / minute).alias("median_minutes"), (F.col("p90") / minute).alias("p90_minutes"))
+
+
+def zone_demand_forecast(spark: SparkSession, root: str, first: str = "2020-12-01", base: str | None = None) -> DataFrame:
+    """Each zone's pickups forecast one day ahead, next to what came."""
+    base = base or fresh_dir(spark, "demand_forecast")
+    return forecast(daily_zone_demand(spark, root, path=f"{base}/demand"), first, f"{base}/model")

@@ -39,6 +39,11 @@ def medium():
     return data_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large():
+    return data_dir("sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd():
     """Small tables with NULLs, repeated rows and repeated keys."""

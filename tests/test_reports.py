@@ -1,11 +1,14 @@
 """Load, attrition, revenue and demand reports agree with the reference SQL."""
 
+import datetime as dt
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
+from farebox.ml.demand_forecast import forecast
 from farebox.operators.quantiles import exact_quantiles
 from farebox.plans import reports as r
 from farebox.plans import reports_sql as sql
@@ -43,3 +46,30 @@ def test_quantiles_of_a_hot_group_are_exact(spark):
     assert found.keys() == groups.keys()
     for name, values in groups.items():
         assert found[name] == pytest.approx((len(values), np.quantile(values, 0.07), np.quantile(values, 0.9)))
+
+
+def test_forecasts_know_no_later_day(spark, tmp_path):
+    # Made-up demand with a weekly pattern.
+    pick, days = random.Random(8), [dt.date(2020, 10, 1) + dt.timedelta(i) for i in range(80)]
+    rows = [(zone, day, pick.randrange(5) + zone * (3 if day.weekday() < 5 else 1)) for zone in range(12) for day in days]
+    changed = dt.date(2020, 12, 10)
+    found = []
+    for more in (0, 50):
+        table = spark.createDataFrame([(z, d, n + (more if d == changed else 0)) for z, d, n in rows],
+                                      "location_id long, pickup_date date, trips long")
+        out = forecast(table, "2020-12-01", str(tmp_path / str(more)))
+        found.append({(q.location_id, q.pickup_date): q.predicted_trips for q in out.collect()})
+    assert found[0].keys() == found[1].keys() and len(found[0]) == 12 * 19 and min(found[0].values()) >= 0
+    differing = {d for z, d in found[0] if abs(found[0][z, d] - found[1][z, d]) > 1e-6}
+    assert min(differing) == changed + dt.timedelta(1)
+    assert (tmp_path / "0" / "metadata").exists()
+
+
+def test_forecasts_beat_last_week(spark, large):
+    out = r.zone_demand_forecast(spark, large)
+    before = r.daily_zone_demand(spark, large).select("location_id", "pickup_date", "trips_week_before")
+    errors = out.join(before, ["location_id", "pickup_date"]).agg(
+        F.count("*"), F.sqrt(F.avg(F.pow(F.col("trips") - F.col("predicted_trips"), 2))),
+        F.sqrt(F.avg(F.pow(F.col("trips") - F.col("trips_week_before"), 2)))).first()
+    assert errors[0] == out.count() > 0
+    assert errors[1] <= 0.85 * errors[2], errors
