@@ -173,8 +173,8 @@ def _record(record: bytes, payloads: bool) -> tuple:
     head = fields(head)
     http, _, payload = block[:-4].partition(b"\r\n\r\n")
     digest = head["warc-payload-digest"].removeprefix("sha256:")
-    page = re.search(r"\d+", head["warc-record-id"].replace(RECORD_ID, ""))
-    first = re.search(r"\d+", head.get("warc-refers-to", ""))
+    page = re.search(r"-?\d+", head["warc-record-id"].replace(RECORD_ID, ""))
+    first = re.search(r"-?\d+", head.get("warc-refers-to", ""))
     full = head["warc-type"] == "response"
     if full and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError(f"{head['warc-record-id']}: the payload doesn't have its digest")

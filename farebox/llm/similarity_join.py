@@ -155,8 +155,9 @@ def drop_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFra
     their text. Rows without an id or without words stay.
     """
     folder = fresh_dir(docs.sparkSession, "distinct")
-    rows = write_parquet(docs.withColumn("row_key", F.monotonically_increasing_id()), f"{folder}/rows")
-    named = rows.filter("doc_id IS NOT NULL")
+    # The columns of the documents stay in a struct, whatever they are called.
+    rows = write_parquet(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("doc")), f"{folder}/rows")
+    named = rows.select("row_key", "doc.doc_id", "doc.text").filter("doc_id IS NOT NULL")
     copies = write_parquet(
         similar_documents(named.select(F.col("row_key").alias("doc_id"), "text"), percent)
         .filter("component_id <> doc_id").select(F.col("doc_id").alias("member"), "component_id"), f"{folder}/copies")
@@ -169,4 +170,4 @@ def drop_near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT) -> DataFra
              .select(F.col("first.member").alias("member")))
     gone = write_parquet(members.select("member").join(first, "member", "left_anti"), f"{folder}/gone")
     return (rows.join(bounded_broadcast(gone, BROADCAST_IDS), F.col("row_key") == F.col("member"), "left_anti")
-            .drop("row_key"))
+            .select("doc.*"))
