@@ -32,10 +32,10 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def unleaked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of the ``benchmark`` table."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
+    """Documents that hold no item of the ``benchmark`` table; rows that share an id go together."""
+    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     leaks = write_parquet(leaks, fresh_dir(spark, "leaked"))
-    return docs.join(bounded_broadcast(leaks, BROADCAST_IDS), docs["doc_id"] == F.col("leaked"), "left_anti")
+    return docs.join(bounded_broadcast(leaks, BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
