@@ -6,140 +6,171 @@ highest quotients, target / (2 * seats + 1), which gives whole numbers of
 blocks per shard and source; the source then hands out its next blocks,
 from the start again once it has given all. Documents stay whole but for
 the last one of a source.
+
+Sources may be as many as web hosts: their sizes, targets, quotients and
+blocks are tables, and only totals over all of them reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators.joins import bounded_broadcast
 from farebox.session import fresh_dir
 from farebox.tables import write_parquet
 
 BLOCK_WORDS = 64
 SHARDS = 16
 MAX_REPEATS = 3
-# A mixture names its sources, so their number doesn't follow the data.
-MAX_SOURCES = 20_000
 # Slots of a source's line; one slot's documents are ordered in one task.
 SLOTS = 4096
+# Sources whose shares are broadcast, under 50 MB; more of them are shuffled.
+BROADCAST_SOURCES = 50_000
 
 WORD = r"[^\x20\x09-\x0D]+"
+# Places are ordered as unsigned numbers; with the top bit turned they sort so as signed ones.
+TOP_BIT = -(1 << 63)
 
 
-def cyclic_weights(n: int) -> list[float]:
+def cyclic_weights(position: Column) -> Column:
     """Weights 1, 2, 3, 1, 2, 3, ... for sources in order."""
-    return [1.0 + i % 3 for i in range(n)]
+    return position % 3 + 1
+
+
+def numbered(rows: DataFrame, order: list[Column], path: str) -> DataFrame:
+    """``rows`` with their ``position`` in ``order``, from 0; each task sorts one range of them."""
+    ranges = write_parquet(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), path)
+    # One row per task.
+    starts = ranges.groupBy("range").agg(F.count(F.lit(1)).alias("rows")).select(
+        "range", (F.sum("rows").over(Window.orderBy("range")) - F.col("rows")).alias("before"))
+    own = F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1
+    return ranges.withColumn("own", own).join(F.broadcast(starts), "range").select(
+        *rows.columns, (F.col("before") + F.col("own")).alias("position"))
 
 
-def targets(sizes: list[int], weights: list[float], max_repeats: float = MAX_REPEATS) -> list[float]:
-    """Shares of the total size by weight, none above ``max_repeats`` times its source.
+def with_targets(sources: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFrame:
+    """Shares of all ``words`` by ``weight`` (whole numbers), none above ``max_repeats`` times its source.
 
-    What a full source can't take is shared again by weight among the others.
+    What a full source can't take is shared again by weight among the others,
+    until no further one is full. Each round is one aggregate. Adds ``target``.
     """
-    out = [0.0] * len(sizes)
-    open_ = [i for i, s in enumerate(sizes) if s > 0 and weights[i] > 0]
-    left = float(sum(sizes))
-    while open_:
-        unit = left / sum(weights[i] for i in open_)
-        full = [i for i in open_ if unit * weights[i] > max_repeats * sizes[i]]
-        if not full:
-            for i in open_:
-                out[i] = unit * weights[i]
+    limit = F.when(F.col("weight") > 0, F.col("words") * max_repeats).otherwise(0)
+    total = sources.agg(F.sum("words")).first()[0] or 0
+    unit, full = 0.0, -1
+    while True:
+        is_full = F.col("weight") * F.lit(unit) >= limit
+        n, taken, weight = sources.agg(F.count_if(is_full), F.sum(F.when(is_full, limit)),
+                                       F.sum(F.when(~is_full, F.col("weight")))).first()
+        if n == full or not weight:
             break
-        for i in full:
-            out[i] = float(max_repeats * sizes[i])
-            left -= out[i]
-        open_ = [i for i in open_ if i not in set(full)]
-    return out
-
-
-def seats(votes: list[float], n: int) -> np.ndarray:
-    """``n`` seats by Sainte-Laguë; ties go to the earlier party."""
-    votes = np.asarray(votes, float)
-    if n <= 0 or not votes.sum():
-        return np.zeros(len(votes), np.int64)
-    # Start from rounded shares, which are off by a few seats at most.
-    won = np.floor(votes * n / votes.sum() + 0.5).astype(np.int64)
-    while won.sum() < n:
-        won[np.argmax(votes / (2 * won + 1))] += 1
-    while won.sum() > n:
-        last = np.where(won > 0, votes / np.maximum(2 * won - 1, 1), np.inf)
-        won[len(last) - 1 - np.argmin(last[::-1])] -= 1
-    return won
-
-
-def shard_quotas(target: list[float], shards: int, block_words: int) -> np.ndarray:
-    """Blocks that each source gives up to and including each shard (shard x source)."""
-    total = int(sum(target) // block_words)
-    return np.array([seats(target, total * (j + 1) // shards) for j in range(shards)])
-
-
-def mix(docs: DataFrame, weights: Callable[[int], list[float]] = cyclic_weights, seed: int = 17,
+        full, unit = n, (total - (taken or 0)) / weight
+    return sources.withColumn("target", F.least(limit.cast("double"), F.col("weight") * F.lit(unit)))
+
+
+def seats(parties: DataFrame, numbers: list[int], folder: str) -> DataFrame:
+    """Sainte-Laguë seats of each party (``position``, ``votes``) for several house sizes.
+
+    A party's next seat has the quotient votes / (2 * seats + 1), and the
+    highest quotients win; ties go to the earlier party. A party's rounded
+    share is off by half a seat at most, so all but about two seats per party
+    are certain from the totals, and only those are ranked. Returns position,
+    house (index into ``numbers``) and seats.
+    """
+    votes, n = parties.filter("votes > 0").agg(F.sum("votes"), F.count(F.lit(1))).first()
+    bounds = []
+    for house, size in enumerate(numbers):
+        least, most = size - n / 2 - 1, size + n / 2 + 1
+        bounds.append(F.struct(F.lit(house).alias("house"), F.lit((votes or 0.0) / (2 * most)).alias("low"),
+                               F.lit(votes / (2 * least) if n and least > 0 else float("inf")).alias("high")))
+    above = lambda quotient: F.floor((F.col("votes") / F.col(quotient) + 1) / 2)
+    shares = write_parquet(
+        parties.filter("votes > 0").select("position", "votes", F.explode(F.array(*bounds)).alias("b"))
+        .select("position", "votes", "b.*")
+        .select("position", "votes", "house", above("high").alias("sure"), above("low").alias("possible")),
+        f"{folder}/shares")
+    totals = {r["house"]: r for r in shares.groupBy("house").agg(
+        F.sum("sure").alias("sure"), F.sum(F.col("possible") - F.col("sure")).alias("open")).collect()}
+    open_ = (shares.filter("possible > sure")
+             .select("position", "votes", "house", F.explode(F.sequence("sure", F.col("possible") - 1)).alias("seat"))
+             .select(F.col("position").alias("party"), "house", (F.col("votes") / (2 * F.col("seat") + 1)).alias("quotient")))
+    ranked = numbered(open_, [F.col("house"), F.col("quotient").desc(), F.col("party")], f"{folder}/quotients")
+    wins, before = F.lit(False), 0
+    for house, size in enumerate(numbers if totals else []):
+        wins |= (F.col("house") == house) & (F.col("position") < before + size - totals[house]["sure"])
+        before += totals[house]["open"]
+    won = ranked.filter(wins).groupBy(F.col("party").alias("position"), "house").agg(F.count(F.lit(1)).alias("won"))
+    return shares.join(won, ["position", "house"], "left").select(
+        "position", "house", (F.col("sure") + F.coalesce("won", F.lit(0))).alias("seats"))
+
+
+def _same_source(a: str, b: str) -> Column:
+    return F.col(f"{a}.source").eqNullSafe(F.col(f"{b}.source"))
+
+
+def _size(text: str) -> Column:
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def mix(docs: DataFrame, weights: Callable[[Column], Column] = cyclic_weights, seed: int = 17,
         block_words: int = BLOCK_WORDS, shards: int = SHARDS) -> DataFrame:
     """How often the mixture takes each document (``doc_id``, ``text``, ``source``).
 
-    The mixture is as large as the input. ``weights`` gives one weight per
-    source, in code-point order with NULL last. Returns doc_id, size (words),
-    source_size, target (words wanted from the source), taken (words the mix
-    takes, repeats counted) and shards (the output shard of each copy, the
-    last one possibly cut). One row per input row; documents without words
-    are never taken. Rows that repeat an id share a place on the line.
+    The mixture is as large as the input. ``weights`` gives a whole number
+    per source by its position, in code-point order with NULL last. Returns
+    doc_id, size (words), source_size, target (words wanted from the source),
+    taken (words the mix takes, repeats counted), shards (the output shard of
+    each copy, the last one possibly cut) and source. One row per input row;
+    documents without words are never taken. Rows that repeat an id share a
+    place on the line of their source.
     """
-    spark, folder = docs.sparkSession, fresh_dir(docs.sparkSession, "mixture")
-    slot = F.shiftrightunsigned("place", 52).cast("int")
+    folder = fresh_dir(docs.sparkSession, "mixture")
     sized = write_parquet(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
-                    .cast("long").alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("place"))
-        .withColumn("slot", slot), f"{folder}/sizes")
-    slots = sized.groupBy("source", "slot").agg(F.sum("size").alias("words"))
-    rows = slots.groupBy("source").agg(F.sum("words").alias("words")).limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"a mixture takes at most {MAX_SOURCES} sources")
-    # UTF-8 sorts by code point.
-    rows.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
-    sizes = [r["words"] for r in rows]
-    target = targets(sizes, weights(len(rows)))
-    given = shard_quotas(target, shards, block_words) * block_words if rows else np.zeros((shards, 0), np.int64)
-    given = np.minimum(given, MAX_REPEATS * np.array(sizes, np.int64))
+        docs.select("doc_id", "source", _size("text").alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("place"))
+        .withColumn("slot", F.shiftrightunsigned("place", 52).cast("int")), f"{folder}/sizes")
+    slots = write_parquet(sized.groupBy("source", "slot").agg(F.sum("size").alias("in_slot")), f"{folder}/slots")
+
+    # Strings sort by code point.
+    sources = numbered(slots.groupBy("source").agg(F.sum("in_slot").alias("words")),
+                       [F.col("source").isNull(), F.col("source")], f"{folder}/sources")
+    sources = write_parquet(with_targets(write_parquet(
+        sources.withColumn("weight", weights(F.col("position")).cast("long")), f"{folder}/weights")), f"{folder}/targets")
+    wanted = sources.agg(F.sum(F.when(F.col("weight") > 0, F.col("words") * MAX_REPEATS)), F.sum("words")).first()
+    blocks = min(wanted[0] or 0, wanted[1] or 0) // block_words
+    quotas = seats(sources.select("position", F.col("target").alias("votes")),
+                   [blocks * (j + 1) // shards for j in range(shards)], folder)
 
     # Where each shard's share of a source ends: whole rounds, and words into the next.
-    wanted = [(r["source"], j, int(given[j, i] // max(r["words"], 1)), int(given[j, i] % max(r["words"], 1)))
-              for i, r in enumerate(rows) for j in range(shards)]
-    ends = spark.createDataFrame(wanted, "source string, shard int, rounds long, words long")
-    before = F.sum("words").over(Window.partitionBy("source").orderBy("slot")) - F.col("words")
-    hit = (slots.select("source", "slot", before.alias("before"), F.col("words").alias("in_slot")).alias("s")
-           .join(ends.alias("e"), F.col("s.source").eqNullSafe(F.col("e.source"))
-                 & (F.col("words") >= F.col("before"))
-                 & (F.col("words") < F.col("before") + F.col("in_slot")))
-           .select("s.source", "slot", "before", "shard", "rounds", "words"))
+    given = F.least(F.col("seats") * block_words, F.col("words") * MAX_REPEATS)
+    ends = quotas.join(sources, "position").select(
+        "source", F.col("house").alias("shard"), F.floor(given / F.col("words")).alias("rounds"),
+        (given % F.col("words")).alias("words"))
+    before = F.sum("in_slot").over(Window.partitionBy("source").orderBy("slot")) - F.col("in_slot")
+    hit = write_parquet(
+        slots.withColumn("before", before).alias("s")
+        .join(ends.alias("e"), _same_source("s", "e") & (F.col("words") >= F.col("before"))
+              & (F.col("words") < F.col("before") + F.col("in_slot")))
+        .select("s.source", "slot", "before", "shard", "rounds", "words"), f"{folder}/ends")
     line = Window.partitionBy("source", "slot").orderBy("place")
-    places = (sized.alias("d").join(F.broadcast(hit.select("source", "slot").distinct()).alias("h"),
-                                    F.col("d.source").eqNullSafe(F.col("h.source"))
-                                    & (F.col("d.slot") == F.col("h.slot")), "left_semi")
+    cut_slots = bounded_broadcast(hit.select("source", "slot").distinct(), BROADCAST_SOURCES * shards)
+    places = (sized.alias("d").join(cut_slots.alias("h"), _same_source("d", "h") & (F.col("d.slot") == F.col("h.slot")),
+                                    "left_semi")
               .groupBy("source", "slot", "place").agg(F.sum("size").alias("here"))
               .withColumn("start", F.sum("here").over(line) - F.col("here")))
-    cuts = (hit.alias("h").join(places.alias("p"), F.col("h.source").eqNullSafe(F.col("p.source"))
-                                & (F.col("h.slot") == F.col("p.slot"))
-                                & (F.col("words") >= F.col("before") + F.col("start"))
-                                & (F.col("words") < F.col("before") + F.col("start") + F.col("here")))
-            .select("h.source", "shard", "rounds", "place",
-                    ((F.col("words") - F.col("before") - F.col("start")) / F.col("here")).alias("part")))
-    found = {(r["source"], r["shard"]): r for r in cuts.collect()}
-
-    # The line runs by slot, so by the unsigned order of places.
-    plan = []
-    for i, r in enumerate(rows):
-        own = [found.get((r["source"], j)) for j in range(shards)]
-        plan.append((r["source"], r["words"], target[i],
-                     [(c["rounds"], _signed_order(c["place"]), c["part"]) if c else (0, _signed_order(0), 0.0)
-                      for c in own]))
-    plan = spark.createDataFrame(plan, "source string, source_size long, target double, "
-                                 "ends array<struct<rounds:long,place:long,part:double>>")
-    key = F.col("place").bitwiseXOR(F.lit(-(1 << 63)))
+    into = F.col("words") - F.col("before") - F.col("start")
+    cuts = (hit.alias("h").join(places.alias("p"), _same_source("h", "p") & (F.col("h.slot") == F.col("p.slot"))
+                                & (into >= 0) & (into < F.col("here")))
+            .select("h.source", F.struct("shard", "rounds", F.col("place").bitwiseXOR(F.lit(TOP_BIT)).alias("place"),
+                                         (into / F.col("here")).alias("part")).alias("end"))
+            .groupBy("source").agg(F.array_sort(F.collect_list("end")).alias("ends")))
+    # Sources without words have no ends.
+    plan = write_parquet(
+        sources.alias("s").join(cuts.alias("c"), _same_source("s", "c"), "left")
+        .select("s.source", F.col("words").alias("source_size"), "target", "ends"), f"{folder}/plan")
+
+    key = F.col("place").bitwiseXOR(F.lit(TOP_BIT))
     last = F.element_at("ends", -1)
     partly = (F.when(key < last["place"], F.col("size"))
               .when(key == last["place"], F.round(F.col("size") * last["part"]).cast("long")).otherwise(0))
@@ -147,29 +178,25 @@ def mix(docs: DataFrame, weights: Callable[[int], list[float]] = cyclic_weights,
     # A copy belongs to the first shard whose share ends behind its place in that round.
     shard_of = lambda copy: F.size(F.filter("ends", lambda e: (e["rounds"] < copy) | (
         (e["rounds"] == copy) & ((e["place"] < key) | ((e["place"] == key) & (e["part"] == 0))))))
-    return (sized.alias("d").join(F.broadcast(plan).alias("p"), F.col("d.source").eqNullSafe(F.col("p.source")))
-            .withColumn("taken", last["rounds"] * F.col("size") + partly)
+    return (sized.alias("d").join(bounded_broadcast(plan, BROADCAST_SOURCES).alias("p"), _same_source("d", "p"))
+            .withColumn("taken", F.coalesce(last["rounds"] * F.col("size") + partly, F.lit(0)))
             .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
             .select("doc_id", "size", "source_size", "target", "taken",
                     F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1),
                                                             shard_of))
-                    .otherwise(F.array().cast("array<int>")).alias("shards")))
-
-
-def _signed_order(place: int) -> int:
-    """A place as a signed number that sorts like the unsigned one."""
-    return place ^ -(1 << 63)
+                    .otherwise(F.array().cast("array<int>")).alias("shards"), "d.source"))
 
 
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mixture itself: a row per copy of a document, with the columns of ``docs``.
 
     The last copy of a source's last document is cut after the words taken.
-    ``n_chars``, where present, follows the text. Documents without an id or
-    without words are left out.
+    ``n_chars``, where present, follows the text. Documents without words are
+    left out. Rows that repeat an id, or have none, are each taken by their
+    own source and size.
     """
-    parts = mix(docs, **options).filter("taken > 0").dropDuplicates(["doc_id"]).select(
-        "doc_id", "size", F.explode(F.transform(
+    parts = mix(docs, **options).filter("taken > 0").dropDuplicates(["doc_id", "source", "size"]).select(
+        "doc_id", "source", "size", F.explode(F.transform(
             F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size"))),
             lambda i: F.least(F.col("size"), F.col("taken") - i * F.col("size")))).alias("words"))
     whole = F.col("d.text")
@@ -179,5 +206,6 @@ def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     own = {c: F.col(f"d.`{c}`") for c in docs.columns} | {"text": text}
     if "n_chars" in own:
         own["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
-    return (docs.alias("d").join(parts.alias("p"), F.col("d.doc_id") == F.col("p.doc_id"))
+    return (docs.alias("d").join(parts.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))
+                                 & _same_source("d", "p") & (_size("d.text") == F.col("p.size")))
             .select(*[c.alias(name) for name, c in own.items()]))
