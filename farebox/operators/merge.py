@@ -10,10 +10,10 @@ the months one by one in ascending order produces.
 Scale notes: the target is partitioned by a time bucket of the pickup
 (month or day). The pickup is part of every fingerprint, so equal
 fingerprints always share a bucket; joins carry the bucket as a key and
-only the target buckets the batch touches are read. The first file of
-each fingerprint comes from a grouped ``min`` (combined map-side); the
-join back to the rows is on a unique key per fingerprint, so adaptive
-execution can split a hot fingerprint.
+only the target buckets the batch touches are read. A fingerprint can only
+be in several monthly files if one of them isn't the month of its pickup,
+so a backfill looks for repeats among the fingerprints of such stray rows;
+all other rows pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions import binary_fingerprint, row_fingerprint, strip_gz
+from farebox.operators.joins import bounded_broadcast, is_small
 from farebox.operators.quality import file_month
 from farebox.schemas import ServiceSpec
 
@@ -31,8 +32,9 @@ LOAD_ID = "load_id"
 
 
 def bucket_of(pickup: str, grain: str) -> Column:
+    """Month or day of the pickup; ``none`` without one, as NULL keys would never meet."""
     fmt = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}[grain]
-    return F.date_format(F.col(pickup), fmt)
+    return F.coalesce(F.date_format(F.col(pickup), fmt), F.lit("none"))
 
 
 def stamp(rows: DataFrame, spec: ServiceSpec, fields: tuple[str, ...] | None = None,
@@ -57,10 +59,21 @@ def stamp(rows: DataFrame, spec: ServiceSpec, fields: tuple[str, ...] | None = N
 
 
 def first_file_rows(stamped: DataFrame) -> DataFrame:
-    """Rows whose fingerprint occurs in no file of an earlier month."""
-    firsts = (stamped.groupBy("unique_row_id", BUCKET)
-              .agg(F.min(FILE_MONTH).alias(FILE_MONTH)))
-    return stamped.join(firsts, ["unique_row_id", BUCKET, FILE_MONTH], "left_semi")
+    """Rows whose fingerprint occurs in no file of an earlier month.
+
+    Copies of a row share its pickup. If they lie in two files, one file is
+    of another month than the pickup, so only fingerprints with such a stray
+    copy are compared. They are broadcast if few, and shuffled otherwise.
+    """
+    key = ["unique_row_id", BUCKET]
+    stray = ~F.col(FILE_MONTH).eqNullSafe(F.substring(BUCKET, 1, 7))
+    strays = stamped.filter(stray).select(key).distinct()
+    small = is_small(strays)
+    firsts = (stamped.join(bounded_broadcast(strays, small=small), key, "left_semi")
+              .groupBy(key).agg(F.min(FILE_MONTH).alias("_first_month")))
+    return (stamped.join(bounded_broadcast(firsts, small=small), key, "left")
+            .filter(F.col("_first_month").isNull() | (F.col("_first_month") == F.col(FILE_MONTH)))
+            .select(stamped.columns))
 
 
 def new_rows(batch: DataFrame, target: DataFrame | None,

@@ -80,3 +80,30 @@ def test_round_trip_keeps_every_row(spark, small):
 def test_file_row_reconciliation_matches_sql(spark, small):
     from farebox.plans.quality import file_row_reconciliation
     assert_same(file_row_reconciliation(spark, small), small, sql.FILE_ROW_RECONCILIATION_SQL)
+
+
+def test_only_strays_can_repeat_an_earlier_file(spark):
+    from farebox.operators import merge
+
+    rows = [("own", "2019-02", "2019-02"), ("own", "2019-02", "2019-02"), ("late", "2019-02", "2019-02"),
+            ("late", "2019-02", "2019-03"), ("early", "2019-02", "2019-01"), ("early", "2019-02", "2019-02"),
+            ("both", "2019-02", "2019-04"), ("both", "2019-02", "2019-03"), ("both", "2019-02", "2019-03"),
+            ("lone", "2008-12", "2019-01")]
+    stamped = spark.createDataFrame(rows, f"unique_row_id string, {merge.BUCKET} string, {merge.FILE_MONTH} string")
+    first = {}
+    for name, _, month in rows:
+        first[name] = min(first.get(name, month), month)
+    assert sorted(map(tuple, merge.first_file_rows(stamped).collect())) == sorted(r for r in rows if r[2] == first[r[0]])
+
+
+@pytest.mark.parametrize("grain", ["month", "day"])
+def test_trips_without_a_pickup_are_loaded_once(spark, small, tmp_path, grain):
+    trips = L.read_trips(spark, small, "green").withColumn(
+        "lpep_pickup_datetime", F.when(F.col("PULocationID") != "74", F.col("lpep_pickup_datetime")))
+    unknown = trips.filter("lpep_pickup_datetime IS NULL")
+    assert unknown.count() > 0
+    first = L.backfill(spark, trips, "green", str(tmp_path / "trips"), grain=grain)
+    found = first.filter("lpep_pickup_datetime IS NULL").count()
+    assert found >= unknown.select("lpep_dropoff_datetime", "DOLocationID").distinct().count()
+    again = L.backfill(spark, trips, "green", str(tmp_path / "trips"), grain=grain)
+    assert again.filter("lpep_pickup_datetime IS NULL").count() == found
