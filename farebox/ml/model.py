@@ -21,6 +21,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.ml import penalties
 from farebox.ml.features import CATEGORICAL, LABEL, NULL_CATEGORY, NUMERIC
 from farebox.session import fresh_dir
 from farebox.tables import write_parquet
@@ -150,8 +151,12 @@ def metrics(scored: DataFrame, label: str = LABEL, prediction: str = PREDICTION)
         median = None
     else:
         errors = scored.select(F.abs(err).cast("double"))
-        middle = nth_smallest(errors, n // 2)
-        median = middle if n % 2 else (nth_smallest(errors, n // 2 - 1) + middle) / 2
+        median = middle = nth_smallest(errors, (n - 1) // 2)
+        if n % 2 == 0:
+            # The next error is the same again or the smallest one above it.
+            e = F.col(errors.columns[0])
+            upto, above = errors.agg(F.count_if(e <= middle), F.min(F.when(e > middle, e))).first()
+            median = (middle + (middle if upto > n // 2 else above)) / 2
     sst = base["var_y"] * n if n else None
     r2 = 1 - base["sse"] / sst if sst else None
     ev = 1 - base["var_err"] / base["var_y"] if base["var_y"] else None
@@ -210,23 +215,24 @@ TRIALS = ((0.0, 0.0), (0.0, 0.1), (0.01, 1.0), (0.1, 0.0), (20.0, 10.0))
 
 def tune(split: DataFrame, trials=TRIALS, parallelism: int = 2
          ) -> tuple[DataFrame, PipelineModel]:
-    """Fit each trial on the training rows (``parallelism`` at once) and
-    measure the mean squared error on the evaluation rows with a tip."""
-    evaluation = eval_rows(split)
-
-    def run(trial):
-        l1, l2 = trial
-        m = train(split, l1, l2)
-        e = m.transform(evaluation).select(F.avg(F.pow(F.col(LABEL) - F.col(PREDICTION), 2)))
-        return m, e.first()[0]
+    """Try each pair of penalties (``parallelism`` at once) and fit the best.
 
+    The features are prepared once, and one pass each over the training and
+    the evaluation rows gives what every trial needs
+    (``farebox.ml.penalties``). A trial's loss is the mean squared error on
+    the evaluation rows with a tip.
+    """
+    train_rows = training_rows(split)
+    prepared = Pipeline(stages=pipeline().getStages()[:-1]).fit(train_rows)
+    known, held_out = (penalties.products(prepared.transform(rows), "_features", LABEL)
+                       for rows in (train_rows, eval_rows(split)))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(run, trials))
-    losses = [loss for _, loss in results]
+        losses = list(pool.map(
+            lambda trial: penalties.mean_squared_error(held_out, penalties.solve(known, *trial)), trials))
     best = min(range(len(trials)), key=lambda i: (losses[i], i))
-    rows = [(i + 1, float(l1), float(l2), float(losses[i]), i == best)
+    rows = [(i + 1, float(l1), float(l2), losses[i], i == best)
             for i, (l1, l2) in enumerate(trials)]
     table = split.sparkSession.createDataFrame(
         rows, "trial_id bigint, l1_reg double, l2_reg double, eval_loss double, "
               "is_optimal boolean")
-    return table, results[best][0]
+    return table, train(split, *trials[best])

@@ -1,5 +1,7 @@
 """Tip-model features, transforms and model laws."""
 
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,21 @@ def test_tune_has_one_optimal_trial(spark, small):
     assert best.is_optimal
 
 
+def test_trials_equal_models_fitted_one_by_one(spark, small):
+    split, _, _ = T.trained(spark, small)
+    trials = ((0.0, 0.1), (0.01, 1.0), (0.1, 0.0), (20.0, 10.0))
+    table, best = mdl.tune(split, trials)
+    for row in table.collect():
+        fitted = mdl.metrics(mdl.predict(mdl.train(split, row.l1_reg, row.l2_reg), mdl.eval_rows(split))).first()
+        assert row.eval_loss == pytest.approx(fitted.mean_squared_error, rel=1e-3)
+
+
+def test_median_of_even_and_odd_counts(spark):
+    for errors in ([1.0, 4.0], [3.0, 3.0, 3.0, 9.0], [5.0, 1.0, 2.0], [7.0]):
+        scored = spark.createDataFrame([(e, 0.0) for e in errors], "y double, p double")
+        assert mdl.metrics(scored, "y", "p").first().median_absolute_error == statistics.median(errors)
+
+
 def test_median_is_exact_at_any_size(spark):
     from farebox.ml.model import nth_smallest
 
