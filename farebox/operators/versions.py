@@ -1,19 +1,27 @@
 """Keyed tables of mutable records: latest-version upserts and every delivery.
 
-Both tables are stored hash-bucketed by key (``_bucket`` folders). A batch
+Both tables are stored hash-bucketed by key (``_bucket`` partitions). A batch
 touches a set of buckets; only those are read, merged with the batch and
-rewritten, so untouched buckets keep their files. Merges are idempotent: applying the same rows
-again, or in other batches and orders, gives the same table.
+rewritten, so untouched buckets keep their files. The number of buckets
+doubles as the table grows: a batch of a given size rewrites an ever smaller
+share of it. Merges are idempotent: applying the same rows again, or in other
+batches and orders, gives the same table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators import partitions
+from farebox.tables import FileSystem
 
 BUCKET = "_bucket"
+FEWEST_BUCKETS = 16
+# Rows that a bucket holds on average at most, before the table gets more buckets.
+BUCKET_ROWS = 2_000_000
 
 
 def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
@@ -70,20 +78,63 @@ def versions(df: DataFrame, key: str, at: str, valid_from: str = "valid_from",
                        valid_to.isNull().alias("is_current"))
 
 
-def merge_into(spark: SparkSession, batch: DataFrame, path: str, key: str, buckets: int,
-               combine) -> DataFrame:
-    """Merge ``batch`` into the bucketed table at ``path``.
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """Number of buckets of the keyed table at ``path``; 0 if there is no table yet."""
+    view = partitions.table_name(path)
+    if spark.catalog.tableExists(view):
+        text = spark.sql(f"DESCRIBE TABLE EXTENDED {view}").filter("col_name = 'View Text'").first().data_type
+        return int(re.search(rf"{BUCKET} < (\d+)", text)[1])
+    for layout in FileSystem(spark, path).list_dirs(path):
+        # Left by a stopped first load, or an error if another catalog made it.
+        partitions.table_exists(spark, f"{path}/{layout}")
+    return 0
+
+
+def buckets_of(batch: DataFrame, key: str, buckets: int) -> Column:
+    """Condition on a table's rows: they are in a bucket that ``batch`` touches.
+
+    It names the buckets, so a scan opens no folder of another one.
+    """
+    touched = with_bucket(batch.select(key), key, buckets).select(BUCKET).distinct().collect()
+    return F.col(BUCKET).isin([r[0] for r in touched])
+
 
-    The stored rows of the buckets the batch touches are read (partition
-    pruning on ``_bucket``), unioned with the batch and passed to
-    ``combine``, whose result replaces those buckets. Returns the table read
-    back.
+def replace_buckets(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Put ``rows`` in place of the buckets they fall in; returns the table.
+
+    The table is a view over its current layout. For another number of
+    buckets, ``rows`` must be the whole table: it is written as a new layout,
+    then the view is switched to it, so readers see the table as it was or as
+    it is now.
+    """
+    spark, current = rows.sparkSession, bucket_count(rows.sparkSession, path)
+    layout = f"{path}/{buckets}-buckets"
+    # What a stopped change of layout left behind goes.
+    stale = [str(b) for b in range(buckets)] if buckets != current else None
+    partitions.replace_partitions(with_bucket(rows, key, buckets), layout, BUCKET, only=stale)
+    if buckets != current:
+        spark.sql(f"{'ALTER' if current else 'CREATE'} VIEW {partitions.table_name(path)} AS "
+                  f"SELECT * FROM {partitions.table_name(layout)} WHERE {BUCKET} < {buckets}")
+    return partitions.read(spark, path).drop(BUCKET)
+
+
+def merge_into(batch: DataFrame, path: str, key: str, combine, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Merge ``batch`` into the keyed table at ``path``; returns the table.
+
+    The stored rows of the buckets that the batch touches are united with the
+    batch and passed to ``combine``, whose result replaces those buckets. If
+    the table outgrows its buckets, all of it is rewritten into at least
+    twice as many, which a growing table needs ever more rarely.
     """
-    staged = with_bucket(batch, key, buckets)
-    rows = staged.drop(BUCKET)
-    if partitions.table_exists(spark, path):
-        touched = staged.select(BUCKET).distinct()
-        stored = partitions.read(spark, path).join(touched, BUCKET, "left_semi").drop(BUCKET)
-        rows = rows.unionByName(stored)
-    merged = with_bucket(combine(rows), key, buckets)
-    return partitions.replace_partitions(merged, path, BUCKET).drop(BUCKET)
+    spark, rows = batch.sparkSession, batch
+    current = bucket_count(spark, path)
+    stored = partitions.read(spark, path) if current else None
+    total = batch.count() + (stored.count() if current else 0)
+    buckets = max(current, FEWEST_BUCKETS)
+    while buckets * bucket_rows < total:
+        buckets *= 2
+    if current:
+        if buckets == current:
+            stored = stored.filter(buckets_of(batch, key, buckets))
+        rows = batch.unionByName(stored.drop(BUCKET))
+    return replace_buckets(combine(rows), path, key, buckets)

@@ -11,8 +11,6 @@ from farebox.session import fresh_dir
 from farebox.sources.tables import read_table
 from farebox.tables import write_parquet
 
-RIDE_BUCKETS = 16
-
 
 def with_row_ids(records: DataFrame) -> DataFrame:
     """Rows of Parquet files with ``row_id``: the file's number and the row's position in it.
@@ -56,11 +54,11 @@ def nested_rides_passengers(spark: SparkSession, root: str) -> DataFrame:
     return child
 
 
-def upsert_rides(batch: DataFrame, path: str, buckets: int = RIDE_BUCKETS) -> DataFrame:
+def upsert_rides(batch: DataFrame, path: str, bucket_rows: int = versions.BUCKET_ROWS) -> DataFrame:
     """Merge ride versions into the table at ``path``, keeping the latest per hash."""
     return versions.merge_into(
-        batch.sparkSession, batch, path, "record_hash", buckets,
-        lambda rows: versions.latest_per_key(rows, "record_hash", "extracted_at"))
+        batch, path, "record_hash",
+        lambda rows: versions.latest_per_key(rows, "record_hash", "extracted_at"), bucket_rows)
 
 
 def ride_records_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -69,24 +67,24 @@ def ride_records_upsert(spark: SparkSession, root: str) -> DataFrame:
                         f"{fresh_dir(spark, 'ride_upsert')}/ride_records")
 
 
-def history_rides(batch: DataFrame, path: str, buckets: int = RIDE_BUCKETS) -> DataFrame:
+def history_rides(batch: DataFrame, path: str, bucket_rows: int = versions.BUCKET_ROWS) -> DataFrame:
     """Add ride deliveries to the history at ``path``: a row per version with its validity range.
 
     ``<path>/deliveries`` keeps every distinct delivery, so that a late one
-    finds its place. ``<path>/history`` holds the versions; a batch rewrites
-    it only for the buckets of its rides. A batch repeated after a stop gives
-    the same history.
+    finds its place. ``<path>/history`` holds the versions in as many
+    buckets; a batch rewrites only those of its rides, unless the deliveries
+    outgrew their buckets. A batch repeated after a stop gives the same
+    history.
     """
-    spark = batch.sparkSession
+    spark, deliveries, history = batch.sparkSession, f"{path}/deliveries", f"{path}/history"
     values = [c for c in batch.columns if c not in ("record_hash", "extracted_at")]
-    deliveries = versions.merge_into(
-        spark, batch.select("record_hash", *values, "extracted_at"), f"{path}/deliveries", "record_hash", buckets,
-        lambda rows: rows.dropDuplicates(["record_hash", "extracted_at"]))
-    touched = versions.with_bucket(batch, "record_hash", buckets).select(versions.BUCKET).distinct()
-    stored = partitions.read(spark, f"{path}/deliveries").join(touched, versions.BUCKET, "left_semi")
-    history = versions.versions(stored.select(*deliveries.columns), "record_hash", "extracted_at")
-    return partitions.replace_partitions(versions.with_bucket(history, "record_hash", buckets), f"{path}/history",
-                                         versions.BUCKET).drop(versions.BUCKET)
+    versions.merge_into(batch.select("record_hash", *values, "extracted_at"), deliveries, "record_hash",
+                        lambda rows: rows.dropDuplicates(["record_hash", "extracted_at"]), bucket_rows)
+    stored, buckets = partitions.read(spark, deliveries), versions.bucket_count(spark, deliveries)
+    if buckets == versions.bucket_count(spark, history):
+        stored = stored.filter(versions.buckets_of(batch, "record_hash", buckets))
+    return versions.replace_buckets(versions.versions(stored.drop(versions.BUCKET), "record_hash", "extracted_at"),
+                                    history, "record_hash", buckets)
 
 
 def ride_records_history(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.operators import layout, partitions
+from farebox.operators import layout, partitions, versions
 from farebox.plans import api, loads, rides
 from farebox.sources.tables import read_trips
 from farebox.streaming import jobs
@@ -173,6 +173,46 @@ def test_history_does_not_depend_on_batches(spark, tmp_path):
     assert sorted(stored.collect(), key=str) == sorted(whole, key=str)
 
 
+def deliveries(spark, first, last, day):
+    """Made-up ride records, one per number."""
+    return spark.range(first, last).select(
+        F.concat(F.lit("ride"), "id").alias("record_hash"), F.lit(f"seen on {day}").alias("vendor_name"),
+        F.lit(dt.datetime(2009, 6, day)).cast("timestamp_ntz").alias("extracted_at"))
+
+
+def test_keyed_tables_get_more_buckets_as_they_grow(spark, tmp_path):
+    path = str(tmp_path / "rides")
+    shares = []
+    for size in (150, 1600):
+        rides.upsert_rides(deliveries(spark, 0, size, 1), path, bucket_rows=10)
+        before = set(partitions.read(spark, path).inputFiles())
+        after = rides.upsert_rides(deliveries(spark, 3, 5, 2), path, bucket_rows=10)
+        assert after.count() == size
+        assert sorted(r.record_hash for r in after.filter("vendor_name = 'seen on 2'").collect()) == ["ride3", "ride4"]
+        shares.append(len(before - set(after.inputFiles())) / len(before))
+    assert versions.bucket_count(spark, path) >= 160
+    assert shares[1] < 0.02 < shares[0] < 0.2
+    # Only the buckets of the batch are read to merge it.
+    touched = partitions.read(spark, path).filter(versions.buckets_of(deliveries(spark, 3, 5, 2), "record_hash", 256))
+    assert "PartitionFilters: [isnotnull(_bucket" in touched._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("changes", range(3))
+def test_a_stopped_change_of_buckets_loses_nothing(spark, tmp_path, monkeypatch, changes):
+    path = str(tmp_path / "rides")
+    rides.history_rides(deliveries(spark, 0, 100, 1), path, bucket_rows=10)
+    Stopping(spark, monkeypatch, changes)
+    with pytest.raises(Stop):
+        rides.history_rides(deliveries(spark, 50, 400, 2), path, bucket_rows=10)
+    monkeypatch.undo()
+    assert partitions.read(spark, f"{path}/history").count() == 100
+    # Another batch comes first, then the stopped one again.
+    rides.history_rides(deliveries(spark, 0, 300, 3), path, bucket_rows=10)
+    got = rides.history_rides(deliveries(spark, 50, 400, 2), path, bucket_rows=10)
+    assert got.count() == 100 + 350 + 300 and got.filter("is_current").count() == 400
+    assert versions.bucket_count(spark, f"{path}/history") == versions.bucket_count(spark, f"{path}/deliveries")
+
+
 def test_row_ids_do_not_depend_on_splits(spark, tmp_path):
     path = str(tmp_path / "r")
     spark.range(5000).selectExpr("id", "uuid() AS text").repartition(3).write.option("parquet.block.size", 4096).parquet(path)
