@@ -2,7 +2,9 @@
 
 Whole documents and fixed chunks are compressed with zstandard. Ordinary
 prose packs within a band that depends on its length; repeated text packs
-far better, random strings hardly at all.
+far better, random strings hardly at all. Wide bands hold for any text.
+Narrower ones come from the table at hand: texts of one language and about
+one length pack much alike, and what lies far from their median is no prose.
 """
 
 from __future__ import annotations
@@ -13,10 +15,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.batches import slices
+from farebox.operators.joins import bounded_broadcast
+from farebox.session import fresh_dir
+from farebox.tables import write_parquet
 
 # From this many bytes on: lowest and highest ratio of raw to packed size.
 # Random letters and spaces pack at up to 1.61, 1.63, 1.65 and 1.67 from 1,024 bytes on; prose packs better.
@@ -32,6 +37,13 @@ BANDS = [
 CHUNK_BYTES = 4_096
 # A document fails when more than this share of its whole chunks does.
 BAD_CHUNKS = 0.25
+# Lengths are compared in steps of this many to a doubling.
+STEPS = 2
+# A text may lie this many usual distances from its group's median, and this share of it in any case.
+DISTANCES = 6
+LEEWAY = 0.1
+# Different texts that a group needs to have limits of its own.
+MIN_TEXTS = 20
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 
@@ -108,3 +120,36 @@ def quality(text: Column) -> Column:
             [pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
     return judge(text)
+
+
+def judged(docs: DataFrame) -> DataFrame:
+    """Documents (``text``, ``lang``) as ``doc``, each with its ``quality``, judged by the table's own limits too.
+
+    The limits of a language and length are the median ratio of its texts,
+    give or take six times the median distance from it, or a tenth of it if
+    that is more. Texts that fail otherwise don't count, and equal texts
+    count once. Groups of under 20 texts have no such limits. Returns one
+    row per input row; a NULL language is a language of its own.
+    """
+    group = [F.col("lang").alias("own_lang"), F.floor(STEPS * F.log2(F.octet_length("text"))).alias("own_step")]
+    folder = fresh_dir(docs.sparkSession, "packing")
+    packed = write_parquet(
+        docs.select(*group, F.octet_length("text").alias("n_bytes"), quality(F.col("text")).alias("q"))
+        # Rounded ratios take few values, so exact medians of any number of texts stay small.
+        .filter("q.kept").select(F.col("own_lang").alias("lang"), F.col("own_step").alias("step"), "n_bytes",
+                                 F.round("q.ratio", 3).alias("ratio")).distinct(), f"{folder}/packed")
+    middles = write_parquet(packed.groupBy("lang", "step").agg(F.median("ratio").alias("middle"))
+                            .select(F.col("lang").alias("own_lang"), F.col("step").alias("own_step"), "middle"),
+                            f"{folder}/middles")
+    same = F.expr("own_lang <=> lang AND own_step = step")
+    limits = write_parquet(
+        packed.join(bounded_broadcast(middles), same).groupBy("lang", "step", "middle")
+        .agg(F.count(F.lit(1)).alias("texts"), F.median(F.abs(F.col("ratio") - F.col("middle"))).alias("distance"))
+        .filter(F.col("texts") >= MIN_TEXTS)
+        .select("lang", "step", "middle", F.greatest(DISTANCES * F.col("distance"), LEEWAY * F.col("middle")).alias("reach")),
+        f"{folder}/limits")
+    rows = docs.select(F.struct("*").alias("doc"), *group, quality(F.col("text")).alias("quality"))
+    far = F.abs(F.col("quality.ratio") - F.col("middle")) > F.col("reach")
+    kept = F.col("quality.kept") & ~F.coalesce(far, F.lit(False))
+    return (rows.join(bounded_broadcast(limits), same, "left")
+            .select("doc", F.col("quality").withField("kept", kept).alias("quality")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farebox.llm import byte_bpe
 from farebox.llm.archives import archive_pages
 from farebox.llm.collocations import collocations
-from farebox.llm.compression import quality
+from farebox.llm.compression import judged
 from farebox.llm.conversation_repair import repair_plans, repaired_turns
 from farebox.llm.decontamination import find_leaks
 from farebox.llm.mixture import mix
@@ -48,8 +48,8 @@ def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compression_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Word, symbol and repetition counts per document with the verdict of the compression bands."""
-    docs = read_table(spark, sf_dir, "documents")
-    return docs.select("doc_id", quality(F.col("text")).alias("q")).select("doc_id", "q.*")
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return judged(docs).select("doc.doc_id", "quality.*")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
