@@ -7,9 +7,8 @@ read again, so a run that breaks off loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from farebox.llm.compression import quality
+from farebox.llm.compression import judged
 from farebox.llm.decontamination import find_leaks
 from farebox.llm.mixture import mixed_texts
 from farebox.llm.queries import tokenizer_file
@@ -22,8 +21,8 @@ from farebox.tables import write_parquet
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return docs.filter(quality(F.col("text"))["kept"])
+    """Documents that pass the quality rules; NULL and empty texts don't."""
+    return judged(docs).filter("quality.kept").select("doc.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
