@@ -40,10 +40,12 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared)
 
 
-def spanning_links(sets: list[np.ndarray], percent: int, joined: list | None = None) -> list[tuple[int, int]]:
+def spanning_links(sets: list[np.ndarray], percent: int, joined: list | None = None,
+                   sides: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links between similar sets that connect all that are connected, without the redundant ones.
 
     ``joined`` gives a label per set; sets of equal label count as connected.
+    With ``sides``, sets of the same side are not compared.
     """
     groups = Groups(len(sets))
     first: dict = {}
@@ -52,6 +54,7 @@ def spanning_links(sets: list[np.ndarray], percent: int, joined: list | None = N
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
     sizes = sizes[order]
+    sides = None if sides is None else sides[order]
     width = 1 << int(np.clip(np.ceil(np.log2(max(np.median(sizes), 1))), 5, 9))
     points = np.zeros((len(sets), width), np.int32)
     for at, i in enumerate(order):
@@ -74,6 +77,8 @@ def spanning_links(sets: list[np.ndarray], percent: int, joined: list | None = N
             nodes = nodes[bound >= least * (sizes[at] + sizes[np.maximum(nodes * LEAF, begin)]) - 1e-6]
             near = (nodes[:, None] * LEAF + np.arange(LEAF)).reshape(-1)
             near = near[(near >= begin) & (near < stop)]
+        if sides is not None:
+            near = near[sides[near] != sides[at]]
         shared = np.minimum(points[near], points[at]).sum(axis=1)
         for other in near[shared >= least * (sizes[at] + sizes[near]) - 1e-6]:
             j = order[other]

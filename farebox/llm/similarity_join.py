@@ -11,8 +11,9 @@ What keeps large groups of copies cheap: equal sets are one node from the
 start, buckets with the same members are searched once, and a search only
 returns the links that connect its members, not all pairs. A bucket too
 large for one task is cut into parts. Each part also holds a few pivots of
-the bucket, which joins most of the copies; whatever is then still outside
-the bucket's main group is compared with all parts.
+the bucket, which joins most of the copies. Whatever is then still outside
+the bucket's main group is dealt to blocks, and each block meets each part in
+a task of its own: no task holds more than two of them.
 """
 
 from __future__ import annotations
@@ -70,16 +71,20 @@ def _sets(text: Column) -> Column:
 
 
 def _search(members: DataFrame, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) inside each (``bucket``, ``part``); members of one ``label`` are joined already."""
+    """Links (``a``, ``b``) inside each (``bucket``, ``block``, ``part``); members of one ``label`` are joined already.
+
+    Where members have a ``side``, only those of different sides are compared.
+    """
     def search(rows: pa.Table) -> pa.Table:
         nodes = rows.column("node").to_pylist()
         sets = [np.frombuffer(s, np.uint64) for s in rows.column("members").to_pylist()]
         labels = rows.column("label").to_pylist()
-        links = spanning_links(sets, percent, labels)
+        sides = rows.column("side")
+        links = spanning_links(sets, percent, labels, None if sides.null_count else sides.to_numpy())
         return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.int64()),
                          "b": pa.array([nodes[j] for _, j in links], pa.int64())})
 
-    return members.groupBy("bucket", "part").applyInArrow(search, "a long, b long")
+    return members.groupBy("bucket", "block", "part").applyInArrow(search, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, part: int = PART) -> DataFrame:
@@ -119,9 +124,9 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, part: int = P
     own = F.pmod(F.xxhash64("node"), parts).cast("int")
     everywhere = F.sequence(F.lit(0), parts - 1)
     pivot = F.col("node").isin(F.col("low"), F.col("high"))
-    dealt = write_parquet(members.select("bucket", "node", F.explode(
-        F.when(pivot, everywhere).otherwise(F.array(own))).alias("part"), F.col("node").alias("label")),
-        f"{folder}/dealt")
+    dealt = write_parquet(members.select(
+        "bucket", "node", F.col("node").alias("label"), F.lit(0).alias("block"), F.lit(None).cast("int").alias("side"),
+        F.explode(F.when(pivot, everywhere).otherwise(F.array(own))).alias("part")), f"{folder}/dealt")
     links = write_parquet(_search(sets.join(bounded_broadcast(dealt, BROADCAST_IDS), "node"), percent),
                           f"{folder}/links")
 
@@ -130,13 +135,20 @@ def similar_documents(docs: DataFrame, percent: int = MIN_PERCENT, part: int = P
         found = components(links)
         large = large.join(found, F.col("node") == F.col("id"), "left").select(
             "bucket", "size", "node", F.coalesce("component", "node").alias("label"))
-        main = (large.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
-                .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main")))
         # A bucket whose members are all joined by now needs no second search.
-        outside = F.col("label") != F.col("main")
-        main = main.join(large.join(main, "bucket").filter(outside).select("bucket").distinct(), "bucket", "left_semi")
-        dealt = write_parquet(large.join(main, "bucket").select("bucket", "node", "label", F.explode(
-            F.when(outside, everywhere).otherwise(F.array(own))).alias("part")), f"{folder}/dealt-again")
+        main = (large.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+                .groupBy("bucket").agg(F.max_by("label", F.struct("n", "label")).alias("main"),
+                                       (F.sum("n") - F.max("n")).alias("outside")).filter("outside > 0"))
+        blocks = F.ceil(F.col("outside") / part).cast("int")
+        block = F.pmod(F.xxhash64("node"), blocks).cast("int")
+        meeting = lambda block, part, side: F.struct(block.alias("block"), part.alias("part"), side.cast("int").alias("side"))
+        # A block is searched by itself (part -1), then against the parts: members of the main group and of later blocks.
+        asks = F.transform(F.sequence(F.lit(-1), parts - 1), lambda p: meeting(block, p, F.when(p >= 0, 1)))
+        answers = lambda n: F.transform(F.slice(F.sequence(F.lit(0), blocks - 1), 1, n), lambda b: meeting(b, own, F.lit(0)))
+        dealt = write_parquet(
+            large.join(main, "bucket").select("bucket", "node", "label", F.explode(
+                F.when(F.col("label") == F.col("main"), answers(blocks)).otherwise(F.concat(asks, answers(block)))).alias("at"))
+            .select("bucket", "node", "label", "at.*"), f"{folder}/dealt-again")
         links = links.union(write_parquet(
             _search(sets.join(bounded_broadcast(dealt, BROADCAST_IDS), "node"), percent), f"{folder}/more-links"))
 
