@@ -30,6 +30,9 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 TOKENS = ["ids", "starts", "ends"]
 
+# Pieces a worker remembers, about 50 MB: workers that encode and workers that decode often run side by side.
+REMEMBERED = 200_000
+
 
 def byte_characters() -> list[str]:
     """A visible character for each byte: its own in Latin-1 if it has one, else the next from U+0100 on."""
@@ -82,7 +85,7 @@ class Codec:
         tokenizer.pre_tokenizer = pre_tokenizers.Sequence([
             pre_tokenizers.Split(Regex(WORDS), "isolated"),
             pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        return PieceEncoder(tokenizer, BEFORE_SPACE)
+        return PieceEncoder(tokenizer, BEFORE_SPACE, REMEMBERED)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all texts in a row, the first character of each and the one behind, and how many each text has."""
@@ -96,6 +99,10 @@ class Codec:
         before = np.repeat(np.concatenate([[0], character])[np.cumsum(sizes) - sizes], counts)
         return ids, character[stops - self._lengths[ids]] - 1 - before, character[stops - 1] - before, counts
 
+    def release(self) -> None:
+        """Give back the memory of the texts encoded so far."""
+        self._encoder.forget_all()
+
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of all tokens in a row."""
         lengths = self._lengths[ids]
@@ -110,7 +117,7 @@ class Codec:
 
 @lru_cache(maxsize=2)
 def codec(path: str) -> Codec:
-    """This process's codec of a rank file; later tasks of a worker go on with what it knows."""
+    """This process's codec of a rank file; later tasks of a worker use it again."""
     return Codec(path)
 
 
@@ -134,6 +141,8 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                      *[pa.ListArray.from_arrays(offsets, pa.array(v, pa.int32())) for v in values]],
                     [*batch.schema.names, *TOKENS])
                 at += len(part)
+        # The worker may decode next, beside another one that encodes.
+        codec(ranks_path).release()
 
     schema = StructType(list(docs.schema.fields))
     for name in TOKENS:

@@ -22,7 +22,7 @@ import pyarrow as pa
 AT_WHITE_SPACE = "at white space"
 BEFORE_SPACE = "before space"
 
-# Pieces a worker remembers, about 160 MB; it then forgets those it met only once.
+# Pieces a worker remembers, about 200 MB; it then forgets those it met only once.
 REMEMBERED = 800_000
 # Words encoded as one text.
 ROW = 1000
@@ -36,18 +36,22 @@ _FIRST = b"\xff"
 class PieceEncoder:
     """Encodes texts with a tokenizer of the tokenizers library, piece by piece."""
 
-    def __init__(self, tokenizer, boundary: str):
+    def __init__(self, tokenizer, boundary: str, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._leading = boundary == BEFORE_SPACE
+        self._leading, self._remembered = boundary == BEFORE_SPACE, remembered
         if self._leading:
             # Byte-level tokens spell a character per byte; added tokens stand as they are.
             tokens = {i: len(t) for t, i in self._tokenizer.get_vocab(with_added_tokens=False).items()}
             tokens |= {i: len(t.content.encode()) for i, t in self._tokenizer.get_added_tokens_decoder().items()}
             self._bytes = np.zeros(max(tokens) + 1, np.int64)
             self._bytes[list(tokens)] = list(tokens.values())
+        self.forget_all()
+
+    def forget_all(self) -> None:
+        """Start anew; gives back the memory of all pieces."""
         self._known: dict[bytes, int] = {}
         self._lengths = np.empty(0, np.int64)
         self._ids = np.empty(0, np.int32)
@@ -73,8 +77,9 @@ class PieceEncoder:
         rows = [rows[i:i + ROW] for i in range(0, len(rows), ROW)]
         lengths, ids = [], []
         encode = self._tokenizer.encode_batch_fast if self._leading else self._tokenizer.encode_batch
-        for own, found in zip(rows, encode(
-                [" " + " ".join([texts[i] for i in own]) for own in rows], add_special_tokens=False)):
+        for own in rows:
+            # Row by row: the library describes a token in some hundred bytes.
+            found, = encode([" " + " ".join([texts[i] for i in own])], add_special_tokens=False)
             ids.append(np.array(found.ids, np.int32))
             if self._leading:
                 starts = np.cumsum([0] + [len(new[i]) + 1 for i in own])
@@ -95,7 +100,7 @@ class PieceEncoder:
 
     def pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of each text's pieces in one row, and where each text's begin (one more at the end)."""
-        if len(self._known) > REMEMBERED:
+        if len(self._known) > self._remembered:
             self._forget()
         order: list[bytes] = []
         begins = [0]

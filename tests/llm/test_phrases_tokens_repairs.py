@@ -2,6 +2,7 @@
 
 import itertools
 import os
+import tracemalloc
 import random
 import re
 from collections import Counter, defaultdict
@@ -190,3 +191,17 @@ def test_repairs_equal_brute_force(spark):
     assert {c: "\n".join(own[i] for i in range(1, len(own) + 1)) for c, own in lines.items()} == {
         c: t for c, t in texts.items() if t}
     assert conversation_repairs(turns.limit(0), ids.limit(0)).count() == 0
+
+
+def test_a_codec_gives_back_the_memory_of_encoded_texts():
+    own = byte_bpe.Codec(os.path.join(os.environ["TOKENIZER_DIR"], RANKS))
+    texts = [" ".join(f"w{i}x{j}" for j in range(10_000)).encode() for i in range(25)]
+    first = own.encode(texts[:1])[0].tolist()
+    tracemalloc.start()
+    for text in texts:
+        own.encode([text])
+    assert tracemalloc.get_traced_memory()[0] < 60 << 20
+    own.release()
+    assert tracemalloc.get_traced_memory()[0] < 5 << 20
+    tracemalloc.stop()
+    assert own.encode(texts[:1])[0].tolist() == first
