@@ -119,7 +119,8 @@ def quality(text: Column) -> Column:
         return pa.StructArray.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, kinds)], names)
 
-    return judge(text)
+    # Spark would run a deterministic function once for a filter and again, in further workers, for the columns.
+    return judge.asNondeterministic()(text)
 
 
 def judged(docs: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             for batch in batches:
                 at = 0
                 for part in slices(batch.column("text"), BLOCK_BYTES):
-                    found, counts = own.ids(part.to_pylist())
+                    found, counts = map(np.concatenate, zip(*[own.ids(few.to_pylist()) for few in slices(part)]))
                     ends = np.cumsum(counts)
                     # The end id goes behind each document.
                     packed = pack(np.insert(found, ends, end_id))
