@@ -50,5 +50,22 @@ def test_incremental_fact_refresh(spark, small, tmp_path):
     assert rebuilt.count() == fact.count()
 
 
+def test_rows_of_a_new_month_are_inserted_without_a_shuffle(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = [("a", "2019-01"), ("b", "2019-01"), ("c", "2019-02"), ("d", "2019-02"), ("d", "2019-02"), (None, None)]
+    old = spark.createDataFrame(rows[:1], "id string, month string")
+    w.materialize_incremental(old, path, "id", bucket="month")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = spark.createDataFrame(spark.sparkContext.parallelize(rows, len(rows)), "id string, month string")
+        out = w.materialize_incremental(new, path, "id", bucket="month")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(rows, key=str)
+    # Each part of the input wrote its own file.
+    assert len(list((tmp_path / "table" / "month=2019-02").glob("*.parquet"))) == 3
+
+
 def test_zone_revenue_rank_matches_sql(spark, small):
     assert_same(w.zone_revenue_rank(spark, small), small, sql.ZONE_REVENUE_RANK_SQL)
